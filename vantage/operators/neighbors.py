@@ -37,6 +37,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vantage.shipping import ship_by_value
+
 NEIGHBOR_COLUMNS = ["test_id", "rank", "train_id", "label", "distance", "test_label"]
 NEIGHBOR_SCHEMA = "test_id long, rank int, train_id long, label double, distance double, test_label double"
 
@@ -312,3 +314,6 @@ def knn_predict(
     """Majority-vote predictions: ``test_id, label (the query's), prediction``."""
     votes = neighbor_votes(nearest_neighbors(train, test, k, **kwargs))
     return votes.select("test_id", F.col("test_label").alias("label"), "prediction")
+
+
+ship_by_value(__name__)

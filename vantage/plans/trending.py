@@ -44,6 +44,8 @@ clean AS (
 
 CLEAN_TRENDING_SQL = f"WITH {CLEAN_TRENDING_CTE} SELECT * FROM clean"
 
+TRENDING_STREAM_INGEST_SQL = f"WITH {CLEAN_TRENDING_CTE} SELECT DISTINCT * FROM clean"
+
 TRENDING_REJECTS_SQL = f"""WITH {CLEAN_TRENDING_CTE}
 SELECT video_id, country, collected_at, trending_date, views,
        CASE WHEN _date IS NULL THEN 'bad_date' ELSE 'bad_views' END AS reason

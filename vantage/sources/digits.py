@@ -31,11 +31,13 @@ def pixel_columns(df: DataFrame, prefix: str = PIXEL_PREFIX) -> list[str]:
 
 
 def _complete(cols: list[str]) -> Column:
-    """True when no pixel column is null (a balanced AND, so the expression tree stays shallow)."""
-    conds = [F.col(c).isNotNull() for c in cols]
-    while len(conds) > 1:
-        conds = [conds[i] & conds[i + 1] if i + 1 < len(conds) else conds[i] for i in range(0, len(conds), 2)]
-    return conds[0] if conds else F.lit(True)
+    """True when no pixel column is null.
+
+    Written as one array test rather than hundreds of ``IS NOT NULL`` terms: those
+    would be pushed into the Parquet reader as one deeply nested filter, which
+    costs more to ship to every task than it saves (pixels have no useful stats).
+    """
+    return F.size(F.array_compact(F.array(*[F.col(c) for c in cols]))) == F.lit(len(cols))
 
 
 def labeled_images(df: DataFrame, id_col: str = "image_id", label_col: str = "label") -> DataFrame:
