@@ -186,15 +186,16 @@ def _blocked_search(
     rows_per_block = max(1, block_bytes // max(1, 8 * (dim + (sdim or 0))))
     blocks = max(1, math.ceil(n_train / rows_per_block))
     chunks = max(1, math.ceil(n_test / rows_per_block))
+    # Both sides must key tiles with the same types, or equal keys would hash apart.
     tr = train.select(
         "*",
-        F.pmod(F.xxhash64("_id"), F.lit(blocks)).alias("_b"),
+        F.pmod(F.xxhash64("_id"), F.lit(blocks)).cast("int").alias("_b"),
         F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("_c"),
     )
     te = test.select(
         "*",
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_b"),
-        F.pmod(F.xxhash64("_id"), F.lit(chunks)).alias("_c"),
+        F.pmod(F.xxhash64("_id"), F.lit(chunks)).cast("int").alias("_c"),
     )
 
     def tile(queries: pa.Table, block: pa.Table) -> pa.Table:

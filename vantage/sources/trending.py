@@ -105,18 +105,18 @@ def split_export_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     out = lines.withColumn("_fields", F.when(line != "", fields))
     kind = (
         F.when(line == "", F.lit("empty"))
-        .when(F.col("_fields")[0] == EXPORT_COLUMNS[0], F.lit("header"))
+        .when(F.get(F.col("_fields"), 0) == EXPORT_COLUMNS[0], F.lit("header"))
         .otherwise(F.lit("record"))
     )
     return out.withColumn("_n", F.size("_fields")).withColumn("_kind", kind)
 
 
 def _field(name: str) -> Column:
-    return F.col("_fields")[EXPORT_COLUMNS.index(name)]
+    return F.get(F.col("_fields"), EXPORT_COLUMNS.index(name))
 
 
 def _last_field() -> Column:
-    return F.element_at(F.col("_fields"), -1)
+    return F.try_element_at(F.col("_fields"), F.lit(-1))
 
 
 def typed_export_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
