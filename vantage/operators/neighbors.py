@@ -144,24 +144,25 @@ def _prepared(df: DataFrame, id_col: str, label_col: str | None, features_col: s
     return df.select(*cols)
 
 
-def _shape(df: DataFrame) -> tuple[int, int]:
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("_x")).alias("hi"), F.min(F.size("_x")).alias("lo")).first()
-    n, hi, lo = row["n"], row["hi"], row["lo"]
-    if n and hi != lo:
-        raise ValueError(f"feature arrays differ in length ({lo} to {hi})")
-    return int(n), int(hi or 0)
+def _collect_bounded(train: DataFrame, max_bytes: int, dim: int, sdim: int | None) -> pa.Table | None:
+    """The training rows as Arrow, or None when they exceed ``max_bytes``.
+
+    At most one row past the bound is ever fetched, so the size check and the
+    collection are one bounded pass.
+    """
+    max_rows = max_bytes // (8 * (dim + (sdim or 0) + 2))
+    table = train.limit(max_rows + 1).toArrow()
+    return None if table.num_rows > max_rows else table
 
 
-def _broadcast_search(train: DataFrame, test: DataFrame, k: int, dim: int, sdim: int | None, shortlist: int | None) -> DataFrame:
-    spark = train.sparkSession
-    table = train.toArrow()
+def _broadcast_search(table: pa.Table, test: DataFrame, k: int, dim: int, sdim: int | None, shortlist: int | None) -> DataFrame:
+    spark = test.sparkSession
     model = {
         "ids": table.column("_id").to_numpy().astype(np.int64),
         "labels": _as_f64(table.column("_label")),
         "X": _matrix(table.column("_x"), dim),
         "S": _matrix(table.column("_s"), sdim) if sdim else None,
     }
-    del table
     shared = spark.sparkContext.broadcast(model)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,21 +251,20 @@ def nearest_neighbors(
         raise ValueError("screen_col and shortlist go together")
     tr = _prepared(train, train_id, label_col, features_col, screen_col)
     te = _prepared(test, test_id, test_label_col, features_col, screen_col)
-    n_train, dim = _shape(tr)
-    sdim = None
-    if screen_col:
-        sdim = int(tr.agg(F.max(F.size("_s"))).first()[0] or 0)
-    train_bytes = n_train * 8 * (dim + (sdim or 0) + 2)
-    if strategy == "auto":
-        strategy = "broadcast" if train_bytes <= max_broadcast_bytes else "blocked"
-    if strategy == "broadcast":
-        if train_bytes > max_broadcast_bytes:
-            raise ValueError(f"training matrix of {train_bytes} bytes exceeds the broadcast limit {max_broadcast_bytes}")
-        return _broadcast_search(tr, te, k, dim, sdim, shortlist)
-    if strategy == "blocked":
-        n_test = te.count()
-        return _blocked_search(tr, te, k, dim, sdim, shortlist, n_train, n_test, block_bytes)
-    raise ValueError(f"unknown strategy {strategy!r}")
+    first = tr.select(F.size("_x").alias("d"), F.size("_s").alias("s") if screen_col else F.lit(None).alias("s")).first()
+    if first is None:
+        return te.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA)
+    dim, sdim = int(first["d"]), (int(first["s"]) if screen_col else None)
+    if strategy not in ("auto", "broadcast", "blocked"):
+        raise ValueError(f"unknown strategy {strategy!r}")
+    if strategy in ("auto", "broadcast"):
+        table = _collect_bounded(tr, max_broadcast_bytes, dim, sdim)
+        if table is not None:
+            return _broadcast_search(table, te, k, dim, sdim, shortlist)
+        if strategy == "broadcast":
+            raise ValueError(f"training matrix exceeds the broadcast limit of {max_broadcast_bytes} bytes")
+    n_train, n_test = tr.count(), te.count()
+    return _blocked_search(tr, te, k, dim, sdim, shortlist, n_train, n_test, block_bytes)
 
 
 # --------------------------------------------------------------------------------------

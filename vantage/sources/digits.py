@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vantage.functions.arrays import double_array, first_null_index, null_count
+from vantage.functions.arrays import first_null_index, null_count
 
 PIXEL_PREFIX = "px"
 # Rows per positional block: positions are numbered inside blocks of this many stored rows,
@@ -30,37 +30,44 @@ def pixel_columns(df: DataFrame, prefix: str = PIXEL_PREFIX) -> list[str]:
     return sorted(cols, key=lambda c: int(c[len(prefix):]))
 
 
-def _complete(cols: list[str]) -> Column:
-    """True when no pixel column is null.
+def pixel_array(cols: list[str]) -> Column:
+    """The pixel columns as one array, in index order, built from a single SQL expression."""
+    return F.expr("array(" + ", ".join(f"`{c}`" for c in cols) + ")")
 
-    Written as one array test rather than hundreds of ``IS NOT NULL`` terms: those
-    would be pushed into the Parquet reader as one deeply nested filter, which
-    costs more to ship to every task than it saves (pixels have no useful stats).
-    """
-    return F.size(F.array_compact(F.array(*[F.col(c) for c in cols]))) == F.lit(len(cols))
+
+def _with_pixels(df: DataFrame, keep: list[str]) -> DataFrame:
+    cols = pixel_columns(df)
+    return df.select(*keep, pixel_array(cols).alias("_px"), F.lit(len(cols)).alias("_width"))
+
+
+def _complete() -> Column:
+    """True when no pixel of ``_px`` is null (one array test, not one term per column)."""
+    return F.size(F.array_compact("_px")) == F.col("_width")
 
 
 def labeled_images(df: DataFrame, id_col: str = "image_id", label_col: str = "label") -> DataFrame:
     """Complete rows as ``image_id, label (double), features (array<double>)``."""
-    cols = pixel_columns(df)
-    return df.where(_complete(cols)).select(
-        F.col(id_col).alias("image_id"), F.col(label_col).cast("double").alias("label"), double_array(cols).alias("features")
+    px = _with_pixels(df, [id_col, label_col])
+    return px.where(_complete()).select(
+        F.col(id_col).alias("image_id"), F.col(label_col).cast("double").alias("label"),
+        F.col("_px").cast("array<double>").alias("features"),
     )
 
 
 def image_features(df: DataFrame, id_col: str = "image_id", label_col: str = "label") -> DataFrame:
     """Complete rows as ``image_id, label`` (type kept) and ``features``."""
-    cols = pixel_columns(df)
-    return df.where(_complete(cols)).select(F.col(id_col).alias("image_id"), F.col(label_col).alias("label"), double_array(cols).alias("features"))
+    px = _with_pixels(df, [id_col, label_col])
+    return px.where(_complete()).select(
+        F.col(id_col).alias("image_id"), F.col(label_col).alias("label"), F.col("_px").cast("array<double>").alias("features")
+    )
 
 
 def image_rejects(df: DataFrame, source: str, id_col: str = "image_id") -> DataFrame:
     """Rows with a null pixel: ``source, image_id, first_null, nulls``."""
-    cols = pixel_columns(df)
-    pixels = F.array(*[F.col(c) for c in cols])
-    return df.where(~_complete(cols)).select(
+    px = _with_pixels(df, [id_col])
+    return px.where(~_complete()).select(
         F.lit(source).alias("source"), F.col(id_col).alias("image_id"),
-        first_null_index(pixels).alias("first_null"), null_count(pixels).cast("int").alias("nulls"),
+        first_null_index("_px").alias("first_null"), null_count("_px").cast("int").alias("nulls"),
     )
 
 
@@ -127,7 +134,9 @@ def pair_by_position(pixels: DataFrame, labels: DataFrame, group_col: str = "bat
     evaluating the result fails with an error instead of returning rows.
     """
     cols = pixel_columns(pixels)
-    px = add_position(pixels, group_col).select(group_col, "position", double_array(cols).alias("features"), F.lit(True).alias("_p"))
+    px = add_position(pixels, group_col).select(
+        group_col, "position", pixel_array(cols).cast("array<double>").alias("features"), F.lit(True).alias("_p")
+    )
     lb = add_position(labels, group_col).select(group_col, "position", F.col(label_col).alias("label"), F.lit(True).alias("_l"))
     joined = px.join(lb, [group_col, "position"], "full_outer")
     both = F.col("_p").isNotNull() & F.col("_l").isNotNull()
@@ -147,4 +156,4 @@ def read_labeled_csv(spark: SparkSession, path: str, schema: str | None = None)
     reader = spark.read.option("header", False)
     df = reader.schema(schema).csv(path) if schema else reader.option("inferSchema", True).csv(path)
     first, *rest = df.columns
-    return df.select(F.col(first).cast("double").alias("label"), double_array(rest).alias("features"))
+    return df.select(F.col(first).cast("double").alias("label"), pixel_array(rest).cast("array<double>").alias("features"))

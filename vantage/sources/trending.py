@@ -82,33 +82,40 @@ def trending_rejects(raw: DataFrame) -> DataFrame:
 # Export lines
 # --------------------------------------------------------------------------------------
 
-def _csv_fields(line: Column) -> Column:
-    """Split one CSV line into an array of fields (quoted commas and doubled quotes honoured).
-
-    Fields past the end of the record are absent from the array; an empty field is ''.
-    """
-    schema = ", ".join(f"f{i} string" for i in range(_PARSE_WIDTH))
-    parsed = F.from_csv(F.concat(line, F.lit("," + _END_MARK)), schema, {"escape": '"', "mode": "PERMISSIVE"})
-    cells = F.array(*[parsed[f"f{i}"] for i in range(_PARSE_WIDTH)])
-    width = F.array_position(cells, _END_MARK) - 1
-    return F.transform(F.slice(cells, 1, F.greatest(width, F.lit(0)).cast("int")), lambda v: F.coalesce(v, F.lit("")))
-
-
 def split_export_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse export lines into field arrays and mark headers and empty lines.
 
-    Adds ``_fields`` (array of field text), ``_n`` (field count) and ``_kind`` —
-    ``'empty'``, ``'header'`` or ``'record'``.  Other input columns pass through.
+    Adds ``_fields`` (array of field text, '' for an empty field, absent past
+    the end of the record), ``_n`` (field count) and ``_kind`` — ``'empty'``,
+    ``'header'`` or ``'record'``.  Other input columns pass through.
+
+    Each line is parsed once: the CSV struct, the cell array and the field
+    array are separate projections over named columns, which Catalyst keeps
+    apart instead of copying the parser into every field reference.
     """
+    keep = lines.columns
     line = F.col(line_col)
-    fields = _csv_fields(line)
-    out = lines.withColumn("_fields", F.when(line != "", fields))
+    schema = ", ".join(f"f{i} string" for i in range(_PARSE_WIDTH))
+    # ``inline`` expands the parsed struct into plain columns through a generator, so no
+    # struct-field extraction exists for the optimizer to turn into one parse per field.
+    parsed = lines.select(
+        *keep,
+        F.inline(F.array(F.from_csv(
+            F.concat(F.coalesce(line, F.lit("")), F.lit("," + _END_MARK)), schema, {"escape": '"', "mode": "PERMISSIVE"}
+        ))),
+    )
+    cells = parsed.select(*keep, F.array(*[F.col(f"f{i}") for i in range(_PARSE_WIDTH)]).alias("_cells"))
+    width = F.greatest(F.array_position("_cells", _END_MARK) - 1, F.lit(0)).cast("int")
+    fields = cells.select(
+        *keep,
+        F.when(line != "", F.transform(F.slice("_cells", F.lit(1), width), lambda v: F.coalesce(v, F.lit("")))).alias("_fields"),
+    )
     kind = (
         F.when(line == "", F.lit("empty"))
         .when(F.get(F.col("_fields"), 0) == EXPORT_COLUMNS[0], F.lit("header"))
         .otherwise(F.lit("record"))
     )
-    return out.withColumn("_n", F.size("_fields")).withColumn("_kind", kind)
+    return fields.select(*keep, "_fields", F.size("_fields").alias("_n"), kind.alias("_kind"))
 
 
 def _field(name: str) -> Column:
@@ -126,31 +133,36 @@ def typed_export_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``short_record``, ``empty_video_id``, ``bad_date``, ``bad_views``.
     Columns added: ``video_id``, ``trending_date``, ``category``, ``views``,
     ``views_text`` (trimmed view text), ``country``, ``raw_video_id``,
-    ``raw_category``, ``raw_country`` (fields as stored) and ``reason``.
+    ``raw_category``, ``raw_country`` (fields as stored) and ``reason``; the
+    typed fields are null for short records.
     """
+    passthrough = [c for c in lines.columns if c != line_col]
     split = split_export_lines(lines, line_col).where(F.col("_kind") == "record")
     short = F.col("_n") < RECORD_FIELDS
-    video_id = strip_ws(_field("video_id"))
-    date = parse_list_date(_field("trending_date"))
-    views = parse_count(_field("views"))
-    reason = (
-        F.when(short, F.lit("short_record"))
-        .when(video_id == "", F.lit("empty_video_id"))
-        .when(date.isNull(), F.lit("bad_date"))
-        .when(views.isNull(), F.lit("bad_views"))
-    )
-    passthrough = [c for c in lines.columns if c != line_col]
-    return split.select(
+    typed = split.select(
         *passthrough,
-        F.when(~short, video_id).alias("video_id"),
-        F.when(~short, date).alias("trending_date"),
-        F.when(~short, F.nullif(_field("category"), F.lit(""))).alias("category"),
-        F.when(~short, views).alias("views"),
-        F.when(~short, strip_ws(_field("views"))).alias("views_text"),
-        F.when(~short, strip_ws(_last_field())).alias("country"),
+        short.alias("_short"),
         F.when(~short, _field("video_id")).alias("raw_video_id"),
         F.when(~short, _field("category")).alias("raw_category"),
         F.when(~short, _last_field()).alias("raw_country"),
+        F.when(~short, strip_ws(_field("views"))).alias("views_text"),
+        F.when(~short, parse_list_date(_field("trending_date"))).alias("trending_date"),
+        F.when(~short, parse_count(_field("views"))).alias("views"),
+    )
+    reason = (
+        F.when(F.col("_short"), F.lit("short_record"))
+        .when(strip_ws("raw_video_id") == "", F.lit("empty_video_id"))
+        .when(F.col("trending_date").isNull(), F.lit("bad_date"))
+        .when(F.col("views").isNull(), F.lit("bad_views"))
+    )
+    return typed.select(
+        *passthrough,
+        strip_ws("raw_video_id").alias("video_id"),
+        "trending_date",
+        F.nullif(F.col("raw_category"), F.lit("")).alias("category"),
+        "views", "views_text",
+        strip_ws("raw_country").alias("country"),
+        "raw_video_id", "raw_category", "raw_country",
         reason.alias("reason"),
     )
 
