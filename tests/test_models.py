@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from vantage.functions.arrays import clip_negative
-from vantage.operators import models
+from vantage.operators import models, pca
 from vantage.plans import digits
 
 
@@ -20,9 +20,9 @@ def _images(path):
 
 def test_pca_on_a_line(spark):
     df = spark.createDataFrame([([1.0, 1.0],), ([2.0, 2.0],), ([3.0, 3.0],)], "features array<double>")
-    model = models.fit_pca(df, 1)
-    assert model.explainedVariance.toArray()[0] == pytest.approx(1.0)
-    proj = [r.features[0] for r in models.pca_transform(model, df).collect()]
+    fit = pca.fit_pca(df, 1)
+    assert fit.explained_ratio[0] == pytest.approx(1.0)
+    proj = [r.features[0] for r in pca.pca_transform(fit, df).collect()]
     assert np.allclose(np.abs(proj), [2 ** 0.5, 8 ** 0.5, 18 ** 0.5])  # uncentred: no row projects to 0
 
 

@@ -133,17 +133,30 @@ def _result_batch(res: dict[str, np.ndarray]) -> pa.RecordBatch:
 # Strategies
 # --------------------------------------------------------------------------------------
 
+def _numeric_array(df: DataFrame, col: str) -> Column:
+    """The column as a numeric array; integer element types are kept (the kernel converts in bulk)."""
+    element = df.schema[col].dataType.elementType.typeName()
+    ok = {"byte", "short", "integer", "long", "float", "double"}
+    return F.col(col) if element in ok else F.col(col).cast("array<double>")
+
+
 def _prepared(df: DataFrame, id_col: str, label_col: str | None, features_col: str, screen_col: str | None) -> DataFrame:
     cols = [
         F.col(id_col).cast("long").alias("_id"),
         (F.col(label_col).cast("double") if label_col else F.lit(None).cast("double")).alias("_label"),
-        F.col(features_col).cast("array<double>").alias("_x"),
+        _numeric_array(df, features_col).alias("_x"),
     ]
     if screen_col:
-        cols.append(F.col(screen_col).cast("array<double>").alias("_s"))
+        cols.append(_numeric_array(df, screen_col).alias("_s"))
     return df.select(*cols)
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Give the query side at least the cluster's default parallelism (the search is compute-bound)."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def _collect_bounded(train: DataFrame, max_bytes: int, dim: int, sdim: int | None) -> pa.Table | None:
     """The training rows as Arrow, or None when they exceed ``max_bytes``.
 
@@ -177,7 +190,7 @@ def _broadcast_search(table: pa.Table, test: DataFrame, k: int, dim: int, sdim:
             )
             yield _result_batch(res)
 
-    return test.mapInArrow(search, NEIGHBOR_SCHEMA)
+    return _spread(test).mapInArrow(search, NEIGHBOR_SCHEMA)
 
 
 def _blocked_search(
@@ -232,6 +245,7 @@ def nearest_neighbors(
     block_bytes: int = 64 * 1024 * 1024,
     screen_col: str | None = None,
     shortlist: int | None = None,
+    dims: tuple[int, int | None] | None = None,
 ) -> DataFrame:
     """The ``k`` nearest training rows of every test row.
 
@@ -244,6 +258,8 @@ def nearest_neighbors(
     With ``screen_col`` and ``shortlist``, candidates are the ``shortlist``
     nearest by the (cheaper, e.g. PCA-reduced) ``screen_col`` vectors and are
     then ranked exactly on ``features_col`` — an approximate search.
+    ``dims`` gives the feature (and screen) lengths when the caller knows them,
+    which saves a probe of the first training row.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -251,10 +267,12 @@ def nearest_neighbors(
         raise ValueError("screen_col and shortlist go together")
     tr = _prepared(train, train_id, label_col, features_col, screen_col)
     te = _prepared(test, test_id, test_label_col, features_col, screen_col)
-    first = tr.select(F.size("_x").alias("d"), F.size("_s").alias("s") if screen_col else F.lit(None).alias("s")).first()
-    if first is None:
-        return te.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA)
-    dim, sdim = int(first["d"]), (int(first["s"]) if screen_col else None)
+    if dims is None:
+        first = tr.select(F.size("_x").alias("d"), F.size("_s").alias("s") if screen_col else F.lit(None).alias("s")).first()
+        if first is None:
+            return te.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA)
+        dims = (int(first["d"]), int(first["s"]) if screen_col else None)
+    dim, sdim = dims
     if strategy not in ("auto", "broadcast", "blocked"):
         raise ValueError(f"unknown strategy {strategy!r}")
     if strategy in ("auto", "broadcast"):

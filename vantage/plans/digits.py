@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vantage.functions.arrays import clip_negative
-from vantage.operators import metrics, models
+from vantage.operators import metrics, models, pca
 from vantage.operators.neighbors import nearest_neighbors, neighbor_votes
 from vantage.session import read_table, reliable_checkpoint
 from vantage.sources import digits as src
@@ -177,14 +177,14 @@ def knn_predict(train: DataFrame, test: DataFrame, k: int = KNN_K, **kwargs) ->
 
 def pca_pair(train: DataFrame, test: DataFrame, d: int) -> tuple[DataFrame, DataFrame]:
     """Fit d components on the training set only and project both sets (uncentred)."""
-    model = models.fit_pca(train, d)
-    return models.pca_transform(model, train), models.pca_transform(model, test)
+    fit = pca.fit_pca(train, d)
+    return pca.pca_transform(fit, train), pca.pca_transform(fit, test)
 
 
 def pca_knn_predict(train: DataFrame, test: DataFrame, d: int = PCA_D, k: int = KNN_K) -> DataFrame:
     """KNN predictions in the space of the d leading principal components."""
     ptrain, ptest = pca_pair(train, test, d)
-    return knn_predict(ptrain, ptest, k)
+    return knn_predict(ptrain, ptest, k, dims=(d, None))
 
 
 def naive_bayes_predict(train: DataFrame, test: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -213,7 +213,7 @@ def knn_sweep_accuracy(train: DataFrame, test: DataFrame, ds=SWEEP_DS, ks=SWEEP_
     for d in ds:
         sliced_train = ptrain.withColumn("features", F.slice("features", 1, d))
         sliced_test = ptest.withColumn("features", F.slice("features", 1, d))
-        nb = reliable_checkpoint(neighbors(sliced_train, sliced_test, top_k))
+        nb = reliable_checkpoint(neighbors(sliced_train, sliced_test, top_k, dims=(d, None)))
         for k in ks:
             votes = neighbor_votes(nb, max_rank=k)
             parts.append(votes.select(
@@ -264,8 +264,13 @@ def image_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Nearest neighbours on raw pixels
 # --------------------------------------------------------------------------------------
 
+def _pixels(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Complete images with pixels in their stored integer type, for the neighbour search."""
+    return src.image_features(read_table(spark, tables_dir, table), as_double=False)
+
+
 def _raw_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return knn_votes(_train(spark, tables_dir), _test(spark, tables_dir))
+    return knn_votes(_pixels(spark, tables_dir, "digit_train"), _pixels(spark, tables_dir, "digit_test"))
 
 
 def _raw_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +279,7 @@ def _raw_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def knn_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest training images of every test image on raw pixels."""
-    nb = neighbors(_train(spark, tables_dir), _test(spark, tables_dir))
+    nb = neighbors(_pixels(spark, tables_dir, "digit_train"), _pixels(spark, tables_dir, "digit_test"))
     return nb.select("test_id", "rank", "train_id", F.col("label").cast("int").alias("label"), "distance")
 
 
@@ -317,10 +322,11 @@ def knn_weighted_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_knn_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About the 5 nearest training images: shortlisted on 50 principal components, ranked exactly on raw pixels."""
     train, test = _train(spark, tables_dir), _test(spark, tables_dir)
-    model = models.fit_pca(train, PCA_D)
-    ptrain = models.pca_transform(model, train, out_col="screen")
-    ptest = models.pca_transform(model, test, out_col="screen")
-    nb = neighbors(ptrain, ptest, KNN_K, screen_col="screen", shortlist=APPROX_SHORTLIST_PER_NEIGHBOR * KNN_K)
+    fit = pca.fit_pca(train, PCA_D)
+    ptrain = pca.pca_transform(fit, train.withColumn("screen", F.col("features")), "screen", "screen")
+    ptest = pca.pca_transform(fit, test.withColumn("screen", F.col("features")), "screen", "screen")
+    nb = neighbors(ptrain, ptest, KNN_K, screen_col="screen", shortlist=APPROX_SHORTLIST_PER_NEIGHBOR * KNN_K,
+                   dims=(len(src.pixel_columns(read_table(spark, tables_dir, "digit_train"))), PCA_D))
     return nb.select("test_id", "rank", "train_id", F.col("label").cast("int").alias("label"), "distance")
 
 
@@ -362,14 +368,13 @@ def _ordered_ids(pairs: DataFrame) -> DataFrame:
 
 def pca_explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eigenvalue and share of total variance of the 50 leading components of the training images."""
-    train = _train(spark, tables_dir)
-    return models.explained_variance(models.fit_pca(train, PCA_D), train)
+    return pca.explained_variance(pca.fit_pca(_train(spark, tables_dir), PCA_D), spark)
 
 
 def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test images projected (uncentred) onto the 50 leading training components."""
     train, test = _train(spark, tables_dir), _test(spark, tables_dir)
-    return models.pca_transform(models.fit_pca(train, PCA_D), test).select("image_id", "label", "features")
+    return pca.pca_transform(pca.fit_pca(train, PCA_D), test).select("image_id", "label", "features")
 
 
 def pca_knn_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +431,9 @@ def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test accuracy of KNN, logistic regression and naive Bayes on the same raw-pixel split."""
     train, test = _train(spark, tables_dir), _test(spark, tables_dir)
     runs = {
-        "knn": knn_predict(train, test).select("label", "prediction"),
+        "knn": knn_predict(
+            _pixels(spark, tables_dir, "digit_train"), _pixels(spark, tables_dir, "digit_test")
+        ).select("label", "prediction"),
         "logistic_regression": logreg_predict(train, test).select("label", "prediction"),
         "naive_bayes": naive_bayes_predict(train, test).select("label", "prediction"),
     }

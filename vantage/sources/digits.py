@@ -54,12 +54,16 @@ def labeled_images(df: DataFrame, id_col: str = "image_id", label_col: str = "la
     )
 
 
-def image_features(df: DataFrame, id_col: str = "image_id", label_col: str = "label") -> DataFrame:
-    """Complete rows as ``image_id, label`` (type kept) and ``features``."""
+def image_features(df: DataFrame, id_col: str = "image_id", label_col: str = "label", as_double: bool = True) -> DataFrame:
+    """Complete rows as ``image_id, label`` (type kept) and ``features``.
+
+    ``as_double=False`` keeps the stored pixel type (for consumers that convert
+    in bulk themselves, such as the neighbour search): a quarter of the bytes
+    to move for 16-bit pixels.
+    """
     px = _with_pixels(df, [id_col, label_col])
-    return px.where(_complete()).select(
-        F.col(id_col).alias("image_id"), F.col(label_col).alias("label"), F.col("_px").cast("array<double>").alias("features")
-    )
+    feats = F.col("_px").cast("array<double>") if as_double else F.col("_px")
+    return px.where(_complete()).select(F.col(id_col).alias("image_id"), F.col(label_col).alias("label"), feats.alias("features"))
 
 
 def image_rejects(df: DataFrame, source: str, id_col: str = "image_id") -> DataFrame:
