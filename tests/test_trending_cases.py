@@ -120,3 +120,18 @@ def test_latest_capture_per_day_prefers_later_capture_then_more_views(spark):
     clean = src.clean_trending(spark.createDataFrame(rows, SCHEMA))
     (row,) = series.latest_capture_per_day(clean).collect()
     assert (row.views, row.category) == (50, "A")
+
+
+def test_rank_within_spreads_a_hot_group_and_counts_in_order(spark):
+    from pyspark.sql import functions as F
+
+    from vantage.operators.ranking import rank_within
+
+    # Made-up scores: one group holds most rows, ties on score are broken by id.
+    rows = [("hot", i, float(i % 97)) for i in range(3000)] + [("cold", i, float(i)) for i in range(20)]
+    df = spark.createDataFrame(rows, "g string, id long, score double")
+    got = rank_within(df, "g", [F.col("score").desc(), F.col("id").desc()]).collect()
+    for g in ("hot", "cold"):
+        mine = sorted((r for r in got if r.g == g), key=lambda r: r["rank"])
+        assert [r["rank"] for r in mine] == list(range(1, len(mine) + 1))
+        assert [(r.score, r.id) for r in mine] == sorted(((r.score, r.id) for r in mine), reverse=True)

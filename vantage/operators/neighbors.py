@@ -37,6 +37,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vantage.session import spread
 from vantage.shipping import ship_by_value
 
 NEIGHBOR_COLUMNS = ["test_id", "rank", "train_id", "label", "distance", "test_label"]
@@ -151,10 +152,7 @@ def _prepared(df: DataFrame, id_col: str, label_col: str | None, features_col: s
     return df.select(*cols)
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give the query side at least the cluster's default parallelism (the search is compute-bound)."""
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
 
 
 def _collect_bounded(train: DataFrame, max_bytes: int, dim: int, sdim: int | None) -> pa.Table | None:
@@ -190,7 +188,7 @@ def _broadcast_search(table: pa.Table, test: DataFrame, k: int, dim: int, sdim:
             )
             yield _result_batch(res)
 
-    return _spread(test).mapInArrow(search, NEIGHBOR_SCHEMA)
+    return spread(test).mapInArrow(search, NEIGHBOR_SCHEMA)
 
 
 def _blocked_search(

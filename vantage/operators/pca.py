@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from vantage.session import spread
 from vantage.shipping import ship_by_value
 
 # Largest feature count whose d × d covariance is assembled on the driver (about 800 MB at the limit).
@@ -89,7 +90,7 @@ def covariance(df: DataFrame, features_col: str = "features") -> tuple[np.ndarra
     dim = int(first[0])
     if dim > MAX_FEATURES:
         raise ValueError(f"{dim} features exceed the covariance limit of {MAX_FEATURES}")
-    parts = feats.mapInArrow(_gram_partials(dim), "i int, g array<double>, s double, n long")
+    parts = spread(feats).mapInArrow(_gram_partials(dim), "i int, g array<double>, s double, n long")
     summed = parts.groupBy("i").agg(
         vector_to_array(Summarizer.sum(array_to_vector("g"))).alias("g"), F.sum("s").alias("s"), F.sum("n").alias("n")
     )

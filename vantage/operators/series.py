@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vantage.functions.arrays import fold_change
 from vantage.functions.text import count_text, utc_date
+from vantage.operators.ranking import rank_within
 
 SERIES_KEY = ["country", "video_id"]
 
@@ -88,11 +89,10 @@ def filter_fold(pairs: DataFrame, min_fold: float = 10.0) -> DataFrame:
 def rank_within_country(df: DataFrame) -> DataFrame:
     """1-based rank per country by fold descending, then video_id descending.
 
-    Runs on the few series that passed the fold filter; each country's ranking
-    is one window partition, so one ranking is never split across outputs.
+    Ranked by a range-partitioned sort with per-partition offsets, so a country
+    holding most of the rows is still ranked by many tasks.
     """
-    w = Window.partitionBy("country").orderBy(F.col("fold").desc(), F.col("video_id").desc())
-    return df.withColumn("rank", F.row_number().over(w))
+    return rank_within(df, "country", [F.col("fold").desc(), F.col("video_id").desc()])
 
 
 def view_jump(obs: DataFrame, min_fold: float = 10.0, tie_break: str = "text", text_col: str | None = None) -> DataFrame:

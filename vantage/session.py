@@ -41,6 +41,16 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/vantage/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a compute-bound input at least the cluster's default parallelism.
+
+    Small inputs are often one file and so one task; repartitioning them costs a
+    small shuffle and lets every core work.  Large inputs are left as they are.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
