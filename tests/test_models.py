@@ -87,3 +87,9 @@ def test_pca_knn_matches_knn_on_numpy_projection(spark, sf001):
     raw = digits.knn_predict(train, test)
     diff = full.join(raw.withColumnRenamed("prediction", "raw"), ["test_id", "label"]).where("prediction <> raw").count()
     assert diff <= 1
+
+
+def test_clip_negative_zeroes_negatives_and_nan(spark):
+    df = spark.createDataFrame([([1.5, -2.0, float("nan"), 0.0, -0.0],)], "v array<double>")
+    (row,) = df.select(clip_negative("v").alias("c")).collect()
+    assert list(row.c) == [1.5, 0.0, 0.0, 0.0, 0.0]

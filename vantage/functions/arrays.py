@@ -23,8 +23,13 @@ def fold_change(first: Column | str, second: Column | str) -> Column:
 
 
 def double_array(cols: Sequence[str]) -> Column:
-    """Pack numeric columns, in the given order, into one ``array<double>``."""
-    return F.array(*[F.col(c).cast("double") for c in cols])
+    """Pack numeric columns, in the given order, into one ``array<double>`` (one SQL expression)."""
+    return F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in cols) + ")")
+
+
+def assemble_features(df, cols: Sequence[str], out_col: str = "features"):
+    """Add ``out_col``: the numeric columns packed, unscaled and in order, into an ``array<double>``."""
+    return df.withColumn(out_col, double_array(cols))
 
 
 def euclidean_distance(a: Column | str, b: Column | str) -> Column:
@@ -34,8 +39,12 @@ def euclidean_distance(a: Column | str, b: Column | str) -> Column:
 
 
 def clip_negative(vec: Column | str) -> Column:
-    """Replace every element that is not ``>= 0`` (NaN included) with 0.0."""
-    return F.transform(_col(vec), lambda x: F.when(x >= 0, x).otherwise(F.lit(0.0)))
+    """Replace every element that is not ``>= 0`` with 0.0.
+
+    NaN is replaced too: Spark orders NaN above every number, so ``NaN >= 0``
+    alone would keep it.
+    """
+    return F.transform(_col(vec), lambda x: F.when((x >= 0) & ~F.isnan(x), x).otherwise(F.lit(0.0)))
 
 
 def null_count(arr: Column | str) -> Column:

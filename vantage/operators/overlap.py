@@ -31,6 +31,11 @@ def filter_country(df: DataFrame, country: str) -> DataFrame:
     return df.where(F.col("country") == F.lit(country))
 
 
+def project_trending(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Narrow observations to the given columns (e.g. category and video, or country, video, date and views)."""
+    return df.select(*columns)
+
+
 def distinct_pairs(df: DataFrame) -> DataFrame:
     """Distinct (category, video_id) pairs of rows with a category."""
     return df.where(F.col("category").isNotNull()).select("category", "video_id").distinct()

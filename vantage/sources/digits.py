@@ -152,6 +152,57 @@ def pair_by_position(pixels: DataFrame, labels: DataFrame, group_col: str = "bat
     return checked.select(group_col, "position", "label", "features")
 
 
+def add_scan_position(df: DataFrame, position_col: str = "position") -> DataFrame:
+    """Number the rows of a file scan 0, 1, … in stored order (files by path, then by offset).
+
+    ``df`` must come straight from a file reader (it uses ``_metadata``).  Rows are
+    numbered within each file split in scan order and offset by the row counts of
+    the splits before it; a split is never larger than the reader's partition
+    size, so no task numbers more than one split, and the result does not depend
+    on how the files were split.
+    """
+    tagged = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_blk"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+    counts = tagged.groupBy("_file", "_blk").agg(F.count(F.lit(1)).alias("_cnt"))
+    # One row per file split: the window orders the split list, not the rows.
+    before = Window.orderBy("_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_file", "_blk", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_file", "_blk").orderBy("_seq")
+    numbered = tagged.join(offsets, ["_file", "_blk"]).withColumn(
+        position_col, (F.col("_off") + F.row_number().over(within) - 1).cast("bigint")
+    )
+    return numbered.drop("_file", "_blk", "_seq", "_off")
+
+
+def read_split_csv(spark: SparkSession, features_path: str, labels_path: str) -> DataFrame:
+    """Pair row i of a headerless feature CSV with row i of a headerless label CSV.
+
+    Returns ``id, label, features`` with ``id`` the row position.  If the two
+    inputs hold different numbers of rows, evaluating the result fails.
+    """
+    feats = add_scan_position(spark.read.csv(features_path, header=False))
+    cols = [c for c in feats.columns if c.startswith("_c")]
+    feats = feats.select("position", pixel_array(cols).cast("array<double>").alias("features"), F.lit(True).alias("_p"))
+    labels = add_scan_position(spark.read.csv(labels_path, header=False))
+    labels = labels.select("position", F.col("_c0").cast("double").alias("label"), F.lit(True).alias("_l"))
+    joined = feats.join(labels, "position", "full_outer")
+    checked = joined.where(
+        F.when(F.col("_p").isNotNull() & F.col("_l").isNotNull(), F.lit(True)).otherwise(
+            F.raise_error(F.lit("feature and label files hold different numbers of rows"))
+        )
+    )
+    return checked.select(F.col("position").alias("id"), "label", "features")
+
+
+def limit_rows(df: DataFrame, n: int, order_by: str = "id") -> DataFrame:
+    """The first ``n`` rows by ``order_by`` (a cap that is part of an experiment, never applied by default)."""
+    return df.orderBy(order_by).limit(n)
+
+
 def read_labeled_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a headerless numeric CSV whose first column is the label and the rest are features.
 
