@@ -61,6 +61,8 @@ def _norm_value(v, col: str):  # col kept for readable tracebacks
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):

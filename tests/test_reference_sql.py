@@ -10,7 +10,7 @@ from vantage.plans import digits, jobs, trending
 TRENDING = [
     "clean_trending", "trending_rejects", "category_overlap", "category_overlap_with_zero",
     "category_overlap_matrix", "shared_trending_pairs", "category_conflicts", "distinct_videos_by_category",
-    "first_two_views", "view_jump", "view_jump_numeric_ties", "trending_streaks", "daily_view_deltas",
+    "view_series", "first_two_views", "view_jump", "view_jump_numeric_ties", "trending_streaks", "daily_view_deltas",
     "trend_spread_lag", "capture_delay_histogram",
 ]
 DIGITS = [

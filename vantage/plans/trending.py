@@ -178,6 +178,12 @@ FROM firsts WHERE first_views > 0 AND CAST(second_views AS DOUBLE) / first_views
 VIEW_JUMP_SQL = _view_jump_sql("CAST(views AS VARCHAR)")
 VIEW_JUMP_NUMERIC_TIES_SQL = _view_jump_sql("views")
 
+VIEW_SERIES_SQL = f"""WITH {CLEAN_TRENDING_CTE}
+SELECT country, video_id,
+       list({{'trending_date': trending_date, 'views': views}} ORDER BY trending_date, CAST(views AS VARCHAR)) AS series,
+       CAST(count(*) AS BIGINT) AS n
+FROM clean GROUP BY country, video_id"""
+
 TRENDING_STREAKS_SQL = f"""WITH {CLEAN_TRENDING_CTE},
 days AS (SELECT DISTINCT country, video_id, trending_date FROM clean),
 isl AS (
