@@ -477,7 +477,7 @@ def logreg_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "label",
         F.when(F.col("_n") > 0, F.col("_hit") / F.col("_n")).otherwise(F.lit(0.0)).alias("precision"),
         (F.sum("_hit").over(w) / F.sum("_n").over(w)).alias("accuracy"),
-    ).join(classes, "label", "left_semi")
+    ).join(classes, "label", "left_semi").orderBy("label")
 
 
 def pca_naive_bayes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
