@@ -11,6 +11,7 @@ temporary folder.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,25 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Use ``n`` shuffle partitions while starting a streaming query, then restore the setting.
+
+    A stream's state is partitioned by the value in force when it first starts
+    (it is then kept in the checkpoint), so this chooses the state partitioning
+    of a new stream without changing the session for other work.
+    """
+    if n is None:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from vantage.session import shuffle_partitions
 from vantage.sources import trending as src
 
 
@@ -58,16 +59,21 @@ def _run(queries: list[StreamingQuery], wait: bool) -> list[StreamingQuery]:
 
 def ingest_trending_rows(
     spark: SparkSession, source_dir: str, schema: StructType, paths: IngestPaths,
-    available_now: bool = True, max_files: int | None = None, wait: bool = True,
+    available_now: bool = True, max_files: int | None = None, wait: bool = True, state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
-    """Ingest ``trending_videos``-shaped deliveries: clean, deduplicated rows and quarantined rejects."""
+    """Ingest ``trending_videos``-shaped deliveries: clean, deduplicated rows and quarantined rejects.
+
+    ``state_partitions`` fixes the deduplication state's partition count when the stream first starts.
+    """
     rows = _source(spark, source_dir, schema, max_files)
     clean = src.clean_trending(rows).dropDuplicates(src.CLEAN_COLUMNS)
     rejects = src.trending_rejects(rows)
-    return _run([
-        _sink(clean, paths.table, f"{paths.checkpoint}/clean", available_now, max_files),
-        _sink(rejects, paths.quarantine, f"{paths.checkpoint}/rejects", available_now, max_files),
-    ], wait)
+    with shuffle_partitions(spark, state_partitions):
+        queries = [
+            _sink(clean, paths.table, f"{paths.checkpoint}/clean", available_now, max_files),
+            _sink(rejects, paths.quarantine, f"{paths.checkpoint}/rejects", available_now, max_files),
+        ]
+    return _run(queries, wait)
 
 
 def ingest_export_files(

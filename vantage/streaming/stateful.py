@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from vantage.functions.arrays import share_percent
 from vantage.functions.text import count_text
 from vantage.operators import series
+from vantage.session import shuffle_partitions
 from vantage.shipping import ship_by_value
 from vantage.sources import trending as src
 
@@ -67,10 +68,11 @@ def _batch_folder_writer(path: str):
     return write
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, wait: bool) -> StreamingQuery:
+def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, wait: bool, state_partitions: int | None) -> StreamingQuery:
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_folder_writer(path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    q = writer.start()
+    with shuffle_partitions(df.sparkSession, state_partitions):
+        q = writer.start()
     if wait:
         q.awaitTermination()
         if q.exception() is not None:
@@ -80,9 +82,12 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, wait:
 
 def track_first_two(
     spark: SparkSession, source_dir: str, schema: StructType, state_path: str, checkpoint: str,
-    available_now: bool = True, max_files: int | None = None, wait: bool = True,
+    available_now: bool = True, max_files: int | None = None, wait: bool = True, state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep, per (country, video_id) of the clean rows, the two earliest entries in series order."""
+    """Keep, per (country, video_id) of the clean rows, the two earliest entries in series order.
+
+    ``state_partitions`` fixes the number of state partitions when the stream first starts.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -92,7 +97,7 @@ def track_first_two(
     kept = obs.groupBy("country", "video_id").applyInPandasWithState(
         _first_two, FIRST_TWO_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
-    return _start(kept, state_path, checkpoint, available_now, wait)
+    return _start(kept, state_path, checkpoint, available_now, wait, state_partitions)
 
 
 def latest_per_key(state_path: str, spark: SparkSession, keys: list[str]) -> DataFrame:
@@ -112,6 +117,7 @@ def view_jump_from_state(spark: SparkSession, state_path: str, min_fold: float =
 def track_pair_flags(
     spark: SparkSession, source_dir: str, schema: StructType, state_path: str, checkpoint: str,
     first: str = "GB", second: str = "US", available_now: bool = True, max_files: int | None = None, wait: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep, per (category, video_id), whether it trends in ``first`` and in ``second`` (fields as stored)."""
     reader = spark.readStream.schema(schema)
@@ -126,7 +132,7 @@ def track_pair_flags(
             F.max((F.col("country") == second).cast("int")).alias("in_second"),
         )
     )
-    return _start(flags, state_path, checkpoint, available_now, wait)
+    return _start(flags, state_path, checkpoint, available_now, wait, state_partitions)
 
 
 def overlap_from_state(spark: SparkSession, state_path: str) -> DataFrame:
