@@ -71,3 +71,14 @@ def test_rejects_and_duplicates(spark):
     assert (rej.image_id, rej.first_null, rej.nulls) == (4, 5, 2)
     (dup,) = src.duplicate_images(src.image_features(df)).collect()
     assert (dup.first_id, list(dup.image_ids), list(dup.labels), dup.conflicting) == (1, [1, 2], [3, 4], True)
+
+
+def test_interleaved_groups_are_numbered_in_stored_order(spark, tmp_path):
+    # Made-up labels whose batches alternate row by row, so no block is contiguous.
+    batches = ["a" if i % 3 else "b" for i in range(400)]
+    pq.write_table(pa.table({"batch": batches, "label": list(range(400))}), f"{tmp_path}/labels.parquet")
+    df = src.read_with_position(spark, f"{tmp_path}/labels.parquet")
+    got = {(r.batch, r.position): r.label for r in src.add_position(df, "batch", block_rows=64).collect()}
+    for b in ("a", "b"):
+        stored = [i for i, x in enumerate(batches) if x == b]
+        assert [got[(b, p)] for p in range(len(stored))] == stored

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vantage.functions.arrays import first_null_index, null_count
+from vantage.session import reliable_checkpoint
 
 PIXEL_PREFIX = "px"
 # Rows per positional block: positions are numbered inside blocks of this many stored rows,
@@ -113,21 +114,38 @@ def add_position(df: DataFrame, group_col: str, file_col: str = "_file", row_col
                  block_rows: int = POSITION_BLOCK_ROWS) -> DataFrame:
     """Number rows 0, 1, … within each group in stored order (file, then row index).
 
-    Rows are numbered inside blocks of at most ``block_rows`` stored rows, and each
-    block is offset by the row counts of the group's earlier blocks.  The offset
-    table has one row per (group, file, block), so no task ever sorts more than
-    one block, however large a group is.
+    Stored rows are cut into blocks of ``block_rows`` row indexes.  A small table
+    with one row per (group, file, block) — its row count, first and last row
+    index — gives each block's offset within its group.  Where a group's rows
+    fill a block contiguously (the usual layout: groups stored one after
+    another), a row's position is plain arithmetic on its row index, so the
+    wide rows are never shuffled for numbering.  Only blocks where groups
+    interleave are numbered by a sort, and no such sort spans more than one block.
     """
     blocked = df.withColumn("_blk", F.floor(F.col(row_col) / F.lit(block_rows)))
     keys = [group_col, file_col, "_blk"]
-    counts = blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    stats = blocked.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min(row_col).alias("_lo"), F.max(row_col).alias("_hi")
+    )
     before = Window.partitionBy(group_col).orderBy(file_col, "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(*keys).orderBy(row_col)
-    numbered = blocked.join(offsets, keys, "inner").withColumn(
-        "position", (F.col("_off") + F.row_number().over(within) - 1).cast("bigint")
+    offsets = stats.select(
+        *keys, "_lo", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
+        (F.col("_cnt") == F.col("_hi") - F.col("_lo") + 1).alias("_contiguous"),
+    )
+    offsets = reliable_checkpoint(offsets)
+    interleaved = offsets.where(~F.col("_contiguous")).limit(1).count() > 0
+    # One row per (group, file, block): at most a row per million stored rows.
+    joined = blocked.join(F.broadcast(offsets), keys, "inner")
+    fast = joined.where(F.col("_contiguous")).withColumn(
+        "position", (F.col("_off") + F.col(row_col) - F.col("_lo")).cast("bigint")
     )
-    return numbered.drop("_blk", "_off")
+    if interleaved:
+        within = Window.partitionBy(*keys).orderBy(row_col)
+        slow = joined.where(~F.col("_contiguous")).withColumn(
+            "position", (F.col("_off") + F.row_number().over(within) - 1).cast("bigint")
+        )
+        fast = fast.unionByName(slow)
+    return fast.drop("_blk", "_off", "_lo", "_contiguous")
 
 
 def pair_by_position(pixels: DataFrame, labels: DataFrame, group_col: str = "batch", label_col: str = "label") -> DataFrame:
