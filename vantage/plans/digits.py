@@ -342,7 +342,8 @@ def split_knn_predict(pairs: DataFrame, k: int = KNN_K, d: int | None = None) ->
     (batch, position) is mapped to one order-preserving long id per side, so
     equal distances still go to the lower (batch, position).
     """
-    ranked = _ordered_ids(pairs)
+    # The paired rows feed the training side, the test side and the final join: write them once.
+    ranked = reliable_checkpoint(_ordered_ids(pairs))
     train = ranked.where(F.col("batch").startswith("train-")).select(F.col("_oid").alias("image_id"), "label", "features")
     test = ranked.where(F.col("batch").startswith("test-")).select(F.col("_oid").alias("image_id"), "label", "features", "batch", "position")
     if d is not None:
