@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from vantage.operators.errors import EmptyInput
 from vantage.session import spread
 from vantage.shipping import ship_by_value
 
@@ -86,7 +87,7 @@ def covariance(df: DataFrame, features_col: str = "features") -> tuple[np.ndarra
     feats = df.select(F.col(features_col).alias("x"))
     first = feats.select(F.size("x")).first()
     if first is None:
-        raise ValueError("no rows to fit")
+        raise EmptyInput("no rows to fit components on")
     dim = int(first[0])
     if dim > MAX_FEATURES:
         raise ValueError(f"{dim} features exceed the covariance limit of {MAX_FEATURES}")
@@ -99,7 +100,7 @@ def covariance(df: DataFrame, features_col: str = "features") -> tuple[np.ndarra
     sums = np.array([r["s"] for r in rows])
     n = int(rows[0]["n"])
     if n < 2:
-        raise ValueError("at least two rows are needed for a covariance")
+        raise EmptyInput("at least two rows are needed for a covariance")
     cov = (gram - np.outer(sums, sums) / n) / (n - 1)
     return (cov + cov.T) / 2, n
 

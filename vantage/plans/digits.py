@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vantage.functions.arrays import clip_negative
 from vantage.operators import metrics, models, pca
+from vantage.operators.errors import EmptyInput
 from vantage.operators.neighbors import nearest_neighbors, neighbor_votes
 from vantage.session import read_table, reliable_checkpoint
 from vantage.sources import digits as src
@@ -177,7 +178,10 @@ def knn_predict(train: DataFrame, test: DataFrame, k: int = KNN_K, **kwargs) ->
 
 def pca_pair(train: DataFrame, test: DataFrame, d: int) -> tuple[DataFrame, DataFrame]:
     """Fit d components on the training set only and project both sets (uncentred)."""
-    fit = pca.fit_pca(train, d)
+    try:
+        fit = pca.fit_pca(train, d)
+    except EmptyInput:
+        return train.limit(0), test.limit(0)  # no complete training rows: nothing to project
     return pca.pca_transform(fit, train), pca.pca_transform(fit, test)
 
 
@@ -189,16 +193,27 @@ def pca_knn_predict(train: DataFrame, test: DataFrame, d: int = PCA_D, k: int =
 
 def naive_bayes_predict(train: DataFrame, test: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """``image_id, label, prediction`` from multinomial naive Bayes fitted on ``train``."""
-    fitted = models.fit_naive_bayes(train, smoothing)
+    try:
+        fitted = models.fit_naive_bayes(train, smoothing)
+    except EmptyInput:
+        return _no_predictions(test)
     return fitted.predict(test).select("image_id", "label", F.col("prediction").cast("int").alias("prediction"))
 
 
 def logreg_predict(train: DataFrame, test: DataFrame, max_iter: int = 100) -> DataFrame:
     """``image_id, label, prediction`` from unregularised multinomial logistic regression without intercept."""
-    fitted = models.fit_logistic_regression(train, max_iter=max_iter)
+    try:
+        fitted = models.fit_logistic_regression(train, max_iter=max_iter)
+    except EmptyInput:
+        return _no_predictions(test)
     return fitted.predict(test).select("image_id", "label", F.col("prediction").cast("int").alias("prediction"))
 
 
+def _no_predictions(test: DataFrame) -> DataFrame:
+    """The prediction shape with no rows, for when no model can be fitted."""
+    return test.limit(0).select("image_id", "label", F.lit(None).cast("int").alias("prediction"))
+
+
 def report_metrics(pred: DataFrame) -> DataFrame:
     """Per class ``label, tp, fp, fn, precision, recall, f1``."""
     return metrics.class_metrics(pred).select("label", "tp", "fp", "fn", "precision", "recall", "f1")
@@ -322,7 +337,10 @@ def knn_weighted_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_knn_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About the 5 nearest training images: shortlisted on 50 principal components, ranked exactly on raw pixels."""
     train, test = _train(spark, tables_dir), _test(spark, tables_dir)
-    fit = pca.fit_pca(train, PCA_D)
+    try:
+        fit = pca.fit_pca(train, PCA_D)
+    except EmptyInput:
+        return spark.createDataFrame([], "test_id bigint, rank int, train_id bigint, label int, distance double")
     ptrain = pca.pca_transform(fit, train.withColumn("screen", F.col("features")), "screen", "screen")
     ptest = pca.pca_transform(fit, test.withColumn("screen", F.col("features")), "screen", "screen")
     nb = neighbors(ptrain, ptest, KNN_K, screen_col="screen", shortlist=APPROX_SHORTLIST_PER_NEIGHBOR * KNN_K,
@@ -342,8 +360,10 @@ def split_knn_predict(pairs: DataFrame, k: int = KNN_K, d: int | None = None) ->
     (batch, position) is mapped to one order-preserving long id per side, so
     equal distances still go to the lower (batch, position).
     """
+    # Images with a missing pixel have no distance; they are set aside like incomplete wide rows.
+    complete = pairs.where(F.size(F.array_compact("features")) == F.size("features"))
     # The paired rows feed the training side, the test side and the final join: write them once.
-    ranked = reliable_checkpoint(_ordered_ids(pairs))
+    ranked = reliable_checkpoint(_ordered_ids(complete))
     train = ranked.where(F.col("batch").startswith("train-")).select(F.col("_oid").alias("image_id"), "label", "features")
     test = ranked.where(F.col("batch").startswith("test-")).select(F.col("_oid").alias("image_id"), "label", "features", "batch", "position")
     if d is not None:
@@ -369,13 +389,17 @@ def _ordered_ids(pairs: DataFrame) -> DataFrame:
 
 def pca_explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eigenvalue and share of total variance of the 50 leading components of the training images."""
-    return pca.explained_variance(pca.fit_pca(_train(spark, tables_dir), PCA_D), spark)
+    try:
+        fit = pca.fit_pca(_train(spark, tables_dir), PCA_D)
+    except EmptyInput:
+        return spark.createDataFrame([], "component int, variance double, ratio double")
+    return pca.explained_variance(fit, spark)
 
 
 def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test images projected (uncentred) onto the 50 leading training components."""
     train, test = _train(spark, tables_dir), _test(spark, tables_dir)
-    return pca.pca_transform(pca.fit_pca(train, PCA_D), test).select("image_id", "label", "features")
+    return pca_pair(train, test, PCA_D)[1].select("image_id", "label", "features")
 
 
 def pca_knn_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,7 +437,10 @@ def naive_bayes_class_metrics(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def logreg_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of multinomial logistic regression (no intercept, no penalty, 100 iterations)."""
-    fitted = models.fit_logistic_regression(_train(spark, tables_dir))
+    try:
+        fitted = models.fit_logistic_regression(_train(spark, tables_dir))
+    except EmptyInput:
+        return spark.createDataFrame([], "label int, pixel int, coefficient double")
     return models.logistic_coefficients(fitted, spark).withColumnRenamed("feature", "pixel")
 
 

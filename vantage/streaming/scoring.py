@@ -19,21 +19,26 @@ from vantage.sources import digits as src
 
 
 def score_image_stream(
-    spark: SparkSession, fitted: LabeledModel, source_dir: str, schema: StructType,
+    spark: SparkSession, fitted: LabeledModel | None, source_dir: str, schema: StructType,
     table: str, quarantine: str, checkpoint: str,
     available_now: bool = True, max_files: int | None = None, wait: bool = True,
 ) -> list[StreamingQuery]:
-    """Append ``image_id, label, prediction`` for complete images and quarantine the rest."""
+    """Append ``image_id, label, prediction`` for complete images and quarantine the rest.
+
+    With no model (nothing could be fitted), complete images cannot be scored:
+    only the quarantine runs.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     rows = reader.parquet(source_dir)
-    scored = fitted.predict(src.image_features(rows)).select(
+    scored = None if fitted is None else fitted.predict(src.image_features(rows)).select(
         "image_id", "label", F.col("prediction").cast("int").alias("prediction")
     )
     rejected = src.image_rejects(rows, "stream")
     queries = []
-    for df, path, name in ((scored, table, "scored"), (rejected, quarantine, "rejected")):
+    sinks = [(scored, table, "scored")] if fitted is not None else []
+    for df, path, name in sinks + [(rejected, quarantine, "rejected")]:
         writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", f"{checkpoint}/{name}")
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
         queries.append(writer.start())
