@@ -55,3 +55,12 @@ def test_first_two_limits_rows_before_the_shuffle(spark, sf001):
 def test_sketches_aggregate_partially(spark, sf001):
     text = plan(approximate.approx_distinct_trending_videos(spark, sf001))
     assert exchanges(text) == 1 and "partial_hll_sketch_agg" in text
+
+
+def test_blocked_search_merges_tiles_with_a_window_limit(spark):
+    from vantage.operators.neighbors import nearest_neighbors
+
+    tr = spark.createDataFrame([(i, [float(i), 0.0], i % 2) for i in range(50)], "id long, features array<double>, label int")
+    te = spark.createDataFrame([(1000 + i, [float(i), 1.0], 0) for i in range(10)], "id long, features array<double>, label int")
+    text = plan(nearest_neighbors(tr, te, 3, strategy="blocked", block_bytes=200))
+    assert "WindowGroupLimit" in text and "FlatMapCoGroupsInArrow" in text and "CartesianProduct" not in text
