@@ -198,6 +198,10 @@ def _blocked_search(
     rows_per_block = max(1, block_bytes // max(1, 8 * (dim + (sdim or 0))))
     blocks = max(1, math.ceil(n_train / rows_per_block))
     chunks = max(1, math.ceil(n_test / rows_per_block))
+    # The search is compute-bound: cut query chunks finer until the tiles can keep every core busy.
+    # That replicates each training block once more per extra chunk, never more than the cores need.
+    parallelism = train.sparkSession.sparkContext.defaultParallelism
+    chunks = max(chunks, min(max(1, n_test), math.ceil(parallelism / blocks)))
     # Both sides must key tiles with the same types, or equal keys would hash apart.
     tr = train.select(
         "*",
