@@ -30,8 +30,9 @@ def rank_within(df: DataFrame, group_col: str, order: list[Column], rank_col: st
     firsts = tagged.groupBy("_pid", group_col).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(group_col).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = firsts.select("_pid", group_col, "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    # offsets has at most (partitions + groups) rows: each partition holds one contiguous key range.
-    ranked = tagged.join(F.broadcast(offsets), ["_pid", group_col]).withColumn(
+    # offsets has at most (partitions + groups) rows, as each partition holds one contiguous key range;
+    # adaptive execution broadcasts it while that is small and shuffles beyond that.
+    ranked = tagged.join(offsets, ["_pid", group_col]).withColumn(
         rank_col, (F.col("_off") + F.col("_seq") - F.col("_first") + 1).cast("int")
     )
     return ranked.drop("_pid", "_seq", "_first", "_off")

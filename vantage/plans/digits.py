@@ -380,7 +380,8 @@ def _ordered_ids(pairs: DataFrame) -> DataFrame:
     w = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     # One row per batch: the window orders the batch list, not the images.
     offsets = sizes.select("batch", F.coalesce(F.sum(F.col("_last") + 1).over(w), F.lit(0)).alias("_off"))
-    return pairs.join(F.broadcast(offsets), "batch").withColumn("_oid", (F.col("_off") + F.col("position")).cast("long"))
+    # One row per batch; adaptive execution broadcasts it while it is small and shuffles beyond that.
+    return pairs.join(offsets, "batch").withColumn("_oid", (F.col("_off") + F.col("position")).cast("long"))
 
 
 # --------------------------------------------------------------------------------------

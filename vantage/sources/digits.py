@@ -134,8 +134,9 @@ def add_position(df: DataFrame, group_col: str, file_col: str = "_file", row_col
     )
     offsets = reliable_checkpoint(offsets)
     interleaved = offsets.where(~F.col("_contiguous")).limit(1).count() > 0
-    # One row per (group, file, block): at most a row per million stored rows.
-    joined = blocked.join(F.broadcast(offsets), keys, "inner")
+    # One row per (group, file, block): about one per million stored rows, plus one per group; adaptive
+    # execution broadcasts it while that is small and shuffles beyond that.
+    joined = blocked.join(offsets, keys, "inner")
     fast = joined.where(F.col("_contiguous")).withColumn(
         "position", (F.col("_off") + F.col(row_col) - F.col("_lo")).cast("bigint")
     )
