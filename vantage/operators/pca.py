@@ -1,11 +1,13 @@
 """Principal components of an ``array<double>`` feature column, fitted on the cluster.
 
 Fitting needs the sample covariance, that is the Gram matrix ``XᵀX``, the
-column sums and the row count.  Each task computes its partition's ``XᵀX``
-with one NumPy matrix product (native BLAS) and emits it as one row per matrix
-row; Spark sums those rows by row index with its vector ``Summarizer`` (a
-partial aggregation), so the driver only ever receives the final d × d matrix —
-the size of the model, independent of the row count.  The eigen-decomposition
+column sums and the row count.  Each task computes its share of ``XᵀX`` with
+NumPy matrix products (native BLAS) and emits it as one row per matrix row;
+Spark sums those rows by row index with its vector ``Summarizer``, so the
+driver only ever receives the final d × d matrix — the size of the model,
+independent of the row count.  Input splits are first merged down to the
+cluster's core count, so the partial matrices shuffled number at most the
+cores, not the input files.  The eigen-decomposition
 of that matrix runs on the driver, and projecting rows is one matrix product
 per Arrow batch against the broadcast component matrix.
 
@@ -90,6 +92,11 @@ def covariance(df: DataFrame, features_col: str = "features") -> tuple[np.ndarra
     dim = int(first[0])
     if dim > MAX_FEATURES:
         raise ValueError(f"{dim} features exceed the covariance limit of {MAX_FEATURES}")
+    # One partial Gram matrix (dim × dim) leaves each task, so the task count bounds the shuffle:
+    # merge input splits down to the cluster's cores first (no shuffle, every core still busy).
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if feats.rdd.getNumPartitions() > cores:
+        feats = feats.coalesce(cores)
     parts = feats.mapInArrow(_gram_partials(dim), "i int, g array<double>, s double, n long")
     summed = parts.groupBy("i").agg(
         vector_to_array(Summarizer.sum(array_to_vector("g"))).alias("g"), F.sum("s").alias("s"), F.sum("n").alias("n")
