@@ -284,8 +284,15 @@ def _pixels(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return src.image_features(read_table(spark, tables_dir, table), as_double=False)
 
 
+def _pixel_count(spark: SparkSession, tables_dir: str) -> int:
+    return len(src.pixel_columns(read_table(spark, tables_dir, "digit_train")))
+
+
 def _raw_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return knn_votes(_pixels(spark, tables_dir, "digit_train"), _pixels(spark, tables_dir, "digit_test"))
+    return knn_votes(
+        _pixels(spark, tables_dir, "digit_train"), _pixels(spark, tables_dir, "digit_test"),
+        dims=(_pixel_count(spark, tables_dir), None),
+    )
 
 
 def _raw_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,7 +301,10 @@ def _raw_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def knn_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest training images of every test image on raw pixels."""
-    nb = neighbors(_pixels(spark, tables_dir, "digit_train"), _pixels(spark, tables_dir, "digit_test"))
+    nb = neighbors(
+        _pixels(spark, tables_dir, "digit_train"), _pixels(spark, tables_dir, "digit_test"),
+        dims=(_pixel_count(spark, tables_dir), None),
+    )
     return nb.select("test_id", "rank", "train_id", F.col("label").cast("int").alias("label"), "distance")
 
 
@@ -344,7 +354,7 @@ def approx_knn_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     ptrain = pca.pca_transform(fit, train.withColumn("screen", F.col("features")), "screen", "screen")
     ptest = pca.pca_transform(fit, test.withColumn("screen", F.col("features")), "screen", "screen")
     nb = neighbors(ptrain, ptest, KNN_K, screen_col="screen", shortlist=APPROX_SHORTLIST_PER_NEIGHBOR * KNN_K,
-                   dims=(len(src.pixel_columns(read_table(spark, tables_dir, "digit_train"))), PCA_D))
+                   dims=(_pixel_count(spark, tables_dir), PCA_D))
     return nb.select("test_id", "rank", "train_id", F.col("label").cast("int").alias("label"), "distance")
 
 
