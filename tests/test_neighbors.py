@@ -90,3 +90,19 @@ def test_approximate_neighbours_keep_recall(spark, sf001):
         assert [e[0] for e in entries] == [1, 2, 3, 4, 5]
         assert all(a[1] <= b[1] for a, b in zip(entries, entries[1:]))
         assert len({e[2] for e in entries}) == 5
+
+
+def test_float32_screen_of_integer_rows_stays_exact():
+    rng = np.random.default_rng(11)
+    base = rng.integers(0, 256, size=(40, 784))
+    # Made-up near-duplicate images: copies of a few bases with one or two pixels nudged by 1.
+    T = np.repeat(base, 10, axis=0)
+    T[np.arange(len(T)), rng.integers(0, 784, len(T))] += 1
+    T[np.arange(len(T)), rng.integers(0, 784, len(T))] -= 1
+    T = np.clip(T, 0, 255).astype(np.int16)
+    Q = np.clip(base[:15] + rng.integers(-1, 2, size=(15, 784)), 0, 255).astype(np.float64)
+    ids = rng.permutation(100_000)[: len(T)].astype(np.int64)
+    res = knn_kernel(np.arange(15), np.zeros(15), Q, ids, np.zeros(len(T)), T, 8,
+                     Qs=Q.astype(np.float32), Ts=T.astype(np.float32), screen_tol=2e-4)
+    got = [list(zip(res["train_id"][i * 8:(i + 1) * 8].tolist(), res["distance"][i * 8:(i + 1) * 8].tolist())) for i in range(15)]
+    assert got == _brute(Q, T.astype(np.float64), ids, 8)

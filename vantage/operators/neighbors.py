@@ -61,45 +61,78 @@ def _matrix(col: pa.ChunkedArray | pa.Array, dim: int) -> np.ndarray:
     return flat.reshape(len(arr), dim)
 
 
+def _native_matrix(col: pa.ChunkedArray | pa.Array, dim: int) -> np.ndarray:
+    """Rows as a matrix in their stored numeric type when that is an integer type, else float64."""
+    arr = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
+    if len(arr) == 0:
+        return np.zeros((0, dim), dtype=np.float64)
+    flat = arr.flatten().to_numpy(zero_copy_only=False)
+    if not np.issubdtype(flat.dtype, np.integer):
+        flat = flat.astype(np.float64, copy=False)
+    return flat.reshape(len(arr), dim)
+
+
+# Screening tolerance for float32 products of integer data: twice the float32 rounding bound
+# of a dot product (dimension × 2^-24 relative to the norms) for dimensions up to about 1,600.
+_FLOAT32_SCREEN_TOL = 2e-4
+
+
 def _as_f64(col) -> np.ndarray:
     return np.asarray(col.to_numpy(zero_copy_only=False), dtype=np.float64)
 
 
+def _row_norms(m: np.ndarray) -> np.ndarray:
+    """Squared row norms accumulated in float64 (exact for integer-valued rows), in bounded chunks."""
+    step = max(1, _TILE_ELEMENTS // max(m.shape[1], 1))
+    out = np.empty(m.shape[0])
+    for i in range(0, m.shape[0], step):
+        c = m[i:i + step].astype(np.float64, copy=False)
+        out[i:i + step] = np.einsum("ij,ij->i", c, c)
+    return out
+
+
 def knn_kernel(
     q_ids: np.ndarray, q_labels: np.ndarray, Q: np.ndarray,
     t_ids: np.ndarray, t_labels: np.ndarray, T: np.ndarray, k: int,
     Qs: np.ndarray | None = None, Ts: np.ndarray | None = None, shortlist: int | None = None,
+    screen_tol: float = 1e-7,
 ) -> dict[str, np.ndarray]:
     """Top ``k`` training rows per query, ordered by (distance, training id).
 
-    With ``Qs``/``Ts``/``shortlist`` given, candidates are first chosen by
-    distance between the *reduced* vectors ``Qs``/``Ts`` (the ``shortlist``
-    nearest), and only those are ranked on the full vectors.
+    Candidates are screened with one matrix product over ``Qs``/``Ts`` (default:
+    ``Q``/``T``).  Without ``shortlist``, every training row whose screened squared
+    distance lies within ``screen_tol`` (relative to the squared norms) of the
+    k-th is recomputed exactly from ``Q`` and ``T`` in float64, so the result is
+    exact as long as ``screen_tol`` covers the screening error (float32 screens of
+    integer data need about 1e-4).  With ``shortlist``, ``Qs``/``Ts`` are reduced
+    vectors and the ``shortlist`` nearest by them are ranked exactly instead.
+    ``T`` may hold integers; rows are converted only when recomputed.
     """
     n = T.shape[0]
     kk = min(k, n)
     out = {c: [] for c in ("test_id", "rank", "train_id", "label", "distance", "test_label")}
     if kk == 0 or len(Q) == 0:
         return _empty_result()
-    screen_q, screen_t = (Qs, Ts) if shortlist is not None else (Q, T)
+    screen_q = Q if Qs is None else Qs
+    screen_t = T if Ts is None else Ts
     keep = min(n, shortlist) if shortlist is not None else kk
-    t_sq = np.einsum("ij,ij->i", screen_t, screen_t)
+    t_sq = _row_norms(screen_t)
     t_sq_max = float(t_sq.max()) if n else 0.0
     tile = max(1, _TILE_ELEMENTS // max(n, 1))
     ranks = np.arange(1, kk + 1, dtype=np.int32)
     for start in range(0, len(Q), tile):
         qb = screen_q[start:start + tile]
-        q_sq = np.einsum("ij,ij->i", qb, qb)
+        q_sq = _row_norms(qb)
         d2 = q_sq[:, None] + t_sq[None, :] - 2.0 * (qb @ screen_t.T)
         bound = np.partition(d2, keep - 1, axis=1)[:, keep - 1]
-        tol = 1e-7 * (q_sq + t_sq_max) + 1e-9
+        tol = screen_tol * (q_sq + t_sq_max) + 1e-9
         for i in range(len(qb)):
             row = start + i
             if shortlist is not None:
                 cand = np.argpartition(d2[i], keep - 1)[:keep]
             else:
                 cand = np.flatnonzero(d2[i] <= bound[i] + tol[i])
-            diff = T[cand] - Q[row]
+            diff = T[cand].astype(np.float64, copy=False) - Q[row]
             dist = np.sqrt(np.einsum("ij,ij->i", diff, diff))
             order = np.lexsort((t_ids[cand], dist))[:kk]
             chosen = cand[order]
@@ -155,13 +188,22 @@ def _prepared(df: DataFrame, id_col: str, label_col: str | None, features_col: s
 
 
 
+def _element_bytes(df: DataFrame, col: str) -> int:
+    """Bytes per feature value held by each worker in the broadcast search."""
+    element = df.schema[col].dataType.elementType
+    if element.typeName() in ("byte", "short", "integer"):
+        return 4 + {"byte": 1, "short": 2, "integer": 4}[element.typeName()]  # stored value plus float32 screen
+    return 8
+
+
 def _collect_bounded(train: DataFrame, max_bytes: int, dim: int, sdim: int | None) -> pa.Table | None:
     """The training rows as Arrow, or None when they exceed ``max_bytes``.
 
     At most one row past the bound is ever fetched, so the size check and the
     collection are one bounded pass.
     """
-    max_rows = max_bytes // (8 * (dim + (sdim or 0) + 2))
+    per_row = _element_bytes(train, "_x") * dim + 8 * ((sdim or 0) + 2)
+    max_rows = max_bytes // per_row
     table = train.limit(max_rows + 1).toArrow()
     return None if table.num_rows > max_rows else table
 
@@ -171,21 +213,28 @@ def _broadcast_search(table: pa.Table, test: DataFrame, k: int, dim: int, sdim:
     model = {
         "ids": table.column("_id").to_numpy().astype(np.int64),
         "labels": _as_f64(table.column("_label")),
-        "X": _matrix(table.column("_x"), dim),
+        "X": _native_matrix(table.column("_x"), dim),
         "S": _matrix(table.column("_s"), sdim) if sdim else None,
     }
     shared = spark.sparkContext.broadcast(model)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
+        X = m["X"]
+        # Integer rows are screened in float32 (half the memory of float64, exact values) and
+        # recomputed exactly; other rows are screened as they are.
+        x32 = X.astype(np.float32) if shortlist is None and np.issubdtype(X.dtype, np.integer) else None
         for b in batches:
             if b.num_rows == 0:
                 continue
-            qs = _matrix(b.column(b.schema.get_field_index("_s")), sdim) if sdim else None
-            res = knn_kernel(
-                b.column(0).to_numpy(zero_copy_only=False).astype(np.int64), _as_f64(b.column(1)), _matrix(b.column(2), dim),
-                m["ids"], m["labels"], m["X"], k, qs, m["S"], shortlist,
-            )
+            q = _matrix(b.column(2), dim)
+            ids, labels = b.column(0).to_numpy(zero_copy_only=False).astype(np.int64), _as_f64(b.column(1))
+            if x32 is not None:
+                res = knn_kernel(ids, labels, q, m["ids"], m["labels"], X, k,
+                                 Qs=q.astype(np.float32), Ts=x32, screen_tol=_FLOAT32_SCREEN_TOL)
+            else:
+                qs = _matrix(b.column(b.schema.get_field_index("_s")), sdim) if sdim else None
+                res = knn_kernel(ids, labels, q, m["ids"], m["labels"], X, k, qs, m["S"], shortlist)
             yield _result_batch(res)
 
     return spread(test).mapInArrow(search, NEIGHBOR_SCHEMA)
