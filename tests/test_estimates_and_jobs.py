@@ -112,3 +112,21 @@ def test_split_knn_matches_numpy(spark, sf001):
         want[(row.batch, row.position)] = next(l for l in labels if counts[l] == top)
     got = {(r.batch, r.position): r.prediction for r in digits.split_knn_predictions(spark, sf001).collect()}
     assert got == want
+
+
+def test_jobs_read_plain_export_files_like_the_lines_table(spark, sf001, tmp_path):
+    rows = pq.read_table(f"{sf001}/trending_lines.parquet").to_pylist()
+    files = collections.defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["file_name"], r["line_no"])):
+        files[r["file_name"]].append(r["line"])
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for i, (_, lines) in enumerate(sorted(files.items())):
+        (folder / f"part-{i:03d}.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    from_text = jobs.run_category_overlap_job(spark, str(folder), str(tmp_path / "overlap"), input_format="text")
+    from_table = jobs.category_overlap_job(spark, sf001)
+    assert sorted(map(tuple, from_text.collect())) == sorted(map(tuple, from_table.collect()))
+    jump_text = jobs.run_view_jump_job(spark, str(folder), str(tmp_path / "jump"), input_format="text")
+    assert sorted(map(tuple, jump_text.collect())) == sorted(map(tuple, jobs.view_jump_job(spark, sf001).collect()))
+    report = sorted(r.value for r in spark.read.text(str(tmp_path / "jump")).collect())
+    assert len(report) == jump_text.count() and all("; " in line for line in report)
