@@ -5,7 +5,7 @@ Inputs are clean observations: ``country``, ``video_id``, ``trending_date``
 
 Entries of a (country, video_id) series are ordered by date, then by the view
 count; by default the count is compared as decimal *text* ('100' before '9'),
-which is how the original jobs broke ties.  ``tie_break='numeric'`` compares it
+the established order of these reports.  ``tie_break='numeric'`` compares it
 as a number instead.
 
 Windows here are always partitioned by the series key (or a coarser key over
