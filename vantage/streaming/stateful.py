@@ -50,9 +50,13 @@ def _first_two(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
         entries.append((fd, ft, fv))
         if sd is not None:
             entries.append((sd, st, sv))
+    # A key's rows arrive in Arrow-sized chunks; only the two earliest survive each chunk,
+    # so memory stays bounded however many rows one key receives.
     for pdf in batches:
-        entries.extend(zip(pdf["trending_date"], pdf["views_text"], pdf["views"]))
-    entries.sort(key=lambda e: (e[0], e[1]))
+        head = pdf.sort_values(["trending_date", "views_text"], kind="stable").head(2)
+        entries.extend(zip(head["trending_date"], head["views_text"], head["views"]))
+        entries.sort(key=lambda e: (e[0], e[1]))
+        del entries[2:]
     (fd, ft, fv), second = entries[0], (entries[1] if len(entries) > 1 else (None, None, None))
     sd, st, sv = second
     state.update((fd, int(fv), ft, sd, None if sv is None else int(sv), st))
