@@ -130,3 +130,21 @@ def test_jobs_read_plain_export_files_like_the_lines_table(spark, sf001, tmp_pat
     assert sorted(map(tuple, jump_text.collect())) == sorted(map(tuple, jobs.view_jump_job(spark, sf001).collect()))
     report = sorted(r.value for r in spark.read.text(str(tmp_path / "jump")).collect())
     assert len(report) == jump_text.count() and all("; " in line for line in report)
+
+
+def test_command_line_jobs_write_their_outputs(spark, data_root, tmp_path):
+    small = f"{data_root}/sf0.001"
+    out = tmp_path / "cli"
+    jobs._main(["category-overlap", "--input", f"{small}/trending_lines.parquet", "--output", str(out / "overlap")])
+    jobs._main(["view-jump", "--input", f"{small}/trending_lines.parquet", "--output", str(out / "jump")])
+    jobs._main(["snapshot", "--input", f"{small}/trending_videos.parquet", "--output", str(out / "snapshot")])
+    jobs._main(["snapshot", "--input", f"{small}/trending_videos.parquet", "--output", str(out / "snapshot")])
+    jobs._main(["pca-knn-report", "--train", f"{small}/digit_train.parquet", "--test", f"{small}/digit_test.parquet",
+                "--output", str(out / "report"), "--d", "5", "--k", "3"])
+    overlap_lines = [r.value for r in spark.read.text(str(out / "overlap")).collect()]
+    assert all(line.startswith("(") and line.endswith("))") for line in overlap_lines)
+    assert spark.read.parquet(str(out / "snapshot")).count() == jobs.trending_snapshot_dedup(spark, small).count()
+    report = spark.read.parquet(str(out / "report"))
+    assert set(report.columns) == {"label", "tp", "fp", "fn", "precision", "recall", "f1"}
+    with pytest.raises(Exception):
+        jobs._main(["view-jump", "--input", f"{small}/trending_lines.parquet", "--output", str(out / "jump")])
