@@ -16,7 +16,7 @@ TRENDING = [
 DIGITS = [
     "image_classes", "labeled_images", "image_rejects", "duplicate_images", "knn_neighbors", "knn_predictions",
     "knn_tied_votes", "knn_correct_predictions", "knn_confusion_matrix", "knn_confusion_counts",
-    "knn_class_metrics", "knn_weighted_metrics", "naive_bayes_model",
+    "knn_class_metrics", "knn_weighted_metrics", "naive_bayes_model", "knn_k_sweep",
 ]
 
 

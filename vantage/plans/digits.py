@@ -115,6 +115,24 @@ SELECT sum(tp) / any_value(total) AS accuracy,
        sum(CASE WHEN fp + tn > 0 THEN fp / (fp + tn) ELSE 0.0 END * support) / any_value(total) AS fpr
 FROM per_class"""
 
+KNN_K_SWEEP_SQL = f"""WITH {_images_cte('digit_train', 'tr')}, {_images_cte('digit_test', 'te')},
+pairs AS (
+  SELECT te.image_id AS test_id, te.label AS test_label, tr.image_id AS train_id, tr.label,
+         list_distance(te.f, tr.f) AS distance
+  FROM te CROSS JOIN tr
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY test_id ORDER BY distance, train_id) AS rank FROM pairs),
+ks AS (SELECT unnest([1, 3, 5, 10]) AS k),
+votes AS (
+  SELECT k, test_id, any_value(test_label) AS test_label, label, count(*) AS c, min(rank) AS best
+  FROM ranked JOIN ks ON rank <= k GROUP BY k, test_id, label
+),
+picked AS (
+  SELECT *, row_number() OVER (PARTITION BY k, test_id ORDER BY c DESC, best) AS pick FROM votes
+)
+SELECT CAST(k AS INTEGER) AS k, avg(CASE WHEN label = test_label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM picked WHERE pick = 1 GROUP BY k"""
+
 IMAGE_CLASSES_SQL = "SELECT label, CAST(count(*) AS BIGINT) AS images FROM digit_train GROUP BY label"
 
 LABELED_IMAGES_SQL = f"WITH {_images_cte('digit_train', 'tr')} SELECT image_id, CAST(label AS DOUBLE) AS label, f AS features FROM tr"
@@ -423,6 +441,21 @@ def knn_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return knn_sweep_accuracy(_train(spark, tables_dir), _test(spark, tables_dir))
 
 
+def knn_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-pixel KNN test accuracy for k in {1, 3, 5, 10}, from one search at the largest k."""
+    nb = reliable_checkpoint(neighbors(
+        _pixels(spark, tables_dir, "digit_train"), _pixels(spark, tables_dir, "digit_test"), max(SWEEP_KS),
+        dims=(_pixel_count(spark, tables_dir), None),
+    ))
+    parts = [
+        neighbor_votes(nb, max_rank=k).select(
+            F.lit(k).alias("k"), (F.col("test_label") == F.col("prediction")).cast("double").alias("hit")
+        )
+        for k in SWEEP_KS
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("k").agg(F.avg("hit").alias("accuracy"))
+
+
 # --------------------------------------------------------------------------------------
 # Naive Bayes and logistic regression
 # --------------------------------------------------------------------------------------
