@@ -9,7 +9,6 @@ views named after the tables; the test suite compares the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vantage.functions.text import strip_ws
 from vantage.operators import overlap, series
