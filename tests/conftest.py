@@ -56,7 +56,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm_value(v, col: str):  # col kept for readable tracebacks
+def _norm_value(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
@@ -66,9 +66,9 @@ def _norm_value(v, col: str):  # col kept for readable tracebacks
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
-        return tuple(_norm_value(x, col) for x in v)
+        return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm_value(x, col)) for k, x in sorted(v.items()))
+        return tuple((k, _norm_value(x)) for k, x in sorted(v.items()))
     if isinstance(v, (pd.Timestamp, dt.datetime)):
         ts = pd.Timestamp(v)
         ts = ts.tz_localize("UTC") if ts.tzinfo is None else ts.tz_convert("UTC")
@@ -86,7 +86,7 @@ def _norm_value(v, col: str):  # col kept for readable tracebacks
 
 def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     """Rows as sorted tuples of normalised values, for order-insensitive comparison."""
-    out = [tuple(_norm_value(v, c) for c, v in zip(columns, r)) for r in df[columns].itertuples(index=False)]
+    out = [tuple(_norm_value(v) for v in r) for r in df[columns].itertuples(index=False)]
     return sorted(out, key=repr)
 
 
