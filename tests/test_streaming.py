@@ -99,3 +99,14 @@ def test_upsert_is_idempotent_and_split_independent(spark, tmp_path):
     assert got_a == got_b
     v1 = [r for r in got_a if r[1] == "v1"][0]
     assert (v1[2], v1[3], v1[4], v1[5]) == (dt.date(2020, 1, 2), dt.date(2020, 1, 4), 3, 5000)
+
+
+def test_upsert_version_can_be_merged_again_after_a_restart(spark, tmp_path):
+    clean_first = src.clean_trending(_rows(spark, FIRST))
+    clean_second = src.clean_trending(_rows(spark, SECOND))
+    target = str(tmp_path / "t")
+    upsert.merge_batch(spark, clean_first, target, 0)
+    upsert.merge_batch(spark, clean_second, target, 1)
+    once = sorted(tuple(r) for r in upsert.latest_state(spark, target).collect())
+    upsert.merge_batch(spark, clean_second, target, 1)   # the same batch id again, as after a restart
+    assert sorted(tuple(r) for r in upsert.latest_state(spark, target).collect()) == once

@@ -62,9 +62,9 @@ def _mark_committed(spark: SparkSession, target: str, version: int) -> None:
     fs.create(path, True).close()
 
 
-def read_state(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest committed version of the merge state, or None before the first merge."""
-    versions = _committed_versions(spark, target)
+def read_state(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    """The latest committed version of the merge state (below ``before`` if given), or None."""
+    versions = [v for v in _committed_versions(spark, target) if before is None or v < before]
     if not versions:
         return None
     return spark.read.parquet(f"{target}/v={versions[-1]}")
@@ -73,7 +73,9 @@ def read_state(spark: SparkSession, target: str) -> DataFrame | None:
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, version: int) -> None:
     """Merge one delivery of clean observations into the table at ``target`` as version ``version``."""
     incoming = _partial(batch)
-    current = read_state(spark, target)
+    # Start from the state before this version, so that running the same version again (after a
+    # restart) rebuilds it from the same input instead of reading the folder it overwrites.
+    current = read_state(spark, target, before=version)
     states = incoming if current is None else current.select(*STATE_COLUMNS).unionByName(incoming)
     _merge(states).write.mode("overwrite").parquet(f"{target}/v={version}")
     _mark_committed(spark, target, version)
