@@ -23,8 +23,11 @@ Two physical strategies give the same rows:
 Both run the same NumPy kernel: squared distances of a tile of queries against
 the block by the ``|q|² + |t|² − 2 q·t`` identity (one matrix product), then an
 exact recomputation, by direct differences, of every candidate whose distance
-is within a small tolerance of the k-th — so near ties are decided on exact
-arithmetic, exactly as a brute-force scan would.
+is within a tolerance of the k-th — so near ties are decided on exact
+arithmetic, exactly as a brute-force scan would.  Integer rows (raw pixels) are
+kept in their stored type in the broadcast and screened in float32, with a
+tolerance above float32's rounding bound, which halves the memory of the
+screen without changing a single neighbour.
 """
 
 from __future__ import annotations
