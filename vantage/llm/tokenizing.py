@@ -1,6 +1,6 @@
 """Encode whole texts with a byte-pair tokenizer at corpus speed.
 
-A text is cut before every single space that stands between two visible
+A text is cut before every single space or line break that stands between two visible
 characters.  Byte-pair tokenizers that split text into words first never join
 characters across such a point, so the ids of a text are the ids of its pieces in
 order.  Pieces repeat, so each is encoded once and then looked up.
@@ -17,12 +17,14 @@ from array import array
 from collections.abc import Sequence
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
-LOOSE_SPACE = re.compile(r"\s\s|^\s|\s\Z")
+LOOSE_SPACE = re.compile(r"\s\s")
 
 
 def split_pieces(text: str) -> list[str]:
-    """The pieces of ``text``; every piece after the first has lost one leading space."""
-    return CUT.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+    """The pieces of ``text``; those after the first have lost a leading space, but keep a line break."""
+    if LOOSE_SPACE.search(text) or text[:1].isspace() or text[-1:].isspace():
+        return CUT.split(text)
+    return text.replace("\n", " \n").split(" ")
 
 
 class PieceEncoder:
@@ -32,7 +34,7 @@ class PieceEncoder:
     encoded again when they come back.
     """
 
-    def __init__(self, tokenizer_json: str, memory: int = 400_000) -> None:
+    def __init__(self, tokenizer_json: str, memory: int = 600_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -56,7 +58,7 @@ class PieceEncoder:
                     unknown.append(w)
                 else:
                     recent[w] = known
-            recent.update(zip(unknown, self._ids([f" {w}" for w in unknown])))
+            recent.update(zip(unknown, self._ids([w if w[0] == "\n" else f" {w}" for w in unknown])))
             found = [list(map(recent.__getitem__, p[1:])) if None in f else f for p, f in zip(split, found)]
         if len(recent) > self.memory:
             self.older, self.recent = recent, {}
