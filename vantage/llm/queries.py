@@ -10,9 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vantage.llm import packing, quality_rules, simhash
+from vantage.llm import packing, quality_rules, simhash, token_archive, warc
 from vantage.llm.tokenizing import read_tokenizer
-from vantage.session import read_table
+from vantage.session import fresh_dir, read_table
 
 SEQUENCE_TOKENS = 2048
 
@@ -40,3 +40,19 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.tokenized_pieces(docs, read_tokenizer(tokenizer_path("byte_bpe_50k.json")), SEQUENCE_TOKENS, end_id=0)
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack(digests, SEQUENCE_TOKENS)
+
+
+def token_archive_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the ids of all documents as a seekable archive and describe each document from its files."""
+    folder = fresh_dir(spark, "token-archive")
+    docs = read_table(spark, tables_dir, "documents")
+    manifest = token_archive.write_archive(docs, folder, read_tokenizer(tokenizer_path("word_bpe_49k.json")), end_id=1)
+    read = token_archive.read_archive(manifest, folder)
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def warc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and describe each record from the files."""
+    folder = fresh_dir(spark, "warc")
+    manifest = warc.write_warc(read_table(spark, tables_dir, "pages"), folder, date="2024-01-01T00:00:00Z")
+    return warc.read_warc(manifest, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
