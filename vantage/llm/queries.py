@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vantage.llm import packing, quality_rules, simhash, token_archive, warc
+from vantage.llm import licenses, order_minhash, packing, quality_rules, sentence_pieces, simhash, token_archive, warc
 from vantage.llm.tokenizing import read_tokenizer
 from vantage.session import fresh_dir, read_table
 
@@ -56,3 +56,22 @@ def warc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "warc")
     manifest = warc.write_warc(read_table(spark, tables_dir, "pages"), folder, date="2024-01-01T00:00:00Z")
     return warc.read_warc(manifest, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences named in each document."""
+    return licenses.scan(read_table(spark, tables_dir, "documents"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document to pieces, decode it again, and tell whether the text came back."""
+    model = sentence_pieces.PieceModel.load(tokenizer_path("piece_bpe_32k.model"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = sentence_pieces.decode_column(sentence_pieces.encode_column(docs, model), model)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), (F.col("decoded") == F.translate("text", "▁", " ")).alias("restored"))
+
+
+def order_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-sensitive fingerprints of every document, an edited copy and its neighbour."""
+    rows = order_minhash.fingerprints_of_edits(read_table(spark, tables_dir, "documents"))
+    return rows.withColumn("edited_text", F.sha2("edited_text", 256)).withColumnRenamed("edited_text", "edited_sha256")

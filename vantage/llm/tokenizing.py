@@ -14,7 +14,8 @@ import sys
 import types
 import zlib
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 CUT = re.compile(r"(?<=\S) (?=\S)")
 LOOSE_SPACE = re.compile(r"\s\s")
@@ -27,30 +28,23 @@ def split_pieces(text: str) -> list[str]:
     return text.replace("\n", " \n").split(" ")
 
 
-class PieceEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering recent pieces.
+class PieceMemory:
+    """Looks up the ids of text pieces, encoding each new one once with ``encode``.
 
     ``memory`` bounds the pieces remembered in each of two generations; older ones are
     encoded again when they come back.
     """
 
-    def __init__(self, tokenizer_json: str, memory: int = 600_000) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.memory = memory
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], memory: int = 600_000) -> None:
+        self.encode, self.memory = encode, memory
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text, as bytes, without special tokens."""
-        split = [split_pieces(t) for t in texts]
-        heads = self._ids([p[0] for p in split])
+    def ids(self, texts: Sequence[list[str]]) -> list[bytes]:
+        """The joined ids of each list of pieces."""
         recent = self.recent
-        found = [list(map(recent.get, p[1:])) for p in split]
-        missing = {w for p, f in zip(split, found) if None in f for w, x in zip(p[1:], f) if x is None}
+        found = [list(map(recent.get, pieces)) for pieces in texts]
+        missing = {w for pieces, f in zip(texts, found) if None in f for w, x in zip(pieces, f) if x is None}
         if missing:
             unknown = []
             for w in missing:
@@ -58,11 +52,29 @@ class PieceEncoder:
                     unknown.append(w)
                 else:
                     recent[w] = known
-            recent.update(zip(unknown, self._ids([w if w[0] == "\n" else f" {w}" for w in unknown])))
-            found = [list(map(recent.__getitem__, p[1:])) if None in f else f for p, f in zip(split, found)]
+            recent.update(zip(unknown, self.encode(unknown)))
+            found = [list(map(recent.__getitem__, pieces)) if None in f else f for pieces, f in zip(texts, found)]
         if len(recent) > self.memory:
             self.older, self.recent = recent, {}
-        return [head + b"".join(f) for head, f in zip(heads, found)]
+        return [b"".join(f) for f in found]
+
+
+class PieceEncoder:
+    """Encodes texts to little-endian unsigned 32-bit ids without special tokens."""
+
+    def __init__(self, tokenizer_json: str, memory: int = 600_000) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = True
+        self.inner = PieceMemory(lambda pieces: self._ids([w if w[0] == "\n" else f" {w}" for w in pieces]), memory)
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text, as bytes."""
+        split = [split_pieces(t) for t in texts]
+        heads = self._ids([p[0] for p in split])
+        return [head + rest for head, rest in zip(heads, self.inner.ids([p[1:] for p in split]))]
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -70,15 +82,19 @@ class PieceEncoder:
 
 
 def encoder_for(tokenizer_json: str) -> PieceEncoder:
-    """This worker process's encoder for a tokenizer, kept between tasks.
+    """This worker process's encoder for a tokenizer, kept between tasks."""
+    return kept_in_worker(f"tokenizer_{zlib.crc32(tokenizer_json.encode())}", lambda: PieceEncoder(tokenizer_json))
+
+
+def kept_in_worker(key: str, make: Callable[[], Any]) -> Any:
+    """The object ``make`` gave when this worker process first asked for ``key``.
 
-    Task code is shipped by value and starts with fresh globals each time, so the encoders
-    are kept in a module object of their own.
+    Task code is shipped by value and starts with fresh globals each time, so such
+    objects are kept in a module object of their own.
     """
     kept = sys.modules.setdefault("_vantage_encoders", types.ModuleType("_vantage_encoders")).__dict__
-    key = f"encoder_{zlib.crc32(tokenizer_json.encode())}"
     if key not in kept:
-        kept[key] = PieceEncoder(tokenizer_json)
+        kept[key] = make()
     return kept[key]
 
 

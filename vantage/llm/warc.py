@@ -79,7 +79,7 @@ def shard_limits(pages: DataFrame, shard_bytes: int) -> list[int]:
     return limits
 
 
-def write_warc(pages: DataFrame, folder: str, date: str, min_revisit_bytes: int = 1000, shard_bytes: int = 64 << 20, file_bytes: int = 256 << 20) -> DataFrame:
+def write_warc(pages: DataFrame, folder: str, date: str, min_revisit_bytes: int = 1000, shard_bytes: int = 32 << 20, file_bytes: int = 256 << 20) -> DataFrame:
     """Write a record per row of ``pages`` (page_id, url, html) and return the manifest.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest page_id is
