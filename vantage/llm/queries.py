@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vantage.llm import licenses, order_minhash, packing, quality_rules, sentence_pieces, simhash, token_archive, warc
+from vantage.llm import licenses, order_minhash, packing, quality_rules, sentence_pieces, simhash, substring_dedup, token_archive, warc
 from vantage.llm.tokenizing import read_tokenizer
 from vantage.session import fresh_dir, read_table
 
@@ -75,3 +75,8 @@ def order_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-sensitive fingerprints of every document, an edited copy and its neighbour."""
     rows = order_minhash.fingerprints_of_edits(read_table(spark, tables_dir, "documents"))
     return rows.withColumn("edited_text", F.sha2("edited_text", 256)).withColumnRenamed("edited_text", "edited_sha256")
+
+
+def repeated_words_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the 13-word passages of earlier ones."""
+    return substring_dedup.removal_digests(read_table(spark, tables_dir, "documents"), window=13)
