@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vantage.llm import licenses, order_minhash, packing, quality_rules, sentence_pieces, simhash, substring_dedup, token_archive, warc
+from vantage.llm import licenses, long_repeats, order_minhash, packing, quality_rules, sentence_pieces, simhash, substring_dedup, token_archive, warc
 from vantage.llm.tokenizing import read_tokenizer
 from vantage.session import fresh_dir, read_table
 
@@ -80,3 +80,8 @@ def order_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_words_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without the 13-word passages of earlier ones."""
     return substring_dedup.removal_digests(read_table(spark, tables_dir, "documents"), window=13)
+
+
+def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur elsewhere."""
+    return long_repeats.removal_digests(read_table(spark, tables_dir, "documents"), window=400)
