@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vantage.llm import packing, quality_rules, simhash, substring_dedup
-from vantage.llm.queries import SEQUENCE_TOKENS, tokenizer_path
+from vantage.llm import quality_rules, simhash, substring_dedup
+from vantage.llm.queries import place_pieces
 from vantage.llm.staging import staged
-from vantage.llm.tokenizing import read_tokenizer
 from vantage.session import read_table
 
 
@@ -31,9 +30,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token pieces with their places in sequences of 2048 tokens."""
-    tokenizer = read_tokenizer(tokenizer_path("byte_bpe_50k.json"))
-    return packing.pack(packing.tokenized_pieces(docs, tokenizer, SEQUENCE_TOKENS, end_id=0), SEQUENCE_TOKENS)
+    """Where every piece of every document lies in sequences of 2048 tokens, with its ids' checksum."""
+    return place_pieces(docs)
 
 
 STAGES = [
