@@ -95,3 +95,14 @@ def test_record_fields_are_kept_as_stored(spark):
     df = spark.createDataFrame([("f", 1, line)], "file_name string, line_no long, line string")
     (row,) = src.export_record_fields(df).collect()
     assert (row.video_id, row.category, row.country) == (" abc", "Music ", "GB")
+
+
+@pytest.mark.parametrize("fields", [18, 19, 24, 60])
+def test_long_records_are_accepted_with_the_last_field_as_country(spark, fields):
+    record = _line(_record(country="XX"))
+    long = record.rsplit(",", 1)[0] + ",XX" + "".join(f',"x{i}, ""y"""' for i in range(fields - 19)) + ("," if fields > 18 else "")
+    long = long + "GB" if fields > 18 else record.rsplit(",", 1)[0] + ",GB"
+    header = ",".join([*src.EXPORT_COLUMNS, *(f"more{i}" for i in range(fields - 18))])
+    df = spark.createDataFrame([("f", 1, header), ("f", 2, long)], "file_name string, line_no long, line string")
+    assert [(r.line_no, r.country) for r in src.parse_trending_lines(df).collect()] == [(2, "GB")]
+    assert src.trending_line_rejects(df).count() == 0

@@ -153,22 +153,18 @@ def pair_by_position(pixels: DataFrame, labels: DataFrame, group_col: str = "bat
     """Pair the i-th stored pixel row with the i-th stored label row of each group.
 
     Both inputs come from :func:`read_with_position`.  Returns ``batch, position,
-    label, features``.  If a group has more rows in one table than in the other,
-    evaluating the result fails with an error instead of returning rows.
+    label, features``.  Fails at once if a group has more rows in one table than in the
+    other: its labels could belong to other images.
     """
+    sizes = [t.groupBy(group_col).agg(F.count(F.lit(1)).alias(n)) for t, n in ((pixels, "_pixels"), (labels, "_labels"))]
+    uneven = sizes[0].join(sizes[1], group_col, "full_outer").where(~F.col("_pixels").eqNullSafe(F.col("_labels"))).first()
+    if uneven:
+        raise ValueError(f"pixel and label row counts differ in {group_col} {uneven[group_col]}: {uneven._pixels} and {uneven._labels}")
     cols = pixel_columns(pixels)
-    px = add_position(pixels, group_col).select(
-        group_col, "position", pixel_array(cols).cast("array<double>").alias("features"), F.lit(True).alias("_p")
-    )
-    lb = add_position(labels, group_col).select(group_col, "position", F.col(label_col).alias("label"), F.lit(True).alias("_l"))
-    joined = px.join(lb, [group_col, "position"], "full_outer")
-    both = F.col("_p").isNotNull() & F.col("_l").isNotNull()
-    checked = joined.where(
-        F.when(both, F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("pixel and label row counts differ in batch "), F.col(group_col).cast("string")))
-        )
-    )
-    return checked.select(group_col, "position", "label", "features")
+    px = add_position(pixels, group_col).select(group_col, "position", pixel_array(cols).alias("features"))
+    lb = add_position(labels, group_col).select(group_col, "position", F.col(label_col).alias("label"))
+    paired = px.join(lb, [group_col, "position"])
+    return paired.select(group_col, "position", "label", F.col("features").cast("array<double>").alias("features"))
 
 
 def add_scan_position(df: DataFrame, position_col: str = "position") -> DataFrame:
@@ -201,20 +197,17 @@ def read_split_csv(spark: SparkSession, features_path: str, labels_path: str) ->
     """Pair row i of a headerless feature CSV with row i of a headerless label CSV.
 
     Returns ``id, label, features`` with ``id`` the row position.  If the two
-    inputs hold different numbers of rows, evaluating the result fails.
+    inputs hold different numbers of rows, it fails at once.
     """
     feats = add_scan_position(spark.read.csv(features_path, header=False))
     cols = [c for c in feats.columns if c.startswith("_c")]
-    feats = feats.select("position", pixel_array(cols).cast("array<double>").alias("features"), F.lit(True).alias("_p"))
+    feats = feats.select("position", pixel_array(cols).cast("array<double>").alias("features"))
     labels = add_scan_position(spark.read.csv(labels_path, header=False))
-    labels = labels.select("position", F.col("_c0").cast("double").alias("label"), F.lit(True).alias("_l"))
-    joined = feats.join(labels, "position", "full_outer")
-    checked = joined.where(
-        F.when(F.col("_p").isNotNull() & F.col("_l").isNotNull(), F.lit(True)).otherwise(
-            F.raise_error(F.lit("feature and label files hold different numbers of rows"))
-        )
-    )
-    return checked.select(F.col("position").alias("id"), "label", "features")
+    rows = feats.count(), labels.count()
+    if rows[0] != rows[1]:
+        raise ValueError(f"feature and label files hold different numbers of rows: {rows[0]} and {rows[1]}")
+    labels = labels.select("position", F.col("_c0").cast("double").alias("label"))
+    return feats.join(labels, "position").select(F.col("position").alias("id"), "label", "features")
 
 
 def limit_rows(df: DataFrame, n: int, order_by: str = "id") -> DataFrame:

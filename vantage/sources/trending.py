@@ -30,10 +30,8 @@ RECORD_FIELDS = len(EXPORT_COLUMNS)
 
 CLEAN_COLUMNS = ["video_id", "trending_date", "category", "views", "country", "collected_at"]
 
-# Appended to each line before parsing; where it lands tells how many fields the line had.
-_END_MARK = "\u0001end-of-record"
-# Parse a few more fields than a record holds, so that over-long lines are recognised.
-_PARSE_WIDTH = RECORD_FIELDS + 6
+# The last field of a line with its quotes, if it has any.
+_LAST_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)$'
 
 
 # --------------------------------------------------------------------------------------
@@ -85,9 +83,9 @@ def trending_rejects(raw: DataFrame) -> DataFrame:
 def split_export_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Parse export lines into field arrays and mark headers and empty lines.
 
-    Adds ``_fields`` (array of field text, '' for an empty field, absent past
-    the end of the record), ``_n`` (field count) and ``_kind`` — ``'empty'``,
-    ``'header'`` or ``'record'``.  Other input columns pass through.
+    Adds ``_fields`` (array of the first 18 fields' text, '' for an empty field, absent
+    past the end of the record), ``_last`` (the last field's text), ``_n`` (number of all
+    fields, however many) and ``_kind`` — ``'empty'``, ``'header'`` or ``'record'``.  Other input columns pass through.
 
     Each line is parsed once: the CSV struct, the cell array and the field
     array are separate projections over named columns, which Catalyst keeps
@@ -95,37 +93,38 @@ def split_export_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     keep = lines.columns
     line = F.col(line_col)
-    schema = ", ".join(f"f{i} string" for i in range(_PARSE_WIDTH))
+    schema = ", ".join(f"f{i} string" for i in range(RECORD_FIELDS))
     # ``inline`` expands the parsed struct into plain columns through a generator, so no
     # struct-field extraction exists for the optimizer to turn into one parse per field.
     parsed = lines.select(
         *keep,
         F.inline(F.array(F.from_csv(
-            F.concat(F.coalesce(line, F.lit("")), F.lit("," + _END_MARK)), schema, {"escape": '"', "mode": "PERMISSIVE"}
+            F.coalesce(line, F.lit("")), schema, {"escape": '"', "mode": "PERMISSIVE"}
         ))),
     )
-    cells = parsed.select(*keep, F.array(*[F.col(f"f{i}") for i in range(_PARSE_WIDTH)]).alias("_cells"))
-    width = F.greatest(F.array_position("_cells", _END_MARK) - 1, F.lit(0)).cast("int")
+    cells = parsed.select(*keep, F.array(*[F.col(f"f{i}") for i in range(RECORD_FIELDS)]).alias("_cells"))
+    unquoted = F.regexp_replace(line, '"[^"]*"', "")
+    count = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
     fields = cells.select(
         *keep,
-        F.when(line != "", F.transform(F.slice("_cells", F.lit(1), width), lambda v: F.coalesce(v, F.lit("")))).alias("_fields"),
+        F.when(line != "", F.transform(F.slice("_cells", F.lit(1), F.least(count, F.lit(RECORD_FIELDS))), lambda v: F.coalesce(v, F.lit("")))).alias("_fields"),
+        F.when(line != "", count).alias("_n"),
+        F.regexp_extract(line, _LAST_FIELD, 1).alias("_tail"),
     )
     kind = (
         F.when(line == "", F.lit("empty"))
         .when(F.get(F.col("_fields"), 0) == EXPORT_COLUMNS[0], F.lit("header"))
         .otherwise(F.lit("record"))
     )
-    return fields.select(*keep, "_fields", F.size("_fields").alias("_n"), kind.alias("_kind"))
+    tail = F.col("_tail")
+    last = F.when(tail.startswith('"'), F.replace(tail.substr(F.lit(2), F.length(tail) - 2), F.lit('""'), F.lit('"'))).otherwise(tail)
+    return fields.select(*keep, "_fields", last.alias("_last"), "_n", kind.alias("_kind"))
 
 
 def _field(name: str) -> Column:
     return F.get(F.col("_fields"), EXPORT_COLUMNS.index(name))
 
 
-def _last_field() -> Column:
-    return F.try_element_at(F.col("_fields"), F.lit(-1))
-
-
 def typed_export_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every non-header, non-empty export line with its typed fields and a reject reason.
 
@@ -144,7 +143,7 @@ def typed_export_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
         short.alias("_short"),
         F.when(~short, _field("video_id")).alias("raw_video_id"),
         F.when(~short, _field("category")).alias("raw_category"),
-        F.when(~short, _last_field()).alias("raw_country"),
+        F.when(~short, F.col("_last")).alias("raw_country"),
         F.when(~short, strip_ws(_field("views"))).alias("views_text"),
         F.when(~short, parse_list_date(_field("trending_date"))).alias("trending_date"),
         F.when(~short, parse_count(_field("views"))).alias("views"),
@@ -191,7 +190,7 @@ def export_record_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return split.where((F.col("_kind") == "record") & (F.col("_n") >= RECORD_FIELDS)).select(
         _field("video_id").alias("video_id"),
         _field("category").alias("category"),
-        _last_field().alias("country"),
+        F.col("_last").alias("country"),
     )
 
 
