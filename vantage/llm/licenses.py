@@ -48,7 +48,7 @@ RULES = [
 ]
 
 LINE_ENDS = r"\n"
-SENTENCE_ENDS = r"[.;:,!?]\s+(?=[A-Z(*0-9])|\n\s*\n|[.;:!?]\s*\n"
+SENTENCE_ENDS = r"[.;:!?]\s+(?=[A-Z(*0-9])|\n\s*\n|[.;:!?]\s*\n"
 
 
 def scan(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, tuple[str, ...]]] = RULES) -> DataFrame:

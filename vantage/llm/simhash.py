@@ -107,25 +107,28 @@ def near_duplicates(docs: DataFrame, words_each: int = 4, max_bits: int = 4) ->
     ``component_id`` is the smallest doc_id reachable over links.  Texts without words
     share fingerprint zero.  Repeated rows stay; null ids get a component but never name it.
     """
-    table, _ = _grouped(docs.select("doc_id", "text"), words_each, max_bits, drop_text=True)
+    table, _, _ = _grouped(docs.select("doc_id", "text"), words_each, max_bits, drop_text=True)
     return table.select("doc_id", F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), F.col("_first.id").alias("component_id"))
 
 
 def keep_one_each(docs: DataFrame, words_each: int = 4, max_bits: int = 4) -> DataFrame:
     """The rows of ``docs``, all columns, without near duplicates: of each component, the smallest doc_id stays."""
-    table, row = _grouped(docs, words_each, max_bits)
-    return table.where(F.col(row) == F.col("_first.row")).select(*docs.columns)
+    table, row, first = _grouped(docs, words_each, max_bits)
+    return table.where(F.col(row) == F.col(f"{first}.row")).select(*docs.columns)
 
 
-def _grouped(docs: DataFrame, words_each: int, max_bits: int, drop_text: bool = False) -> tuple[DataFrame, str]:
-    """The documents with ``_print`` and ``_first`` (id and row number of their component's first document)."""
-    row = free_name(docs, "_row")
-    table = with_fingerprints(docs, words_each, "_print")
+def _grouped(docs: DataFrame, words_each: int, max_bits: int, drop_text: bool = False) -> tuple[DataFrame, str, str]:
+    """The documents with their fingerprint, row number and component's first document (id and row).
+
+    Returns the names of the last two columns as well; the fingerprint's is ``_print`` if that is free.
+    """
+    row, print_, first = (free_name(docs, n) for n in ("_row", "_print", "_first"))
+    table = with_fingerprints(docs, words_each, print_)
     table = staged(table.drop("text") if drop_text else table, "fingerprints").withColumn(row, F.monotonically_increasing_id())
     order = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
-    firsts = staged(table.groupBy(F.col("_print").alias("p")).agg(F.min(order).alias("first")), "prints")
+    firsts = staged(table.groupBy(F.col(print_).alias("p")).agg(F.min(order).alias("first")), "prints")
     members = staged(connected_components(near_links(firsts.select("p"), max_bits)), "components")
     rooted = firsts.join(members.withColumnRenamed("node", "p"), "p", "left").withColumn("root", F.coalesce("root", "p"))
-    best = rooted.groupBy("root").agg(F.min("first").alias("_first"))
-    firsts = rooted.select("root", F.col("p").alias("_print")).join(best, "root").drop("root")
-    return table.join(firsts, "_print"), row
+    best = rooted.groupBy("root").agg(F.min("first").alias(first))
+    firsts = rooted.select("root", F.col("p").alias(print_)).join(best, "root").drop("root")
+    return table.join(firsts, print_), row, first
