@@ -5,10 +5,12 @@ from __future__ import annotations
 import collections
 import csv
 import datetime as dt
+from functools import reduce
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from vantage.plans import approximate, digits, jobs, trending
 
@@ -34,6 +36,23 @@ def test_approx_overlap_within_bounds(spark, data_root, folder):
         assert abs(approx[cat][1] - pct) <= 2.0
 
 
+def test_approx_overlap_beyond_the_sketch_size(spark):
+    """Small sets against much larger ones, and overlaps of a few videos in many, keep their categories."""
+    cases = [("tiny share", 150_000, 149_990, 100_000), ("one side larger", 20_000, 10_000, 1_500_000), ("settled", 100_000, 30_000, 100_000)]
+    frames = []
+    for name, ours, start, theirs in cases:
+        for country, low, n in (("GB", 0, ours), ("US", start, theirs)):
+            frames.append(spark.range(low, low + n).selectExpr(f"'{name}' category", f"'{country}' country", "cast(id as string) video_id"))
+    frames.append(spark.createDataFrame([("empty id", "GB", ""), ("empty id", "US", "")], "category string, country string, video_id string"))
+    rows = reduce(DataFrame.unionByName, frames)
+    got = {r.category: (r.total, r.percentage) for r in approximate.approx_overlap(rows).collect()}
+    assert set(got) == {"empty id", *(c[0] for c in cases)}
+    assert got["empty id"] == (1, 100.0)
+    for name, ours, start, _ in cases:
+        assert abs(got[name][0] - ours) <= 0.05 * ours
+        assert abs(got[name][1] - 100 * (ours - start) / ours) <= 2.0
+
+
 def test_approx_quantiles_within_rank_bounds(spark, sf001):
     clean = trending.clean_trending(spark, sf001).toPandas()
     got = {r.country: r for r in trending.approx_view_quantiles(spark, sf001).collect()}
