@@ -7,12 +7,7 @@ the lower training id; with fewer than ``k`` training rows, all of them.
 
 Two physical strategies give the same rows:
 
-``broadcast``
-    The training matrix is shipped once to every executor (only below a
-    byte limit checked before anything is collected) and the queries stream
-    past it in Arrow batches (``mapInArrow``).  No shuffle of the query side.
-
-``blocked``
+``blocked`` (the default)
     For training sets of any size.  Training rows are hashed into blocks of
     bounded size and queries into chunks of bounded size; each (block, chunk)
     tile meets in one ``cogroup`` task, which keeps only its local top ``k``
@@ -20,12 +15,17 @@ Two physical strategies give the same rows:
     ``WindowGroupLimit``) merges the tiles.  Memory per task is one block plus
     one chunk, whatever the table sizes, and no pair rows are ever emitted.
 
+``broadcast``
+    For small training sets, on request.  The training matrix is counted, and
+    refused above a byte limit; then it is shipped once to every executor and
+    the queries stream past it in Arrow batches (``mapInArrow``).
+
 Both run the same NumPy kernel: squared distances of a tile of queries against
 the block by the ``|q|² + |t|² − 2 q·t`` identity (one matrix product), then an
 exact recomputation, by direct differences, of every candidate whose distance
 is within a tolerance of the k-th — so near ties are decided on exact
 arithmetic, exactly as a brute-force scan would.  Integer rows (raw pixels) are
-kept in their stored type in the broadcast and screened in float32, with a
+shipped in their stored type and screened in float32, with a
 tolerance above float32's rounding bound, which halves the memory of the
 screen without changing a single neighbour.
 """
@@ -40,7 +40,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vantage.session import spread
+from vantage.session import reliable_checkpoint, spread
 from vantage.shipping import ship_by_value
 
 NEIGHBOR_COLUMNS = ["test_id", "rank", "train_id", "label", "distance", "test_label"]
@@ -75,9 +75,9 @@ def _native_matrix(col: pa.ChunkedArray | pa.Array, dim: int) -> np.ndarray:
     return flat.reshape(len(arr), dim)
 
 
-# Screening tolerance for float32 products of integer data: twice the float32 rounding bound
-# of a dot product (dimension × 2^-24 relative to the norms) for dimensions up to about 1,600.
-_FLOAT32_SCREEN_TOL = 2e-4
+def _float32_tolerance(dim: int) -> float:
+    """Twice float32's rounding bound of a dot product and of its inputs, relative to the squared norms."""
+    return 2 * (dim + 3) * 2.0**-24
 
 
 def _as_f64(col) -> np.ndarray:
@@ -190,55 +190,44 @@ def _prepared(df: DataFrame, id_col: str, label_col: str | None, features_col: s
 
 
 
-
-def _element_bytes(df: DataFrame, col: str) -> int:
-    """Bytes per feature value held by each worker in the broadcast search."""
-    element = df.schema[col].dataType.elementType
-    if element.typeName() in ("byte", "short", "integer"):
-        return 4 + {"byte": 1, "short": 2, "integer": 4}[element.typeName()]  # stored value plus float32 screen
-    return 8
+def _row_bytes(df: DataFrame, dim: int, sdim: int | None) -> int:
+    """Bytes a task needs per row: the stored values, and a float32 copy of integers for the screen."""
+    element = df.schema["_x"].dataType.elementType.typeName()
+    return {"byte": 5, "short": 6, "integer": 8}.get(element, 8) * dim + 8 * ((sdim or 0) + 2)
 
 
-def _collect_bounded(train: DataFrame, max_bytes: int, dim: int, sdim: int | None) -> pa.Table | None:
-    """The training rows as Arrow, or None when they exceed ``max_bytes``.
-
-    At most one row past the bound is ever fetched, so the size check and the
-    collection are one bounded pass.
-    """
-    per_row = _element_bytes(train, "_x") * dim + 8 * ((sdim or 0) + 2)
-    max_rows = max_bytes // per_row
-    table = train.limit(max_rows + 1).toArrow()
-    return None if table.num_rows > max_rows else table
+def _search_matrices(
+    q_ids: np.ndarray, q_labels: np.ndarray, Q: np.ndarray, t_ids: np.ndarray, t_labels: np.ndarray, T: np.ndarray,
+    k: int, Qs: np.ndarray | None, Ts: np.ndarray | None, shortlist: int | None,
+) -> pa.RecordBatch:
+    """The kernel's result; an exact search over integer rows is screened in float32."""
+    tol = 1e-7
+    if shortlist is None and np.issubdtype(T.dtype, np.integer):
+        Qs, Ts, tol = Q.astype(np.float32), T.astype(np.float32) if Ts is None else Ts, _float32_tolerance(T.shape[1])
+    return _result_batch(knn_kernel(q_ids, q_labels, Q, t_ids, t_labels, T, k, Qs, Ts, shortlist, tol))
 
 
-def _broadcast_search(table: pa.Table, test: DataFrame, k: int, dim: int, sdim: int | None, shortlist: int | None) -> DataFrame:
-    spark = test.sparkSession
+def _broadcast_search(train: DataFrame, test: DataFrame, k: int, dim: int, sdim: int | None, shortlist: int | None) -> DataFrame:
+    table = train.toArrow()
+    X = _native_matrix(table.column("_x"), dim)
+    exact_integers = shortlist is None and np.issubdtype(X.dtype, np.integer)
     model = {
         "ids": table.column("_id").to_numpy().astype(np.int64),
         "labels": _as_f64(table.column("_label")),
-        "X": _native_matrix(table.column("_x"), dim),
+        "X": X,
         "S": _matrix(table.column("_s"), sdim) if sdim else None,
     }
-    shared = spark.sparkContext.broadcast(model)
+    shared = test.sparkSession.sparkContext.broadcast(model)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        X = m["X"]
-        # Integer rows are screened in float32 (half the memory of float64, exact values) and
-        # recomputed exactly; other rows are screened as they are.
-        x32 = X.astype(np.float32) if shortlist is None and np.issubdtype(X.dtype, np.integer) else None
+        screen = m["X"].astype(np.float32) if exact_integers else m["S"]
         for b in batches:
             if b.num_rows == 0:
                 continue
-            q = _matrix(b.column(2), dim)
             ids, labels = b.column(0).to_numpy(zero_copy_only=False).astype(np.int64), _as_f64(b.column(1))
-            if x32 is not None:
-                res = knn_kernel(ids, labels, q, m["ids"], m["labels"], X, k,
-                                 Qs=q.astype(np.float32), Ts=x32, screen_tol=_FLOAT32_SCREEN_TOL)
-            else:
-                qs = _matrix(b.column(b.schema.get_field_index("_s")), sdim) if sdim else None
-                res = knn_kernel(ids, labels, q, m["ids"], m["labels"], X, k, qs, m["S"], shortlist)
-            yield _result_batch(res)
+            qs = _matrix(b.column(b.schema.get_field_index("_s")), sdim) if sdim else None
+            yield _search_matrices(ids, labels, _matrix(b.column(2), dim), m["ids"], m["labels"], m["X"], k, qs, screen, shortlist)
 
     return spread(test).mapInArrow(search, NEIGHBOR_SCHEMA)
 
@@ -247,7 +236,7 @@ def _blocked_search(
     train: DataFrame, test: DataFrame, k: int, dim: int, sdim: int | None, shortlist: int | None,
     n_train: int, n_test: int, block_bytes: int,
 ) -> DataFrame:
-    rows_per_block = max(1, block_bytes // max(1, 8 * (dim + (sdim or 0))))
+    rows_per_block = max(1, block_bytes // _row_bytes(train, dim, sdim))
     blocks = max(1, math.ceil(n_train / rows_per_block))
     chunks = max(1, math.ceil(n_test / rows_per_block))
     # The search is compute-bound: cut query chunks finer until the tiles can keep every core busy.
@@ -269,15 +258,15 @@ def _blocked_search(
     def tile(queries: pa.Table, block: pa.Table) -> pa.Table:
         if queries.num_rows == 0 or block.num_rows == 0:
             return pa.Table.from_batches([_result_batch(_empty_result())])
-        res = knn_kernel(
+        found = _search_matrices(
             queries.column("_id").to_numpy().astype(np.int64), _as_f64(queries.column("_label")), _matrix(queries.column("_x"), dim),
-            block.column("_id").to_numpy().astype(np.int64), _as_f64(block.column("_label")), _matrix(block.column("_x"), dim),
+            block.column("_id").to_numpy().astype(np.int64), _as_f64(block.column("_label")), _native_matrix(block.column("_x"), dim),
             k,
             _matrix(queries.column("_s"), sdim) if sdim else None,
             _matrix(block.column("_s"), sdim) if sdim else None,
             shortlist,
         )
-        return pa.Table.from_batches([_result_batch(res)])
+        return pa.Table.from_batches([found])
 
     local = te.groupBy("_b", "_c").cogroup(tr.groupBy("_b", "_c")).applyInArrow(tile, NEIGHBOR_SCHEMA)
     w = Window.partitionBy("test_id").orderBy("distance", "train_id")
@@ -294,7 +283,7 @@ def nearest_neighbors(
     label_col: str = "label",
     test_label_col: str | None = "label",
     features_col: str = "features",
-    strategy: str = "auto",
+    strategy: str = "blocked",
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     block_bytes: int = 64 * 1024 * 1024,
     screen_col: str | None = None,
@@ -306,8 +295,8 @@ def nearest_neighbors(
     Returns ``test_id, rank, train_id, label, distance, test_label``: ``rank``
     runs 1..min(k, training rows) in order of distance, then training id;
     ``label`` is the training row's label and ``test_label`` the query's (both
-    doubles).  ``strategy`` is ``'broadcast'``, ``'blocked'`` or ``'auto'``
-    (broadcast when the training matrix is under ``max_broadcast_bytes``).
+    doubles).  ``strategy`` is ``'blocked'``, or ``'broadcast'`` for a training
+    matrix of at most ``max_broadcast_bytes``.
 
     With ``screen_col`` and ``shortlist``, candidates are the ``shortlist``
     nearest by the (cheaper, e.g. PCA-reduced) ``screen_col`` vectors and are
@@ -319,24 +308,23 @@ def nearest_neighbors(
         raise ValueError("k must be at least 1")
     if (screen_col is None) != (shortlist is None):
         raise ValueError("screen_col and shortlist go together")
-    tr = _prepared(train, train_id, label_col, features_col, screen_col)
-    te = _prepared(test, test_id, test_label_col, features_col, screen_col)
+    if strategy not in ("blocked", "broadcast"):
+        raise ValueError(f"unknown strategy {strategy!r}")
+    # Counted, then read again by the search: derived features (projections) are computed once.
+    tr = reliable_checkpoint(_prepared(train, train_id, label_col, features_col, screen_col))
+    te = reliable_checkpoint(_prepared(test, test_id, test_label_col, features_col, screen_col))
     if dims is None:
         first = tr.select(F.size("_x").alias("d"), F.size("_s").alias("s") if screen_col else F.lit(None).alias("s")).first()
         if first is None:
             return te.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA)
         dims = (int(first["d"]), int(first["s"]) if screen_col else None)
     dim, sdim = dims
-    if strategy not in ("auto", "broadcast", "blocked"):
-        raise ValueError(f"unknown strategy {strategy!r}")
-    if strategy in ("auto", "broadcast"):
-        table = _collect_bounded(tr, max_broadcast_bytes, dim, sdim)
-        if table is not None:
-            return _broadcast_search(table, te, k, dim, sdim, shortlist)
-        if strategy == "broadcast":
+    n_train = tr.count()
+    if strategy == "broadcast":
+        if n_train * _row_bytes(tr, dim, sdim) > max_broadcast_bytes:
             raise ValueError(f"training matrix exceeds the broadcast limit of {max_broadcast_bytes} bytes")
-    n_train, n_test = tr.count(), te.count()
-    return _blocked_search(tr, te, k, dim, sdim, shortlist, n_train, n_test, block_bytes)
+        return _broadcast_search(tr, te, k, dim, sdim, shortlist)
+    return _blocked_search(tr, te, k, dim, sdim, shortlist, n_train, te.count(), block_bytes)
 
 
 # --------------------------------------------------------------------------------------

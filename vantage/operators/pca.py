@@ -34,6 +34,8 @@ from vantage.shipping import ship_by_value
 
 # Largest feature count whose d × d covariance is assembled on the driver (about 800 MB at the limit).
 MAX_FEATURES = 10_000
+# Groups of tasks whose Gram matrices are summed apart before the total.
+GRAM_GROUPS = 16
 
 
 @dataclass
@@ -92,15 +94,14 @@ def covariance(df: DataFrame, features_col: str = "features") -> tuple[np.ndarra
     dim = int(first[0])
     if dim > MAX_FEATURES:
         raise ValueError(f"{dim} features exceed the covariance limit of {MAX_FEATURES}")
-    # One partial Gram matrix (dim × dim) leaves each task, so the task count bounds the shuffle:
-    # merge input splits down to the cluster's cores first (no shuffle, every core still busy).
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if feats.rdd.getNumPartitions() > cores:
-        feats = feats.coalesce(cores)
+    # One partial Gram matrix (dim × dim) leaves each task.  They are summed in two stages, so that no
+    # task adds up one matrix row of every input split.
     parts = feats.mapInArrow(_gram_partials(dim), "i int, g array<double>, s double, n long")
-    summed = parts.groupBy("i").agg(
-        vector_to_array(Summarizer.sum(array_to_vector("g"))).alias("g"), F.sum("s").alias("s"), F.sum("n").alias("n")
-    )
+    summed = parts.withColumn("task_group", F.spark_partition_id() % GRAM_GROUPS)
+    for keys in (["i", "task_group"], ["i"]):
+        summed = summed.groupBy(*keys).agg(
+            vector_to_array(Summarizer.sum(array_to_vector("g"))).alias("g"), F.sum("s").alias("s"), F.sum("n").alias("n")
+        )
     rows = sorted(summed.collect(), key=lambda r: r["i"])
     gram = np.array([r["g"] for r in rows])
     sums = np.array([r["s"] for r in rows])

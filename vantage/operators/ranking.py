@@ -21,9 +21,7 @@ from vantage.session import reliable_checkpoint
 
 def rank_within(df: DataFrame, group_col: str, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: 1, 2, … within each ``group_col`` value in the given order (ties broken by the order only)."""
-    spark = df.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    ordered = df.repartitionByRange(parts, F.col(group_col), *order).sortWithinPartitions(F.col(group_col), *order)
+    ordered = df.repartitionByRange(F.col(group_col), *order).sortWithinPartitions(F.col(group_col), *order)
     tagged = reliable_checkpoint(
         ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
     )
