@@ -530,15 +530,14 @@ def pca_knn_split_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_metrics(split_knn_predict(_split_pairs(spark, tables_dir), KNN_K, d=PCA_D))
 
 
-def pca_logreg_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test accuracy of logistic regression on 128 principal components."""
-    return metrics.accuracy(pca_logreg_predictions(spark, tables_dir))
+def pca_logreg_accuracy(train: DataFrame, test: DataFrame, d: int = LOGREG_PCA_D) -> DataFrame:
+    """Test accuracy of logistic regression on the ``d`` leading components."""
+    return metrics.accuracy(logreg_predict(*pca_pair(train, test, d)))
 
 
-def logreg_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per training class: precision of raw-pixel logistic regression, with overall accuracy."""
-    train = _train(spark, tables_dir)
-    pred = logreg_predict(train, _test(spark, tables_dir))
+def logreg_precision(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Per training class: precision of logistic regression, with overall accuracy."""
+    pred = logreg_predict(train, test)
     classes = train.select("label").distinct()
     per_pred = pred.groupBy(F.col("prediction").alias("label")).agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("label") == F.col("prediction")).alias("_hit")
@@ -552,15 +551,32 @@ def logreg_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).join(classes, "label", "left_semi").orderBy("label")
 
 
-def pca_naive_bayes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def naive_bayes_report(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Per-class metrics of naive Bayes on raw pixels."""
+    return report_metrics(naive_bayes_predict(train, test))
+
+
+def pca_naive_bayes_accuracy(train: DataFrame, test: DataFrame) -> DataFrame:
     """Accuracy of naive Bayes on full-rank PCA projections with negative values clipped to zero."""
-    train, test = _train(spark, tables_dir), _test(spark, tables_dir)
-    dims = len(src.pixel_columns(read_table(spark, tables_dir, "digit_train")))
-    ptrain, ptest = pca_pair(train, test, dims)
-    ptrain = ptrain.withColumn("features", clip_negative("features"))
-    ptest = ptest.withColumn("features", clip_negative("features"))
-    pred = naive_bayes_predict(ptrain, ptest)
+    first = train.select(F.size("features")).first()
+    projected = pca_pair(train, test, first[0] if first else 1)
+    pred = naive_bayes_predict(*(p.withColumn("features", clip_negative("features")) for p in projected))
     return pred.agg(
         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
         F.count(F.lit(1)).alias("test_rows"),
     )
+
+
+def pca_logreg_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test accuracy of logistic regression on 128 principal components."""
+    return pca_logreg_accuracy(_train(spark, tables_dir), _test(spark, tables_dir))
+
+
+def logreg_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per training class: precision of raw-pixel logistic regression, with overall accuracy."""
+    return logreg_precision(_train(spark, tables_dir), _test(spark, tables_dir))
+
+
+def pca_naive_bayes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of naive Bayes on full-rank PCA projections with negative values clipped to zero."""
+    return pca_naive_bayes_accuracy(_train(spark, tables_dir), _test(spark, tables_dir))

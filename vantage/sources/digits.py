@@ -218,9 +218,23 @@ def limit_rows(df: DataFrame, n: int, order_by: str = "id") -> DataFrame:
 def read_labeled_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a headerless numeric CSV whose first column is the label and the rest are features.
 
-    Returns ``label, features``.  Passing ``schema`` saves the inference pass.
+    Returns ``id, label, features`` with ``id`` the row position.  Passing ``schema`` saves
+    the inference pass.
     """
     reader = spark.read.option("header", False)
     df = reader.schema(schema).csv(path) if schema else reader.option("inferSchema", True).csv(path)
     first, *rest = df.columns
-    return df.select(F.col(first).cast("double").alias("label"), pixel_array(rest).cast("array<double>").alias("features"))
+    return add_scan_position(df, "id").select("id", F.col(first).cast("double").alias("label"), pixel_array(rest).cast("array<double>").alias("features"))
+
+
+def complete_images(rows: DataFrame) -> DataFrame:
+    """Rows of :func:`read_labeled_csv` or :func:`read_split_csv` as images, without those that lack a pixel."""
+    whole = rows.where(F.size(F.array_compact("features")) == F.size("features"))
+    return whole.select(F.col("id").alias("image_id"), F.col("label").cast("int").alias("label"), "features")
+
+
+def read_images(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Complete labelled images, ``image_id, label, features``, from a wide Parquet table or a label-first CSV."""
+    if file_format == "csv":
+        return complete_images(read_labeled_csv(spark, path))
+    return image_features(spark.read.parquet(path))
