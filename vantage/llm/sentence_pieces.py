@@ -20,6 +20,13 @@ from pyspark.sql import DataFrame
 from vantage.llm.staging import schema_with
 from vantage.llm.tokenizing import PieceMemory, kept_in_worker
 
+ROWS_AT_ONCE = 500
+"""Documents encoded or decoded together, which bounds a worker's memory."""
+REMEMBERED = 300_000
+"""Words whose ids a worker keeps, in each of two generations."""
+SYMBOLS_AT_ONCE = 200_000
+"""Characters merged side by side; each takes some 120 bytes while it lasts."""
+
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 CHUNKS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -64,7 +71,7 @@ class PieceCodec:
         order = np.argsort(hashes)
         self.keys, self.ids, self.scores = hashes[order], np.array(named)[order], np.array(model.scores)[named][order]
         self.powers = np.cumprod(np.array([1] + [int(BASE)] * max(map(len, model.pieces)), np.uint64))
-        self.words = PieceMemory(lambda words: self.encode_chunks([w if w[:1] in (SPACE, "\n") else SPACE + w for w in words]))
+        self.words = PieceMemory(lambda words: self.encode_chunks([w if w[:1] in (SPACE, "\n") else SPACE + w for w in words]), REMEMBERED)
         self.breaks = not any("\n" in p for p in model.pieces)
         back = {i: bytes([b]) for b, i in model.bytes_.items()}
         self.texts = [back.get(i, p.replace(SPACE, " ").encode()) for i, p in enumerate(model.pieces)]
@@ -98,7 +105,7 @@ class PieceCodec:
         for i, c in enumerate(chunks):
             by_length.setdefault(len(c), []).append(i)
         for length, members in by_length.items():
-            step = max(1, 2_000_000 // length)
+            step = max(1, SYMBOLS_AT_ONCE // length)
             for at in range(0, len(members), step):
                 part = members[at : at + step]
                 for i, ids in zip(part, self._merge([chunks[i] for i in part])):
@@ -158,8 +165,8 @@ def encode_column(docs: DataFrame, model: PieceModel, name: str = "ids") -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
                 ids = codec.encode([t or "" for t in part["text"].to_pylist()])
                 yield pa.record_batch([*part.columns, pa.array(ids, pa.binary())], [*part.schema.names, name])
 
@@ -172,7 +179,9 @@ def decode_column(encoded: DataFrame, model: PieceModel, ids: str = "ids", name:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         for batch in batches:
-            texts = [codec.decode(x or b"") for x in batch[ids].to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, name])
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                texts = [codec.decode(x or b"") for x in part[ids].to_pylist()]
+                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, name])
 
     return encoded.mapInArrow(run, schema_with(encoded, **{name: "string"}))
