@@ -14,6 +14,7 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 BLOCK = 1 << 20
+PART = 1 << 15
 SPACES = np.zeros(256, bool)
 SPACES[[32, 9, 10, 11, 12, 13]] = True
 _RANDOM = np.random.default_rng(20_011).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
@@ -58,16 +59,22 @@ def word_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mixed(out)
 
 
-def run_hashes(values: np.ndarray, length: int, done: int = 1) -> np.ndarray:
-    """A hash of every run of ``length`` units, from the hashes of every run of ``done`` units."""
-    n = len(values) + done - length
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    out = values
+def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """A polynomial hash of every run of ``length`` values, its bits scattered."""
+    n, done, out = len(values) - length + 1, 1, values
     while 2 * done <= length:
-        out = mixed(out[: len(out) - done] * np.uint64(BASE) + out[done:])
+        out = out[: len(out) - done] * _UP[done] + out[done:]
         done *= 2
-    return mixed(out[:n] * np.uint64(BASE) + out[length - done :][:n]) if done < length else out[:n]
+    rest = length - done
+    return mixed(out[:n] * _UP[rest] + out[rest:][:n] if rest else out)
+
+
+def span_hashes(hashes: np.ndarray, run: int, at: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` units from each place in ``at``, from those of the runs that cover them."""
+    out = np.zeros(len(at), np.uint64)
+    for offset in [*range(0, length - run, run), length - run]:
+        out = mixed(out * np.uint64(BASE) + hashes[at + offset])
+    return out
 
 
 def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
@@ -81,31 +88,59 @@ def sliding_minimum(x: np.ndarray, width: int) -> np.ndarray:
 
 
 class Anchors(NamedTuple):
-    """Per anchor: its hash, that of the whole stretch of its windows, the first window and their number."""
+    """The anchors of all windows, in text order.
+
+    ``stretch`` is a hash of all units of an anchor's windows, which start at ``first``.
+    A window reaches at least half of what the anchor leaves it to the left or to the
+    right; ``left`` and ``right`` are hashes of the anchor with that much on one side, or 0
+    if no window reaches so far.  Stretches with a window in common share one of them.
+    """
 
+    text: np.ndarray
     hash: np.ndarray
     stretch: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
     first: np.ndarray
     windows: np.ndarray
 
 
-def find_anchors(values: np.ndarray, window: int, run: int) -> Anchors:
-    """The anchors of all windows of ``window`` values, from runs of ``run`` values."""
-    if len(values) < window:
-        return Anchors(*(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64)))
-    hashes = run_hashes(values, run)
-    place = np.uint64(_PLACE)
-    # Of equal runs in a window the first counts: its place breaks the tie.
-    least = sliding_minimum((hashes & ~place) | (np.arange(len(hashes), dtype=np.uint64) & place), window - run + 1)
-    first = np.concatenate([[0], np.nonzero(least[1:] != least[:-1])[0] + 1])
+def find_anchors(values: np.ndarray, ends: np.ndarray, window: int, run: int) -> Anchors:
+    """The anchors of all windows of ``window`` units, from runs of ``run`` units.
+
+    ``values`` holds the units of several texts one after the other, as bytes or as 64-bit
+    hashes; ``ends`` tells where each text ends.  No window crosses an end.
+    """
+    n, place = max(0, len(values) - window + 1), np.uint64(_PLACE)
+    hashes, least = np.zeros(n + window - run, np.uint64), np.empty(n, np.uint64)
+    for a in range(0, n, PART):  # parts that fit the processor's cache
+        b = min(a + PART, n)
+        units = values[a : b + window - 1]
+        part = run_hashes(_RANDOM[units] if units.dtype == np.uint8 else units, run)
+        hashes[a : a + len(part)] = part
+        # Of equal runs in a window the first counts: its place breaks the tie.
+        places = np.arange(a, a + len(part), dtype=np.uint64) & place
+        least[a:b] = sliding_minimum((part & ~place) | places, window - run + 1)
+    starts = np.append(0, ends)[:-1]
+    long = ends - starts >= window
+    change = np.zeros(n + 1, np.int8)
+    change[starts[long]] += 1
+    change[ends[long] - window + 1] -= 1
+    inside = np.cumsum(change[:n], dtype=np.int8) > 0
+    new = inside.copy()
+    new[1:] &= ~inside[:-1] | (least[1:] != least[:-1])
+    new[starts[long]] = True
+    first = np.nonzero(new)[0]
+    text = np.searchsorted(starts, first, "right") - 1
+    last = np.minimum(np.append(first[1:], n)[: len(first)], ends[text] - window + 1) - 1
     at = first + (((least[first] & place).astype(np.int64) - first) & _PLACE)
-    number = np.diff(np.append(first, len(least)))
+    number = last - first + 1
     # The windows of an anchor overlap, so the first and the last together hold all their units.
-    whole = run_hashes(hashes, window, run)
-    stretch = mixed(whole[first] * np.uint64(BASE) + whole[first + number - 1]) + number.astype(np.uint64)
-    return Anchors(hashes[at], stretch, first, number)
-
-
-def byte_hashes(raw: np.ndarray) -> np.ndarray:
-    """A 64-bit value for each byte."""
-    return _RANDOM[raw]
+    stretch = mixed(span_hashes(hashes, run, first, window) * np.uint64(BASE) + span_hashes(hashes, run, last, window)) + number.astype(np.uint64)
+    half = (window - run + 1) // 2
+    left, right = np.zeros((2, len(first)), np.uint32)
+    far = at - half >= first
+    left[far] = span_hashes(hashes, run, at[far] - half, half + run) >> np.uint64(32) | np.uint64(1)
+    far = at + run + half <= last + window
+    right[far] = span_hashes(hashes, run, at[far], half + run) >> np.uint64(32) | np.uint64(1)
+    return Anchors(text, hashes[at], stretch, left, right, first, number)

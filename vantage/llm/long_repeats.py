@@ -45,17 +45,20 @@ class RunIndex:
 
     def _suffix_order(self) -> np.ndarray:
         """Positions in suffix order, by doubling the length that is compared."""
-        key, width, n = self.triples, 3, len(self.triples)
-        while True:
-            order = np.argsort(key)
-            ordered = key[order]
-            rank = np.empty(n, np.uint64)
-            rank[order] = np.cumsum(np.append(0, ordered[1:] != ordered[:-1])).astype(np.uint64) + np.uint64(1)
-            if rank[order[-1]] == n:
-                return order
-            further = np.zeros(n, np.uint64)
-            further[: max(n - width, 0)] = rank[width:]
-            key, width = rank * np.uint64(n + 1) + further, 2 * width
+        n, width = len(self.triples), 3
+        order, rank = np.empty(n, np.int64), np.zeros(n + 1, np.uint64)
+        slots, at, key = np.arange(n), np.arange(n), self.triples
+        while len(slots):
+            by_key = np.argsort(key)
+            at, key = at[by_key], key[by_key]
+            new = np.append(True, key[1:] != key[:-1])
+            order[slots] = at
+            rank[at] = np.maximum.accumulate(np.where(new, slots, 0)) + 1
+            tied = ~(new & np.append(new[1:], True))  # only these need a longer comparison
+            slots, at = slots[tied], at[tied]
+            key = rank[at] * np.uint64(n + 1) + rank[np.minimum(at + width, n)]
+            width *= 2
+        return order
 
     def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common start of the suffixes at a and b, up to ``depth``."""

@@ -5,7 +5,8 @@ Documents are written as blocks of a few megabytes to the shared folder.  Then:
 1. every block lists the anchors of its windows (see ``anchors``), each with a hash of the
    stretch of text that its windows cover; equal entries of a block are one;
 2. for each anchor, all blocks' entries meet.  A stretch that is found again as a whole is
-   settled.  Where one anchor has different stretches, one text of each is called for;
+   settled.  Where different stretches of an anchor agree on one side of it far enough to
+   share a window, one text of each is called for;
 3. an index of those texts tells which of their windows occur in another one;
 4. every block collects the answers and marks its documents' windows.
 
@@ -21,17 +22,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vantage.llm.anchors import byte_hashes, find_anchors, word_hashes, word_spans
+from vantage.llm.anchors import BASE, find_anchors, mixed, word_hashes, word_spans
 from vantage.llm.staging import open_store, staged
 
 BLOCK_BYTES = 4 << 20
-ENTRY = np.dtype([("anchor", "<u8"), ("stretch", "<u8"), ("low", "<i8")])
+SHARD_BYTES = 1 << 20
+ENTRY = np.dtype([("anchor", "<u8"), ("stretch", "<u8"), ("low", "<i8"), ("left", "<u4"), ("right", "<u4")])
 ANSWER = np.dtype([("entry", "<u4"), ("call", "u1"), ("low", "<i8")])
 LAST = np.iinfo(np.int64).max
 
@@ -52,16 +55,17 @@ class Scheme:
 
 @dataclass
 class Block:
-    """A block's documents with the offsets of their units, and the anchors of all their windows."""
+    """A block's documents, one after the other, and the anchors of all their windows."""
 
     table: pa.Table
-    raw: list[np.ndarray]
-    spans: list[tuple[np.ndarray, np.ndarray] | None]
-    doc: np.ndarray  # per anchor occurrence, the document's row
-    first: np.ndarray
+    data: np.ndarray
+    raw: list[np.ndarray]  # per document, its part of ``data``
+    spans: tuple[np.ndarray, np.ndarray] | None  # first and end offsets of all words in ``data``
+    ends: np.ndarray  # per document, where its units (words or bytes) end
+    first: np.ndarray  # per anchor occurrence, its first window
     windows: np.ndarray
     rank: np.ndarray
-    entry: np.ndarray  # per anchor occurrence, its place in ``entries``
+    entry: np.ndarray  # its place in ``entries``
     entries: np.ndarray
     bucket: np.ndarray  # per entry
 
@@ -70,27 +74,36 @@ def read_block(path: str, name: str, number: int, scheme: Scheme, buckets: int)
     """Read a block and find its anchors; the same block always gives the same entries."""
     store, folder = open_store(path)
     table = pq.read_table(f"{folder}/{name}", filesystem=store)
-    raw = [np.frombuffer((t or "").encode(), np.uint8) for t in table["text"].to_pylist()]
-    spans, found = [], []
-    for r in raw:
-        spans.append(word_spans(r) if scheme.words else None)
-        found.append(find_anchors(word_hashes(r, *spans[-1]) if scheme.words else byte_hashes(r), scheme.window, scheme.run))
-    anchor, stretch, first, windows = (np.concatenate([f[i] for f in found]) for i in range(4))
-    doc = np.repeat(np.arange(len(raw)), [len(f.hash) for f in found])
+    texts = pa.concat_arrays(table["text"].fill_null("").cast(pa.large_string()).chunks)
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[: bounds[-1]]
+    raw = [data[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+    if scheme.words:
+        each = [word_spans(r) for r in raw]
+        ends = np.cumsum([len(s) for s, _ in each])
+        values = np.concatenate([word_hashes(r, *s) for r, s in zip(raw, each)])
+        shift = np.repeat(bounds[:-1], [len(s) for s, _ in each])
+        spans = tuple(np.concatenate([s[i] for s in each]) + shift for i in (0, 1))
+    else:
+        spans, values, ends = None, data, bounds[1:]
+    found = find_anchors(values, ends, scheme.window, scheme.run)
+    anchor, stretch = found.hash, found.stretch
     if scheme.earlier_documents:
-        rank = table["doc_id"].fill_null(LAST).to_numpy().astype(np.int64)[doc]
+        rank = table["doc_id"].fill_null(LAST).to_numpy().astype(np.int64)[found.text]
     else:
-        rank = np.arange(len(doc)) + (number << 32)
+        rank = np.arange(len(anchor)) + (number << 32)
     order = np.lexsort((rank, stretch, anchor))
     new = np.ones(len(order), bool)
     new[1:] = (anchor[order][1:] != anchor[order][:-1]) | (stretch[order][1:] != stretch[order][:-1])
     entry = np.empty(len(order), np.int64)
     entry[order] = np.cumsum(new) - 1
     entries = np.empty(int(new.sum()), ENTRY)
-    entries["anchor"], entries["stretch"], entries["low"] = anchor[order][new], stretch[order][new], rank[order][new]
+    for field, values in (("anchor", anchor), ("stretch", stretch), ("low", rank), ("left", found.left), ("right", found.right)):
+        entries[field] = values[order[new]]
     if not scheme.earlier_documents:  # a stretch twice in a block is settled: no rank is below none
         entries["low"][np.bincount(entry, minlength=len(entries)) > 1] = -1
-    return Block(table, raw, spans, doc, first, windows, rank, entry, entries, (entries["anchor"] >> np.uint64(20)) % np.uint64(buckets))
+    return Block(table, data, raw, spans, ends, found.first, found.windows, rank, entry, entries, (entries["anchor"] >> np.uint64(20)) % np.uint64(buckets))
 
 
 def write_blocks(docs: DataFrame, folder: str) -> DataFrame:
@@ -130,6 +143,12 @@ def _rows(by_bucket: np.ndarray, buckets: int, values: np.ndarray) -> Iterator[t
         yield b, at, values[at]
 
 
+def _shared(anchor: np.ndarray, side: np.ndarray) -> np.ndarray:
+    """Whether another entry has the same anchor and the same text on one side of it."""
+    _, kind, count = np.unique(mixed(anchor * np.uint64(BASE) + side), return_inverse=True, return_counts=True)
+    return (count[kind] > 1) & (side > 0)
+
+
 def _settle(earlier_documents: bool) -> Callable[[pa.Table], pa.Table]:
     """Step 2 for one bucket of anchors: what each block is told about its entries."""
 
@@ -142,18 +161,20 @@ def _settle(earlier_documents: bool) -> Callable[[pa.Table], pa.Table]:
         owner = np.repeat(np.arange(len(blocks)), sizes)
         order = np.lexsort((all_["low"], all_["stretch"], all_["anchor"]))
         sorted_ = all_[order]
-        new_anchor = np.append(True, sorted_["anchor"][1:] != sorted_["anchor"][:-1])
-        new = new_anchor | np.append(True, sorted_["stretch"][1:] != sorted_["stretch"][:-1])
-        group_of, anchor_of = np.cumsum(new) - 1, np.cumsum(new_anchor) - 1
+        anchor, stretch = sorted_["anchor"], sorted_["stretch"]
+        new = np.append(True, (anchor[1:] != anchor[:-1]) | (stretch[1:] != stretch[:-1]))
+        group_of = np.cumsum(new) - 1
+        copies = np.bincount(group_of)[group_of]
         low = sorted_["low"][new][group_of]
-        copies, stretches = np.bincount(group_of)[group_of], np.bincount(anchor_of, new)[anchor_of]
         if not earlier_documents:
-            low = np.where((copies > 1) | (low < 0), -1, low)
+            low = np.where(copies > 1, -1, low)
+        # The first holder of a stretch that may share windows with another one sends its text;
+        # so do further holders that are no later documents.
+        call = (_shared(anchor[new], sorted_["left"][new]) | _shared(anchor[new], sorted_["right"][new]))[group_of]
+        call &= new | (earlier_documents & (sorted_["low"] == low))
         answer = np.empty(len(all_), ANSWER)
-        # The first holder of each stretch sends its text if the anchor has other stretches, too.
-        answer["entry"], answer["call"], answer["low"] = places[order], new & (stretches > 1), low
-        # Nothing is to be said about a stretch that occurs once and whose anchor has no other.
-        tell = (stretches > 1) | (copies > 1) | (earlier_documents | (low < 0))
+        answer["entry"], answer["call"], answer["low"] = places[order], call, low
+        tell = call | (copies > 1)  # a block knows its own entries
         by_block = list(_rows(owner[order][tell], len(blocks), answer[tell]))
         return pa.table({"block": pa.array([int(blocks[b]) for b, _, _ in by_block], pa.int64()), "kind": pa.array([1] * len(by_block), pa.int32()), "name": pa.array([None] * len(by_block), pa.string()), "data": pa.array([v.tobytes() for _, _, v in by_block], pa.binary())})
 
@@ -200,11 +221,14 @@ def mark_repeats(
         by_rank = np.argsort(-block.rank, kind="stable")
         holder[block.entry[by_rank]] = by_rank  # the occurrence of lowest rank is written last
         texts = [_stretch(block, int(holder[e]), scheme) for e in called.tolist()]
-        return pa.table({"bucket": pa.array(block.bucket[called].astype(np.int64)), "block": pa.array([number] * len(called), pa.int64()), "entry": pa.array(called.astype(np.int64)), "rank": pa.array(block.entries["low"][called]), "text": pa.array(texts, pa.binary())})
+        return pa.table({"bucket": pa.array(block.bucket[called].astype(np.int64)), "block": pa.array([number] * len(called), pa.int64()), "entry": pa.array(called.astype(np.int64)), "anchor": pa.array(block.entries["anchor"][called].astype(np.int64)), "rank": pa.array(block.entries["low"][called]), "text": pa.array(texts, pa.binary())})
 
     def match(group: pa.Table) -> pa.Table:
-        blocks, entry = group["block"].to_numpy(), group["entry"].to_numpy()
-        found = [(int(blocks[i]), np.column_stack([np.full(len(w), entry[i]), w]).astype("<u4").tobytes()) for i, w in index(group["text"].to_pylist(), group["rank"].to_numpy()) if len(w)]
+        blocks, entry, ranks = (group[c].to_numpy() for c in ("block", "entry", "rank"))
+        found = []
+        for shard in _shards(group["anchor"].to_numpy(), pc.binary_length(group["text"]).to_numpy()):
+            repeated = index(group["text"].take(shard).to_pylist(), ranks[shard])
+            found += [(int(blocks[shard[i]]), np.column_stack([np.full(len(w), entry[shard[i]]), w]).astype("<u4").tobytes()) for i, w in repeated if len(w)]
         joined: dict[int, list[bytes]] = {}
         for b, data in found:
             joined.setdefault(b, []).append(data)
@@ -212,29 +236,22 @@ def mark_repeats(
 
     def conclude(group: pa.Table) -> pa.Table:
         _, block, answer = _opened(group, folder, scheme, buckets)
-        low = np.full(len(block.entries), LAST)
+        low = block.entries["low"].copy()
         low[answer["entry"]] = answer["low"]
         whole = block.rank > low[block.entry]
         single = np.concatenate([np.frombuffer(d, "<u4").reshape(-1, 2) for k, d in zip(group["kind"].to_pylist(), group["data"].to_pylist()) if k == 2] or [np.zeros((0, 2), np.uint32)]).astype(np.int64)
         single = single[np.argsort(single[:, 0], kind="stable")]
-        begin, end = np.searchsorted(single[:, 0], block.entry), np.searchsorted(single[:, 0], block.entry, "right")
-        marks = []
-        edges = np.searchsorted(block.doc, np.arange(len(block.raw) + 1))
-        for d, raw in enumerate(block.raw):
-            units = len(block.spans[d][0]) if scheme.words else len(raw)
-            change = np.zeros(units + 1, np.int32)
-            for o in range(edges[d], edges[d + 1]):
-                if whole[o]:
-                    change[block.first[o]] += 1
-                    change[block.first[o] + block.windows[o] - 1 + scheme.window] -= 1
-                elif begin[o] < end[o]:
-                    at = block.first[o] + single[begin[o] : end[o], 1]
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + scheme.window, -1)
-            marks.append(np.cumsum(change[:-1]) > 0)
+        begin, end = (np.searchsorted(single[:, 0], block.entry, side) for side in ("left", "right"))
+        number = np.where(whole, 0, end - begin)  # repeated windows of the anchors that aren't repeated as a whole
+        place = np.arange(number.sum()) + np.repeat(begin - np.cumsum(number) + number, number)
+        at = np.repeat(block.first, number) + single[place, 1]
+        units = int(block.ends[-1])
+        change = np.bincount(np.concatenate([block.first[whole], at]), minlength=units + 1)
+        change -= np.bincount(np.concatenate([block.first[whole] + block.windows[whole] - 1, at]) + scheme.window, minlength=units + 1)
+        marks = np.split(np.cumsum(change[:-1]) > 0, block.ends[:-1])
         return finish(block, marks)
 
-    sent = answers.unionByName(names).groupBy("block").applyInArrow(send_texts, "bucket long, block long, entry long, rank long, text binary")
+    sent = answers.unionByName(names).groupBy("block").applyInArrow(send_texts, "bucket long, block long, entry long, anchor long, rank long, text binary")
     matched = staged(sent.groupBy("bucket").applyInArrow(match, ANSWERS), "matches")
     return answers.unionByName(names).unionByName(matched).groupBy("block").applyInArrow(conclude, schema)
 
@@ -249,8 +266,16 @@ def _opened(group: pa.Table, folder: str, scheme: Scheme, buckets: int) -> tuple
 
 def _stretch(block: Block, occurrence: int, scheme: Scheme) -> bytes:
     """The text of all windows of an anchor."""
-    d, first = block.doc[occurrence], block.first[occurrence]
+    first = block.first[occurrence]
     last = first + block.windows[occurrence] - 1 + scheme.window
-    if scheme.words:
-        first, last = block.spans[d][0][first], block.spans[d][1][last - 1]
-    return block.raw[d][first:last].tobytes()
+    if block.spans:
+        first, last = block.spans[0][first], block.spans[1][last - 1]
+    return block.data[first:last].tobytes()
+
+
+def _shards(anchor: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+    """Places of texts in shards of about ``SHARD_BYTES``; those of one anchor stay together."""
+    order = np.argsort(anchor, kind="stable")
+    new = np.append(True, anchor[order][1:] != anchor[order][:-1])
+    begin = np.maximum.accumulate(np.where(new, np.cumsum(size[order]) - size[order], 0))
+    return np.split(order, np.nonzero(np.diff(begin // SHARD_BYTES))[0] + 1)
