@@ -58,14 +58,19 @@ def view_series(obs: DataFrame, tie_break: str = "text") -> DataFrame:
     )
 
 
+def earliest_two(obs: DataFrame, tie_break: str = "text", text_col: str | None = None) -> DataFrame:
+    """The first two entries of every series, as ``trending_date`` and ``views`` with their place in ``_pos``."""
+    w = Window.partitionBy(*SERIES_KEY).orderBy(F.col("trending_date"), _tie_column(obs, tie_break, text_col))
+    return obs.select(*SERIES_KEY, "trending_date", "views", F.row_number().over(w).alias("_pos")).where(F.col("_pos") <= 2)
+
+
 def first_two_observations(obs: DataFrame, tie_break: str = "text", text_col: str | None = None) -> DataFrame:
     """First and second entry of every series with at least two entries.
 
     ``text_col`` names a column holding the view count as text to order ties
     by (for raw exports, the trimmed field); by default the long is rendered.
     """
-    w = Window.partitionBy(*SERIES_KEY).orderBy(F.col("trending_date"), _tie_column(obs, tie_break, text_col))
-    top = obs.select(*SERIES_KEY, "trending_date", "views", F.row_number().over(w).alias("_pos")).where(F.col("_pos") <= 2)
+    top = earliest_two(obs, tie_break, text_col)
 
     def at(pos: int, c: str) -> Column:
         return F.max(F.when(F.col("_pos") == pos, F.col(c)))

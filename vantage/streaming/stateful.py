@@ -1,81 +1,45 @@
-"""Stateful streams that keep the trending reports current as rows arrive.
-
-Both streams write, per micro-batch, the keys whose state changed into a folder
-named after the batch id (``batch_id=N``), replacing that folder if the batch is
-run again after a restart; the report is then read from the latest entry per
-key.  That makes the sink idempotent, so with the stream checkpoint the result
-survives a stop at any point without loss or duplicates.
-
-* View jump: per (country, video_id) the state is the two earliest entries in
-  series order (date, then view count as text), kept by
-  ``applyInPandasWithState``.  Late rows are merged whatever their delay, since
-  they can displace either entry; the state per key stays two entries, however
-  long the series.
+"""Streams that keep the trending reports current as rows arrive.
+
+Both streams write one folder per micro-batch, named after the batch id
+(``batch_id=N``), and replace that folder if the batch is run again after a
+restart.  That makes the sink idempotent, so with the stream checkpoint the
+result survives a stop at any point without loss or duplicates.
+
+* View jump: each batch leaves at most its two earliest entries per (country,
+  video_id).  The two earliest of all batches are among them, so late rows count
+  whatever their delay, and the stream itself keeps no state.
 * Category overlap: per (category, video_id) two membership flags, kept by
   Spark's own streaming aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from vantage.functions.arrays import share_percent
-from vantage.functions.text import count_text
 from vantage.operators import series
 from vantage.session import shuffle_partitions
-from vantage.shipping import ship_by_value
 from vantage.sources import trending as src
 
-FIRST_TWO_SCHEMA = (
-    "country string, video_id string, first_date date, first_views long, first_text string, "
-    "second_date date, second_views long, second_text string"
-)
-_STATE_SCHEMA = (
-    "first_date date, first_views long, first_text string, second_date date, second_views long, second_text string"
-)
-
-
-def _first_two(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new entries into the two earliest of a series."""
-    entries = []
-    if state.exists:
-        fd, fv, ft, sd, sv, st = state.get
-        entries.append((fd, ft, fv))
-        if sd is not None:
-            entries.append((sd, st, sv))
-    # A key's rows arrive in Arrow-sized chunks; only the two earliest survive each chunk,
-    # so memory stays bounded however many rows one key receives.
-    for pdf in batches:
-        head = pdf.sort_values(["trending_date", "views_text"], kind="stable").head(2)
-        entries.extend(zip(head["trending_date"], head["views_text"], head["views"]))
-        entries.sort(key=lambda e: (e[0], e[1]))
-        del entries[2:]
-    (fd, ft, fv), second = entries[0], (entries[1] if len(entries) > 1 else (None, None, None))
-    sd, st, sv = second
-    state.update((fd, int(fv), ft, sd, None if sv is None else int(sv), st))
-    yield pd.DataFrame([{
-        "country": key[0], "video_id": key[1], "first_date": fd, "first_views": int(fv), "first_text": ft,
-        "second_date": sd, "second_views": None if sv is None else int(sv), "second_text": st,
-    }])
-
-
-def _batch_folder_writer(path: str):
+
+def _batch_folder_writer(path: str, reduce: Callable[[DataFrame], DataFrame] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        (reduce(batch) if reduce else batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     return write
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, wait: bool, state_partitions: int | None) -> StreamingQuery:
-    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_folder_writer(path))
+def _start(
+    df: DataFrame, path: str, checkpoint: str, available_now: bool, wait: bool, partitions: int | None,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
+) -> StreamingQuery:
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_batch_folder_writer(path, reduce))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    with shuffle_partitions(df.sparkSession, state_partitions):
+    with shuffle_partitions(df.sparkSession, partitions):
         q = writer.start()
     if wait:
         q.awaitTermination()
@@ -86,36 +50,22 @@ def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, wait:
 
 def track_first_two(
     spark: SparkSession, source_dir: str, schema: StructType, state_path: str, checkpoint: str,
-    available_now: bool = True, max_files: int | None = None, wait: bool = True, state_partitions: int | None = None,
+    available_now: bool = True, max_files: int | None = None, wait: bool = True, batch_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep, per (country, video_id) of the clean rows, the two earliest entries in series order.
+    """Keep, per micro-batch and (country, video_id) of the clean rows, the two earliest entries in series order.
 
-    ``state_partitions`` fixes the number of state partitions when the stream first starts.
+    ``batch_partitions`` sets the shuffle partitions of a batch; by default the session's.
     """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    obs = src.clean_trending(reader.parquet(source_dir)).select(
-        "country", "video_id", "trending_date", "views", count_text("views").alias("views_text")
-    )
-    kept = obs.groupBy("country", "video_id").applyInPandasWithState(
-        _first_two, FIRST_TWO_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    return _start(kept, state_path, checkpoint, available_now, wait, state_partitions)
-
-
-def latest_per_key(state_path: str, spark: SparkSession, keys: list[str]) -> DataFrame:
-    """The most recent row per key across the per-batch folders of a stateful stream."""
-    changes = spark.read.parquet(state_path)
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    obs = src.clean_trending(reader.parquet(source_dir)).select("country", "video_id", "trending_date", "views")
+    return _start(obs, state_path, checkpoint, available_now, wait, batch_partitions, series.earliest_two)
 
 
 def view_jump_from_state(spark: SparkSession, state_path: str, min_fold: float = 10.0) -> DataFrame:
-    """The view jump ranking from the first-two state of :func:`track_first_two`."""
-    firsts = latest_per_key(state_path, spark, ["country", "video_id"]).where(F.col("second_date").isNotNull())
-    return series.rank_within_country(series.filter_fold(firsts, min_fold)).select("country", "video_id", "fold", "rank")
+    """The view jump ranking from the entries kept by :func:`track_first_two`."""
+    return series.view_jump(spark.read.parquet(state_path), min_fold)
 
 
 def track_pair_flags(
@@ -148,6 +98,3 @@ def overlap_from_state(spark: SparkSession, state_path: str) -> DataFrame:
         F.count(F.lit(1)).alias("total"), F.sum("in_second").alias("shared")
     )
     return per_category.where(F.col("shared") > 0).select("category", "total", share_percent("shared", "total").alias("percentage"))
-
-
-ship_by_value(__name__)
