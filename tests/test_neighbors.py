@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from vantage.operators.cells import approximate_neighbors
 from vantage.operators.neighbors import knn_kernel, nearest_neighbors, neighbor_votes
 from vantage.plans import digits
 
@@ -92,6 +93,19 @@ def test_approximate_neighbours_keep_recall(spark, sf001):
         assert len({e[2] for e in entries}) == 5
 
 
+def test_cells_of_any_size_give_every_query_its_neighbours(spark):
+    # Made-up rows: half of them equal, the others apart; blocks of a few rows cut the hot cell.
+    rng = np.random.default_rng(3)
+    rows = [(i, [5.0, 5.0] if i % 2 else rng.normal(0, 50, 2).tolist(), i % 3) for i in range(300)]
+    train = spark.createDataFrame(rows, "id long, features array<double>, label int")
+    test = spark.createDataFrame([(1, [5.0, 5.0], None), (2, [400.0, 0.0], None)], train.schema)
+    got = approximate_neighbors(train, test, 4, block_bytes=1000).collect()
+    assert sorted(r.rank for r in got) == [1, 1, 2, 2, 3, 3, 4, 4]
+    assert sorted(r.train_id for r in got if r.test_id == 1) == [1, 3, 5, 7]
+    few = approximate_neighbors(train.where("id < 3"), test, 4).collect()
+    assert len(few) == 6 and approximate_neighbors(train.where("id < 0"), test, 4).count() == 0
+
+
 def test_float32_screen_of_integer_rows_stays_exact():
     rng = np.random.default_rng(11)
     base = rng.integers(0, 256, size=(40, 784))

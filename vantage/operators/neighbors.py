@@ -56,7 +56,7 @@ _TILE_ELEMENTS = 4_000_000
 # Kernel
 # --------------------------------------------------------------------------------------
 
-def _matrix(col: pa.ChunkedArray | pa.Array, dim: int) -> np.ndarray:
+def row_matrix(col: pa.ChunkedArray | pa.Array, dim: int) -> np.ndarray:
     arr = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
     if len(arr) == 0:
         return np.zeros((0, dim), dtype=np.float64)
@@ -177,7 +177,7 @@ def _numeric_array(df: DataFrame, col: str) -> Column:
     return F.col(col) if element in ok else F.col(col).cast("array<double>")
 
 
-def _prepared(df: DataFrame, id_col: str, label_col: str | None, features_col: str, screen_col: str | None) -> DataFrame:
+def prepared(df: DataFrame, id_col: str, label_col: str | None, features_col: str, screen_col: str | None) -> DataFrame:
     cols = [
         F.col(id_col).cast("long").alias("_id"),
         (F.col(label_col).cast("double") if label_col else F.lit(None).cast("double")).alias("_label"),
@@ -190,7 +190,7 @@ def _prepared(df: DataFrame, id_col: str, label_col: str | None, features_col: s
 
 
 
-def _row_bytes(df: DataFrame, dim: int, sdim: int | None) -> int:
+def row_bytes(df: DataFrame, dim: int, sdim: int | None) -> int:
     """Bytes a task needs per row: the stored values, and a float32 copy of integers for the screen."""
     element = df.schema["_x"].dataType.elementType.typeName()
     return {"byte": 5, "short": 6, "integer": 8}.get(element, 8) * dim + 8 * ((sdim or 0) + 2)
@@ -215,7 +215,7 @@ def _broadcast_search(train: DataFrame, test: DataFrame, k: int, dim: int, sdim:
         "ids": table.column("_id").to_numpy().astype(np.int64),
         "labels": _as_f64(table.column("_label")),
         "X": X,
-        "S": _matrix(table.column("_s"), sdim) if sdim else None,
+        "S": row_matrix(table.column("_s"), sdim) if sdim else None,
     }
     shared = test.sparkSession.sparkContext.broadcast(model)
 
@@ -226,17 +226,32 @@ def _broadcast_search(train: DataFrame, test: DataFrame, k: int, dim: int, sdim:
             if b.num_rows == 0:
                 continue
             ids, labels = b.column(0).to_numpy(zero_copy_only=False).astype(np.int64), _as_f64(b.column(1))
-            qs = _matrix(b.column(b.schema.get_field_index("_s")), sdim) if sdim else None
-            yield _search_matrices(ids, labels, _matrix(b.column(2), dim), m["ids"], m["labels"], m["X"], k, qs, screen, shortlist)
+            qs = row_matrix(b.column(b.schema.get_field_index("_s")), sdim) if sdim else None
+            yield _search_matrices(ids, labels, row_matrix(b.column(2), dim), m["ids"], m["labels"], m["X"], k, qs, screen, shortlist)
 
     return spread(test).mapInArrow(search, NEIGHBOR_SCHEMA)
 
 
+def search_tile(queries: pa.Table, block: pa.Table, k: int, dim: int, sdim: int | None = None, shortlist: int | None = None) -> pa.Table:
+    """The nearest rows of one block of training rows for each of some queries."""
+    if queries.num_rows == 0 or block.num_rows == 0:
+        return pa.Table.from_batches([_result_batch(_empty_result())])
+    found = _search_matrices(
+        queries.column("_id").to_numpy().astype(np.int64), _as_f64(queries.column("_label")), row_matrix(queries.column("_x"), dim),
+        block.column("_id").to_numpy().astype(np.int64), _as_f64(block.column("_label")), _native_matrix(block.column("_x"), dim),
+        k,
+        row_matrix(queries.column("_s"), sdim) if sdim else None,
+        row_matrix(block.column("_s"), sdim) if sdim else None,
+        shortlist,
+    )
+    return pa.Table.from_batches([found])
+
+
 def _blocked_search(
     train: DataFrame, test: DataFrame, k: int, dim: int, sdim: int | None, shortlist: int | None,
     n_train: int, n_test: int, block_bytes: int,
 ) -> DataFrame:
-    rows_per_block = max(1, block_bytes // _row_bytes(train, dim, sdim))
+    rows_per_block = max(1, block_bytes // row_bytes(train, dim, sdim))
     blocks = max(1, math.ceil(n_train / rows_per_block))
     chunks = max(1, math.ceil(n_test / rows_per_block))
     # The search is compute-bound: cut query chunks finer until the tiles can keep every core busy.
@@ -256,17 +271,7 @@ def _blocked_search(
     )
 
     def tile(queries: pa.Table, block: pa.Table) -> pa.Table:
-        if queries.num_rows == 0 or block.num_rows == 0:
-            return pa.Table.from_batches([_result_batch(_empty_result())])
-        found = _search_matrices(
-            queries.column("_id").to_numpy().astype(np.int64), _as_f64(queries.column("_label")), _matrix(queries.column("_x"), dim),
-            block.column("_id").to_numpy().astype(np.int64), _as_f64(block.column("_label")), _native_matrix(block.column("_x"), dim),
-            k,
-            _matrix(queries.column("_s"), sdim) if sdim else None,
-            _matrix(block.column("_s"), sdim) if sdim else None,
-            shortlist,
-        )
-        return pa.Table.from_batches([found])
+        return search_tile(queries, block, k, dim, sdim, shortlist)
 
     local = te.groupBy("_b", "_c").cogroup(tr.groupBy("_b", "_c")).applyInArrow(tile, NEIGHBOR_SCHEMA)
     w = Window.partitionBy("test_id").orderBy("distance", "train_id")
@@ -311,8 +316,8 @@ def nearest_neighbors(
     if strategy not in ("blocked", "broadcast"):
         raise ValueError(f"unknown strategy {strategy!r}")
     # Counted, then read again by the search: derived features (projections) are computed once.
-    tr = reliable_checkpoint(_prepared(train, train_id, label_col, features_col, screen_col))
-    te = reliable_checkpoint(_prepared(test, test_id, test_label_col, features_col, screen_col))
+    tr = reliable_checkpoint(prepared(train, train_id, label_col, features_col, screen_col))
+    te = reliable_checkpoint(prepared(test, test_id, test_label_col, features_col, screen_col))
     if dims is None:
         first = tr.select(F.size("_x").alias("d"), F.size("_s").alias("s") if screen_col else F.lit(None).alias("s")).first()
         if first is None:
@@ -321,7 +326,7 @@ def nearest_neighbors(
     dim, sdim = dims
     n_train = tr.count()
     if strategy == "broadcast":
-        if n_train * _row_bytes(tr, dim, sdim) > max_broadcast_bytes:
+        if n_train * row_bytes(tr, dim, sdim) > max_broadcast_bytes:
             raise ValueError(f"training matrix exceeds the broadcast limit of {max_broadcast_bytes} bytes")
         return _broadcast_search(tr, te, k, dim, sdim, shortlist)
     return _blocked_search(tr, te, k, dim, sdim, shortlist, n_train, te.count(), block_bytes)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from vantage.functions.arrays import clip_negative
 from vantage.operators import metrics, models, pca
+from vantage.operators.cells import approximate_neighbors
 from vantage.operators.errors import EmptyInput
 from vantage.operators.neighbors import nearest_neighbors, neighbor_votes
 from vantage.session import read_table, reliable_checkpoint
@@ -29,8 +30,6 @@ PCA_D = 50
 LOGREG_PCA_D = 128
 SWEEP_DS = (10, 50, 100)
 SWEEP_KS = (1, 3, 5, 10)
-# Candidates screened on 50 principal components before exact ranking, per requested neighbour.
-APPROX_SHORTLIST_PER_NEIGHBOR = 10
 
 
 # --------------------------------------------------------------------------------------
@@ -363,16 +362,8 @@ def knn_weighted_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_knn_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """About the 5 nearest training images: shortlisted on 50 principal components, ranked exactly on raw pixels."""
-    train, test = _train(spark, tables_dir), _test(spark, tables_dir)
-    try:
-        fit = pca.fit_pca(train, PCA_D)
-    except EmptyInput:
-        return spark.createDataFrame([], "test_id bigint, rank int, train_id bigint, label int, distance double")
-    ptrain = pca.pca_transform(fit, train.withColumn("screen", F.col("features")), "screen", "screen")
-    ptest = pca.pca_transform(fit, test.withColumn("screen", F.col("features")), "screen", "screen")
-    nb = neighbors(ptrain, ptest, KNN_K, screen_col="screen", shortlist=APPROX_SHORTLIST_PER_NEIGHBOR * KNN_K,
-                   dims=(_pixel_count(spark, tables_dir), PCA_D))
+    """About the 5 nearest training images, searched among the images of similar cells only."""
+    nb = approximate_neighbors(_train(spark, tables_dir), _test(spark, tables_dir), KNN_K, id_col="image_id")
     return nb.select("test_id", "rank", "train_id", F.col("label").cast("int").alias("label"), "distance")
 
 
