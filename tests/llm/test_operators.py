@@ -138,6 +138,86 @@ def test_licences_by_line_and_over_lines(spark):
     assert sorted((r.doc_id, r.license) for r in licenses.scan(docs).collect()) == [(0, "MIT"), (1, "Apache-2.0")]
 
 
+BSD_TEXT = """Copyright (c) 2020, Example Authors
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAME = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+BSD_END = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.
+"""
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 Example Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.
+"""
+GPL_TEXT = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, {}.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY.
+"""
+APACHE_TEXT = """Copyright 2020 Example Authors
+
+   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License.
+   You may obtain a copy of the License at
+
+       http://www.apache.org/licenses/LICENSE-2.0
+"""
+CC_TEXT = "This work is licensed under {} Creative Commons Attribution{} 4.0 International License. To view a copy of this license, visit the site."
+
+
+def test_usual_licence_texts(spark):
+    texts = [
+        ("BSD-3-Clause", BSD_TEXT + BSD_NAME + BSD_END),
+        ("BSD-2-Clause", BSD_TEXT + BSD_END),
+        ("MIT", MIT_TEXT),
+        ("MIT", "Released under the MIT License."),
+        ("GPL-3.0-or-later", GPL_TEXT.format("either version 3 of the License, or\n    (at your option) any later version")),
+        ("GPL-3.0-or-later", GPL_TEXT.replace("Foundation, {}", "Foundation;\n    either version 3 of the License, or (at your option) any later version")),
+        ("GPL-3.0-only", GPL_TEXT.format("version 3")),
+        ("GPL-3.0-only", GPL_TEXT.format("version 3 of the License")),
+        ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+        ("Apache-2.0", APACHE_TEXT),
+        ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+        ("All-Rights-Reserved", "Some text.\nAll rights reserved.\nMore"),
+        ("All-Rights-Reserved", "Copyright 2020 Example Authors. All rights reserved."),
+    ]
+    for name, term in (("CC-BY-4.0", ""), ("CC-BY-NC-4.0", "-NonCommercial"), ("CC-BY-SA-4.0", "-ShareAlike")):
+        texts += [(name, CC_TEXT.format(article, term)) for article in ("a", "the")] + [(name, f"Licensed under {name[:-4].replace('-', ' ', 1)} 4.0.")]
+    unwrapped = [(name, "\n\n".join(" ".join(part.split()) for part in t.split("\n\n"))) for name, t in texts]
+    for texts in (texts, unwrapped):
+        docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+        assert sorted((r.doc_id, r.license) for r in licenses.scan(docs).collect()) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_edited_texts_and_neighbours(docs):
     got = {r.doc_id: r for r in order_minhash.fingerprints_of_edits(docs).collect()}
     ordered = sorted(((d, t or "") for d, t, _ in ROWS), reverse=True)
