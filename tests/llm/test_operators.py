@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from vantage.llm import licenses, long_repeats, order_minhash, packing, quality_rules, sentence_pieces, simhash, substring_dedup, token_archive, warc
+from vantage.llm.repeats import SHARD_BYTES
 from vantage.llm.tokenizing import PieceEncoder, read_tokenizer
 
 # Made-up texts for the tests: passages shared in whole and in part, copies, odd white space.
@@ -62,6 +63,55 @@ def test_bytes_that_occur_elsewhere_go(docs):
         assert got[doc_id] == (len(b), len(gone), sha(bytes(x for i, x in enumerate(b) if i not in gone))), doc_id
 
 
+def quoting(count, before, after, passage):
+    """Made-up texts that quote one passage, each in surroundings of its own."""
+    return [" ".join(RNG.choices(WORDS, k=before)) + f" {passage} " + " ".join(RNG.choices(WORDS, k=after)) for _ in range(count)]
+
+
+def test_bytes_quoted_by_many_fit_any_index(spark, monkeypatch):
+    class Bounded(long_repeats.RunIndex):
+        def __init__(self, texts, depth):
+            assert sum(map(len, texts)) < 1.5 * SHARD_BYTES
+            long_repeats_index.__init__(self, texts, depth)
+
+    long_repeats_index = long_repeats.RunIndex
+    monkeypatch.setattr(long_repeats, "RunIndex", Bounded)
+    raws = [t.encode() for t in quoting(4500, 40, 40, " ".join(RNG.choices(WORDS, k=90)))]
+    docs = spark.createDataFrame([(i, b.decode()) for i, b in enumerate(raws)], "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_removed, r.kept_sha256) for r in long_repeats.removal_digests(docs, 400).collect()}
+    windows = [[hash(b[i : i + 400]) for i in range(len(b) - 399)] for b in raws]
+    count = Counter(x for each in windows for x in each)
+    for doc_id, (b, each) in enumerate(zip(raws, windows)):
+        gone = np.zeros(len(b), bool)
+        for i, x in enumerate(each):
+            if count[x] > 1:
+                gone[i : i + 400] = True
+        assert got[doc_id] == (gone.sum(), sha(np.frombuffer(b, np.uint8)[~gone].tobytes())), doc_id
+
+
+def test_words_quoted_by_many_fit_any_automaton(spark, monkeypatch):
+    class Bounded(substring_dedup.SuffixAutomaton):
+        held = 0
+
+        def add(self, words, rank):
+            self.held += sum(map(len, words))
+            assert self.held < 1.5 * SHARD_BYTES
+            automaton.add(self, words, rank)
+
+    automaton = substring_dedup.SuffixAutomaton
+    monkeypatch.setattr(substring_dedup, "SuffixAutomaton", Bounded)
+    texts = quoting(30000, 12, 12, " ".join(RNG.choices(WORDS, k=14)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_removed, r.kept_sha256) for r in substring_dedup.removal_digests(docs, 13).collect()}
+    seen = set()
+    for doc_id, text in enumerate(texts):
+        w = text.split()
+        each = [tuple(w[i : i + 13]) for i in range(len(w) - 12)]
+        gone = {i + k for i, x in enumerate(each) if x in seen for k in range(13)}
+        seen.update(each)
+        assert got[doc_id] == (len(gone), sha(" ".join(x for i, x in enumerate(w) if i not in gone).encode())), doc_id
+
+
 def test_components_of_near_fingerprints(docs):
     got = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     prints = {d: int(r.fingerprint, 16) for d, r in got.items()}

@@ -94,6 +94,7 @@ class Anchors(NamedTuple):
     A window reaches at least half of what the anchor leaves it to the left or to the
     right; ``left`` and ``right`` are hashes of the anchor with that much on one side, or 0
     if no window reaches so far.  Stretches with a window in common share one of them.
+    ``runs`` has a hash for the run at every place.
     """
 
     text: np.ndarray
@@ -103,6 +104,7 @@ class Anchors(NamedTuple):
     right: np.ndarray
     first: np.ndarray
     windows: np.ndarray
+    runs: np.ndarray
 
 
 def find_anchors(values: np.ndarray, ends: np.ndarray, window: int, run: int) -> Anchors:
@@ -143,4 +145,4 @@ def find_anchors(values: np.ndarray, ends: np.ndarray, window: int, run: int) ->
     left[far] = span_hashes(hashes, run, at[far] - half, half + run) >> np.uint64(32) | np.uint64(1)
     far = at + run + half <= last + window
     right[far] = span_hashes(hashes, run, at[far], half + run) >> np.uint64(32) | np.uint64(1)
-    return Anchors(text, hashes[at], stretch, left, right, first, number)
+    return Anchors(text, hashes[at], stretch, left, right, first, number, hashes)

@@ -7,7 +7,9 @@ Documents are written as blocks of a few megabytes to the shared folder.  Then:
 2. for each anchor, all blocks' entries meet.  A stretch that is found again as a whole is
    settled.  Where different stretches of an anchor agree on one side of it far enough to
    share a window, one text of each is called for;
-3. an index of those texts tells which of their windows occur in another one;
+3. an index of those texts tells which of their windows occur in another one.  An anchor
+   with more texts than one index should hold has its windows' hashes dealt out instead,
+   so a passage that many documents quote in different surroundings is many tasks' work;
 4. every block collects the answers and marks its documents' windows.
 
 What is exchanged are hashes and the texts of stretches that differ; documents stay in
@@ -29,13 +31,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vantage.llm.anchors import BASE, find_anchors, mixed, word_hashes, word_spans
+from vantage.llm.anchors import BASE, find_anchors, mixed, span_hashes, word_hashes, word_spans
 from vantage.llm.staging import open_store, staged
 
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 1 << 20
-ENTRY = np.dtype([("anchor", "<u8"), ("stretch", "<u8"), ("low", "<i8"), ("left", "<u4"), ("right", "<u4")])
+ENTRY = np.dtype([("anchor", "<u8"), ("stretch", "<u8"), ("low", "<i8"), ("left", "<u4"), ("right", "<u4"), ("size", "<u4")])
 ANSWER = np.dtype([("entry", "<u4"), ("call", "u1"), ("low", "<i8")])
+WINDOW = np.dtype([("hash", "<u8"), ("low", "<i8")])
+SEND_TEXT, SEND_WINDOWS = 1, 2  # what an answer's ``call`` asks for
 LAST = np.iinfo(np.int64).max
 
 
@@ -68,6 +72,7 @@ class Block:
     entry: np.ndarray  # its place in ``entries``
     entries: np.ndarray
     bucket: np.ndarray  # per entry
+    runs: np.ndarray  # hashes of the runs of units
 
 
 def read_block(path: str, name: str, number: int, scheme: Scheme, buckets: int) -> Block:
@@ -93,17 +98,19 @@ def read_block(path: str, name: str, number: int, scheme: Scheme, buckets: int)
         rank = table["doc_id"].fill_null(LAST).to_numpy().astype(np.int64)[found.text]
     else:
         rank = np.arange(len(anchor)) + (number << 32)
+    last = found.first + found.windows + scheme.window - 2
+    size = spans[1][last] - spans[0][found.first] if scheme.words else last + 1 - found.first
     order = np.lexsort((rank, stretch, anchor))
     new = np.ones(len(order), bool)
     new[1:] = (anchor[order][1:] != anchor[order][:-1]) | (stretch[order][1:] != stretch[order][:-1])
     entry = np.empty(len(order), np.int64)
     entry[order] = np.cumsum(new) - 1
     entries = np.empty(int(new.sum()), ENTRY)
-    for field, values in (("anchor", anchor), ("stretch", stretch), ("low", rank), ("left", found.left), ("right", found.right)):
+    for field, values in (("anchor", anchor), ("stretch", stretch), ("low", rank), ("left", found.left), ("right", found.right), ("size", size)):
         entries[field] = values[order[new]]
     if not scheme.earlier_documents:  # a stretch twice in a block is settled: no rank is below none
         entries["low"][np.bincount(entry, minlength=len(entries)) > 1] = -1
-    return Block(table, data, raw, spans, ends, found.first, found.windows, rank, entry, entries, (entries["anchor"] >> np.uint64(20)) % np.uint64(buckets))
+    return Block(table, data, raw, spans, ends, found.first, found.windows, rank, entry, entries, (entries["anchor"] >> np.uint64(20)) % np.uint64(buckets), found.runs)
 
 
 def write_blocks(docs: DataFrame, folder: str) -> DataFrame:
@@ -172,8 +179,10 @@ def _settle(earlier_documents: bool) -> Callable[[pa.Table], pa.Table]:
         # so do further holders that are no later documents.
         call = (_shared(anchor[new], sorted_["left"][new]) | _shared(anchor[new], sorted_["right"][new]))[group_of]
         call &= new | (earlier_documents & (sorted_["low"] == low))
+        of_anchor = np.cumsum(np.append(False, anchor[1:] != anchor[:-1]))
+        large = np.bincount(of_anchor, sorted_["size"] * call)[of_anchor] > SHARD_BYTES
         answer = np.empty(len(all_), ANSWER)
-        answer["entry"], answer["call"], answer["low"] = places[order], call, low
+        answer["entry"], answer["call"], answer["low"] = places[order], np.where(large, SEND_WINDOWS, SEND_TEXT) * call, low
         tell = call | (copies > 1)  # a block knows its own entries
         by_block = list(_rows(owner[order][tell], len(blocks), answer[tell]))
         return pa.table({"block": pa.array([int(blocks[b]) for b, _, _ in by_block], pa.int64()), "kind": pa.array([1] * len(by_block), pa.int32()), "name": pa.array([None] * len(by_block), pa.string()), "data": pa.array([v.tobytes() for _, _, v in by_block], pa.binary())})
@@ -181,6 +190,31 @@ def _settle(earlier_documents: bool) -> Callable[[pa.Table], pa.Table]:
     return run
 
 
+def _lowest(windows: np.ndarray, earlier_documents: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Each hash once, with the lowest rank that has it, and every window's place among them.
+
+    Where documents' order doesn't count, a hash that occurs twice gets a rank below all.
+    """
+    hashes, place, copies = np.unique(windows["hash"], return_inverse=True, return_counts=True)
+    out = np.empty(len(hashes), WINDOW)
+    out["hash"], out["low"] = hashes, LAST
+    np.minimum.at(out["low"], place, windows["low"])
+    if not earlier_documents:
+        out["low"][copies > 1] = -1
+    return out, place
+
+
+def _settle_windows(group: pa.Table, earlier_documents: bool) -> pa.Table:
+    """Step 3 for one bucket of window hashes: tell each block which of its windows have a lower rank elsewhere."""
+    parts = [np.frombuffer(x.as_py(), WINDOW) for x in group["text"]]
+    lowest, place = _lowest(np.concatenate(parts), earlier_documents)
+    told = []
+    for part, at in zip(parts, np.split(place, np.cumsum([len(p) for p in parts])[:-1])):
+        told.append(lowest[at][lowest["low"][at] < part["low"]].tobytes())
+    blocks = [(b, d) for b, d in zip(group["block"].to_pylist(), told) if d]
+    return pa.table({"block": pa.array([b for b, _ in blocks], pa.int64()), "kind": pa.array([3] * len(blocks), pa.int32()), "name": pa.array([None] * len(blocks), pa.string()), "data": pa.array([d for _, d in blocks], pa.binary())})
+
+
 ANSWERS = "block long, kind int, name string, data binary"
 
 
@@ -216,14 +250,19 @@ def mark_repeats(
 
     def send_texts(group: pa.Table) -> pa.Table:
         number, block, answer = _opened(group, folder, scheme, buckets)
-        called = answer["entry"][answer["call"] == 1]
-        holder = np.full(len(block.entries), -1)
-        by_rank = np.argsort(-block.rank, kind="stable")
-        holder[block.entry[by_rank]] = by_rank  # the occurrence of lowest rank is written last
+        called = answer["entry"][answer["call"] == SEND_TEXT]
+        holder = _holders(block)
         texts = [_stretch(block, int(holder[e]), scheme) for e in called.tolist()]
-        return pa.table({"bucket": pa.array(block.bucket[called].astype(np.int64)), "block": pa.array([number] * len(called), pa.int64()), "entry": pa.array(called.astype(np.int64)), "anchor": pa.array(block.entries["anchor"][called].astype(np.int64)), "rank": pa.array(block.entries["low"][called]), "text": pa.array(texts, pa.binary())})
+        sent = pa.table({"bucket": pa.array(block.bucket[called].astype(np.int64)), "block": pa.array([number] * len(called), pa.int64()), "entry": pa.array(called.astype(np.int64)), "anchor": pa.array(block.entries["anchor"][called].astype(np.int64)), "rank": pa.array(block.entries["low"][called]), "text": pa.array(texts, pa.binary())})
+        windows, _ = _lowest(_windows(block, answer, scheme)[2], scheme.earlier_documents)
+        parts = list(_rows((windows["hash"] >> np.uint64(20)) % np.uint64(buckets), buckets, windows))
+        none = pa.nulls(len(parts), pa.int64())
+        # Buckets of window hashes are numbered after those of anchors.
+        return pa.concat_tables([sent, pa.table({"bucket": pa.array([buckets + b for b, _, _ in parts], pa.int64()), "block": pa.array([number] * len(parts), pa.int64()), "entry": none, "anchor": none, "rank": none, "text": pa.array([v.tobytes() for _, _, v in parts], pa.binary())})])
 
     def match(group: pa.Table) -> pa.Table:
+        if group["bucket"][0].as_py() >= buckets:
+            return _settle_windows(group, scheme.earlier_documents)
         blocks, entry, ranks = (group[c].to_numpy() for c in ("block", "entry", "rank"))
         found = []
         for shard in _shards(group["anchor"].to_numpy(), pc.binary_length(group["text"]).to_numpy()):
@@ -240,6 +279,8 @@ def mark_repeats(
         low[answer["entry"]] = answer["low"]
         whole = block.rank > low[block.entry]
         single = np.concatenate([np.frombuffer(d, "<u4").reshape(-1, 2) for k, d in zip(group["kind"].to_pylist(), group["data"].to_pylist()) if k == 2] or [np.zeros((0, 2), np.uint32)]).astype(np.int64)
+        told = np.concatenate([np.zeros(0, WINDOW), *(np.frombuffer(d, WINDOW) for k, d in zip(group["kind"].to_pylist(), group["data"].to_pylist()) if k == 3)])
+        single = np.concatenate([single, _repeated(*_windows(block, answer, scheme), told, scheme.earlier_documents)])
         single = single[np.argsort(single[:, 0], kind="stable")]
         begin, end = (np.searchsorted(single[:, 0], block.entry, side) for side in ("left", "right"))
         number = np.where(whole, 0, end - begin)  # repeated windows of the anchors that aren't repeated as a whole
@@ -264,6 +305,35 @@ def _opened(group: pa.Table, folder: str, scheme: Scheme, buckets: int) -> tuple
     return rows[0]["block"], read_block(folder, name, rows[0]["block"], scheme, buckets), answer
 
 
+def _holders(block: Block) -> np.ndarray:
+    """For each entry, its occurrence of lowest rank."""
+    holder = np.full(len(block.entries), -1)
+    by_rank = np.argsort(-block.rank, kind="stable")
+    holder[block.entry[by_rank]] = by_rank  # the occurrence of lowest rank is written last
+    return holder
+
+
+def _windows(block: Block, answer: np.ndarray, scheme: Scheme) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All windows of the entries whose windows are called for: entry, place in its stretch, hash and rank."""
+    called = answer["entry"][answer["call"] == SEND_WINDOWS].astype(np.int64)
+    holder = _holders(block)[called]
+    number = block.windows[holder]
+    place = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
+    windows = np.empty(len(place), WINDOW)
+    windows["hash"] = span_hashes(block.runs, scheme.run, np.repeat(block.first[holder], number) + place, scheme.window)
+    windows["low"] = np.repeat(block.entries["low"][called], number)
+    return np.repeat(called, number), place, windows
+
+
+def _repeated(entry: np.ndarray, place: np.ndarray, windows: np.ndarray, told: np.ndarray, earlier_documents: bool) -> np.ndarray:
+    """Entry and place of the windows that a lower rank has, in this block or, as ``told``, in others."""
+    lowest, at = _lowest(windows, earlier_documents)
+    known = np.searchsorted(lowest["hash"], told["hash"])
+    lowest["low"][known] = told["low"]
+    repeated = lowest["low"][at] < windows["low"]
+    return np.column_stack([entry[repeated], place[repeated]])
+
+
 def _stretch(block: Block, occurrence: int, scheme: Scheme) -> bytes:
     """The text of all windows of an anchor."""
     first = block.first[occurrence]
