@@ -279,6 +279,14 @@ def test_edited_texts_and_neighbours(docs):
     assert len({r.fingerprint for r in got.values() if r.doc_id in (21, 28)}) == 1
 
 
+def test_the_number_of_repeats_counts(spark):
+    passage = " ".join(f"w{i}" for i in range(200))
+    texts = spark.createDataFrame([(n, " ".join([passage] * 2), " ".join([passage] * n)) for n in (2, 40)], "n int, a string, b string")
+    prints = order_minhash.add_fingerprint(order_minhash.add_fingerprint(texts, "a", "of_a"), "b", "of_b")
+    got = {r.n: r.near for r in prints.select("n", order_minhash.likeness("of_a", "of_b").alias("near")).collect()}
+    assert got[2] == 1 and got[40] < 0.1
+
+
 def test_empty_tables(spark, tmp_path):
     docs, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "doc_id long, quality int")
     for result in (substring_dedup.removal_digests(docs), long_repeats.removal_digests(docs), simhash.near_duplicates(docs), quality_rules.judge(docs, labels), licenses.scan(docs), order_minhash.fingerprints_of_edits(docs)):

@@ -1,8 +1,8 @@
 """Document fingerprints that notice the order of words: Order MinHash in SQL expressions.
 
-A document's runs of ``words_each`` words are hashed and dealt to ``BINS`` bins.  In each
-bin the two smallest count, repeated runs by their occurrence; they are put back in text
-order and hashed as a pair.  Documents alike in edit distance share such pairs, while the
+A document's runs of ``words_each`` words are hashed, repeated ones together with the number
+of their occurrence, and dealt to ``BINS`` bins.  In each bin the two smallest count; they
+are put back in text order and hashed as a pair.  Documents alike in edit distance share such pairs, while the
 same words in another order do not.
 """
 
@@ -23,14 +23,25 @@ def add_fingerprint(df: DataFrame, text: str, name: str, words_each: int = 3) ->
     Each keeps its bin in the top six bits.  Texts of fewer words count as one run; texts
     without words have an empty fingerprint.
     """
-    words, runs, picked = f"{name}_words", f"{name}_runs", f"{name}_picked"
+    words, runs, starts, numbered, picked = (f"{name}_{x}" for x in ("words", "runs", "starts", "numbered", "picked"))
     df = df.withColumn(words, F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != ""))
     last = F.greatest(F.size(words) - words_each, F.lit(0))
     # Sorting compares bin, then hash, then position: occurrences of a run stay in text order.
     run = lambda i: F.xxhash64(*(F.get(F.col(words), i + k) for k in range(words_each))).bitwiseAND(F.lit(~POSITION)).bitwiseOR(i.cast("long"))
     df = df.withColumn(runs, F.when(F.size(words) == 0, F.array().cast("array<long>")).otherwise(F.sort_array(F.transform(F.sequence(F.lit(0), last), run)))).drop(words)
+    hash_of = lambda x: x.bitwiseAND(F.lit(~POSITION))
+    is_first = lambda x, i: (i == 0) | (hash_of(F.get(F.col(runs), F.greatest(i - 1, F.lit(0)))) != hash_of(x))
+    df = df.withColumn(starts, F.array_compact(F.transform(runs, lambda x, i: F.when(is_first(x, i), i))))
+
+    def again(start: Column, i: Column) -> Column:
+        """The further occurrences of the run whose first is at ``start``, each with a hash of its own."""
+        end = F.coalesce(F.get(F.col(starts), i + 1), F.size(runs))
+        occurrence = lambda at: hash_of(F.xxhash64(hash_of(F.get(F.col(runs), at)), at - start)).bitwiseOR(F.get(F.col(runs), at).bitwiseAND(F.lit(POSITION)))
+        return F.when(end > start + 1, F.transform(F.sequence(start + 1, end - 1), occurrence))
+
+    df = df.withColumn(numbered, F.sort_array(F.concat(F.filter(runs, is_first), F.flatten(F.array_compact(F.transform(starts, again)))))).drop(runs, starts)
     bin_of = lambda x: F.shiftright(x, BIN_SHIFT)
-    df = df.withColumn(picked, F.filter(runs, lambda x, i: (i < 2) | (bin_of(F.get(F.col(runs), F.greatest(i - 2, F.lit(0)))) != bin_of(x)))).drop(runs)
+    df = df.withColumn(picked, F.filter(numbered, lambda x, i: (i < 2) | (bin_of(F.get(F.col(numbered), F.greatest(i - 2, F.lit(0)))) != bin_of(x)))).drop(numbered)
 
     def pair(x: Column, i: Column) -> Column:
         mate = F.get(F.col(picked), i + 1)
