@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vantage.llm import licenses, long_repeats, order_minhash, packing, quality_rules, sentence_pieces, simhash, substring_dedup, token_archive, warc
+from vantage.llm import importance, licenses, long_repeats, order_minhash, packing, quality_rules, sentence_pieces, simhash, substring_dedup, token_archive, warc
 from vantage.llm.tokenizing import read_tokenizer
 from vantage.session import fresh_dir, read_table
 
@@ -89,3 +89,8 @@ def repeated_words_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without the 400-byte strings that occur elsewhere."""
     return long_repeats.removal_digests(read_table(spark, tables_dir, "documents"), window=400)
+
+
+def target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document by its likeness to the benchmark texts and rank the tenth that is drawn."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
