@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vantage.llm import importance, licenses, long_repeats, order_minhash, packing, quality_rules, sentence_pieces, simhash, substring_dedup, token_archive, warc
+from vantage.llm import disclosure, importance, licenses, long_repeats, order_minhash, packing, quality_rules, sentence_pieces, simhash, substring_dedup, token_archive, warc
 from vantage.llm.tokenizing import read_tokenizer
 from vantage.session import fresh_dir, read_table
 
@@ -94,3 +94,11 @@ def repeated_bytes_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def target_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document by its likeness to the benchmark texts and rank the tenth that is drawn."""
     return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, and the words that reveal it."""
+    found = disclosure.sanitise(read_table(spark, tables_dir, "documents"))
+    counts = (F.size(kind).cast("long").alias(f"n_{kind}") for kind in disclosure.PATTERNS)
+    digest = F.sha2(disclosure.span_list(tuple(disclosure.PATTERNS)), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), disclosure.span_list(disclosure.KINDS).alias("spans"))
