@@ -149,18 +149,25 @@ def capture_delay_histogram(obs: DataFrame) -> DataFrame:
     return obs.groupBy("country", delay.alias("delay_days")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def latest_capture_per_day(obs: DataFrame) -> DataFrame:
-    """One row per (country, video_id, trending_date): the latest capture.
+def capture_order() -> Column:
+    """Sorts the captures of one video, country and list date, the one that counts first.
 
-    Ties on capture time go to the larger view count, then to the category that
-    sorts first (null last).  ``min_by`` keeps this a partial aggregation.
+    That is the latest; ties go to the larger view count, then to the category that sorts
+    first (null last).
     """
-    order_key = F.struct(
+    return F.struct(
         (-F.unix_micros("collected_at")).alias("t"), (-F.col("views")).alias("v"),
         F.col("category").isNull().alias("n"), F.col("category").alias("c"),
     )
+
+
+def latest_capture_per_day(obs: DataFrame) -> DataFrame:
+    """One row per (country, video_id, trending_date): the latest capture, by :func:`capture_order`.
+
+    ``min_by`` keeps this a partial aggregation.
+    """
     picked = obs.groupBy(*SERIES_KEY, "trending_date").agg(
-        F.min_by(F.struct("views", "category", "collected_at"), order_key).alias("r")
+        F.min_by(F.struct("views", "category", "collected_at"), capture_order()).alias("r")
     )
     return picked.select(*SERIES_KEY, "trending_date", "r.views", "r.category", "r.collected_at")
 

@@ -220,6 +220,11 @@ ranked AS (
 )
 SELECT country, video_id, trending_date, views, category, collected_at FROM ranked WHERE r = 1"""
 
+# What the incrementally kept totals of vantage.streaming.daily_totals hold after all deliveries.
+TRENDING_DAILY_TOTALS_SQL = f"""SELECT trending_date, country, category, CAST(count(*) AS BIGINT) AS videos,
+       CAST(sum(views) AS DECIMAL(38, 0)) AS views
+FROM ({TRENDING_SNAPSHOT_DEDUP_SQL}) GROUP BY ALL"""
+
 
 def view_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each (country, video) series as a date-ordered array of (trending_date, views)."""

@@ -1,16 +1,14 @@
-"""A keyed table of each video's latest trending state, merged batch by batch.
+"""A keyed table of each video's latest trending state, merged delivery by delivery.
 
 The table holds one row per (country, video_id).  Every field merges by an
 idempotent rule — earliest and latest date by min and max, the distinct dates
 by set union (bounded by the calendar), the latest state by the maximum of
 (trending_date, collected_at, views) — so the result does not depend on how
-rows are split into batches, and merging the same batch twice changes nothing.
+rows are split into deliveries, and merging the same one twice changes nothing.
 
-Each merge writes a complete new version of the table into ``v=<batch id>``
-and only then a commit marker; readers take the highest committed version, so
-a merge interrupted half-way is invisible and is simply redone.  Driven by a
-stream with ``foreachBatch``, the stream checkpoint records which deliveries
-were merged, and a restart resumes after the last one.
+Each delivery writes only its own keys (see :mod:`vantage.streaming.runs`).
+Driven by a stream, the stream checkpoint records which deliveries were merged,
+and a restart resumes after the last one.
 """
 
 from __future__ import annotations
@@ -20,11 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from vantage.shipping import ship_by_value
 from vantage.sources import trending as src
+from vantage.streaming.runs import KeyedTable, RunStore, merge_stream
 
 KEY = ["country", "video_id"]
-STATE_COLUMNS = ["country", "video_id", "first_date", "last_date", "dates", "latest"]
 
 
 def _partial(obs: DataFrame) -> DataFrame:
@@ -46,73 +43,33 @@ def _merge(states: DataFrame) -> DataFrame:
     )
 
 
-def _committed_versions(spark: SparkSession, target: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{target}/_commits")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    return sorted(int(st.getPath().getName()) for st in fs.listStatus(path) if st.getPath().getName().isdigit())
+def _store(spark: SparkSession, target: str) -> RunStore:
+    return RunStore(spark, target, {"states": KeyedTable(KEY, _merge)})
 
 
-def _mark_committed(spark: SparkSession, target: str, version: int) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{target}/_commits/{version}")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.create(path, True).close()
-
-
-def read_state(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """The latest committed version of the merge state (below ``before`` if given), or None."""
-    versions = [v for v in _committed_versions(spark, target) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{target}/v={versions[-1]}")
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, target: str, version: int) -> None:
-    """Merge one delivery of clean observations into the table at ``target`` as version ``version``."""
-    incoming = _partial(batch)
-    # Start from the state before this version, so that running the same version again (after a
-    # restart) rebuilds it from the same input instead of reading the folder it overwrites.
-    current = read_state(spark, target, before=version)
-    states = incoming if current is None else current.select(*STATE_COLUMNS).unionByName(incoming)
-    _merge(states).write.mode("overwrite").parquet(f"{target}/v={version}")
-    _mark_committed(spark, target, version)
+def merge_batch(spark: SparkSession, batch: DataFrame, target: str, delivery: int) -> None:
+    """Merge one delivery of clean observations into the table at ``target``, unless it has been merged already."""
+    store = _store(spark, target)
+    if delivery > store.last_delivery:
+        store.add("states", _partial(batch))
+        store.commit(delivery)
 
 
 def latest_state(spark: SparkSession, target: str) -> DataFrame:
     """The keyed table: ``country, video_id, first_date, last_date, days, views, collected_at``."""
-    state = read_state(spark, target)
+    state = _store(spark, target).read("states")
     if state is None:
-        raise ValueError(f"no merged version under {target}")
+        raise ValueError(f"no merged delivery under {target}")
     return state.select(
         *KEY, "first_date", "last_date", F.size("dates").cast("bigint").alias("days"),
         F.col("latest.views").alias("views"), F.col("latest.collected_at").alias("collected_at"),
     )
 
 
-def upsert_stream(
-    spark: SparkSession, source_dir: str, schema: StructType, target: str, checkpoint: str,
-    available_now: bool = True, max_files: int | None = None, wait: bool = True,
-) -> StreamingQuery:
-    """Merge every delivery landing in ``source_dir`` (``trending_videos``-shaped rows) into ``target``."""
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    clean = src.clean_trending(reader.parquet(source_dir))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, batch, target, batch_id)
-
-    writer = clean.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    q = writer.start()
-    if wait:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError("upsert stream failed") from q.exception()
-    return q
-
+def upsert_stream(spark: SparkSession, source_dir: str, schema: StructType, target: str, checkpoint: str, **options) -> StreamingQuery:
+    """Merge every delivery landing in ``source_dir`` (``trending_videos``-shaped rows) into ``target``.
 
-ship_by_value(__name__)
+    ``options`` are those of :func:`vantage.streaming.runs.merge_stream`.
+    """
+    merge = lambda batch, number: merge_batch(batch.sparkSession, batch, target, number)
+    return merge_stream(spark, source_dir, schema, checkpoint, src.clean_trending, merge, **options)
