@@ -11,7 +11,7 @@ TRENDING = [
     "clean_trending", "trending_rejects", "category_overlap", "category_overlap_with_zero",
     "category_overlap_matrix", "shared_trending_pairs", "category_conflicts", "distinct_videos_by_category",
     "view_series", "first_two_views", "view_jump", "view_jump_numeric_ties", "trending_streaks", "daily_view_deltas",
-    "trend_spread_lag", "capture_delay_histogram",
+    "trend_spread_lag", "capture_delay_histogram", "category_overlap_trend", "view_jump_by_category", "trending_view_impact",
 ]
 DIGITS = [
     "image_classes", "labeled_images", "image_rejects", "duplicate_images", "knn_neighbors", "knn_predictions",

@@ -22,22 +22,6 @@ def fold_change(first: Column | str, second: Column | str) -> Column:
     return F.try_divide(_col(second).cast("double"), _col(first).cast("double"))
 
 
-def double_array(cols: Sequence[str]) -> Column:
-    """Pack numeric columns, in the given order, into one ``array<double>`` (one SQL expression)."""
-    return F.expr("array(" + ", ".join(f"CAST(`{c}` AS DOUBLE)" for c in cols) + ")")
-
-
-def assemble_features(df, cols: Sequence[str], out_col: str = "features"):
-    """Add ``out_col``: the numeric columns packed, unscaled and in order, into an ``array<double>``."""
-    return df.withColumn(out_col, double_array(cols))
-
-
-def euclidean_distance(a: Column | str, b: Column | str) -> Column:
-    """Square root of the summed squared element differences of two equal-length arrays."""
-    squares = F.zip_with(_col(a), _col(b), lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, v: acc + v))
-
-
 def clip_negative(vec: Column | str) -> Column:
     """Replace every element that is not ``>= 0`` with 0.0.
 

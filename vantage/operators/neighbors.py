@@ -367,13 +367,6 @@ def neighbor_votes(neighbors: DataFrame, max_rank: int | None = None) -> DataFra
     )
 
 
-def collect_neighbor_labels(neighbors: DataFrame) -> DataFrame:
-    """Each query's neighbour labels, nearest first."""
-    return neighbors.groupBy("test_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "label"))), lambda e: e["label"]).alias("labels")
-    )
-
-
 def knn_predict(
     train: DataFrame, test: DataFrame, k: int = 5, **kwargs
 ) -> DataFrame:

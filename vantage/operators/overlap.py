@@ -21,41 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vantage.functions.arrays import share_percent
+from vantage.functions.text import parse_list_date
 
 # The ten country codes of the trending lists, in the order used for bit masks.
 LIST_COUNTRIES = ["US", "GB", "CA", "DE", "FR", "IN", "JP", "KR", "MX", "RU"]
 
 
-def filter_country(df: DataFrame, country: str) -> DataFrame:
-    """Rows of one country, matched exactly (case and spaces count)."""
-    return df.where(F.col("country") == F.lit(country))
-
-
-def project_trending(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Narrow observations to the given columns (e.g. category and video, or country, video, date and views)."""
-    return df.select(*columns)
-
-
-def distinct_pairs(df: DataFrame) -> DataFrame:
-    """Distinct (category, video_id) pairs of rows with a category."""
-    return df.where(F.col("category").isNotNull()).select("category", "video_id").distinct()
-
-
-def count_by_category(pairs: DataFrame) -> DataFrame:
-    """Number of pairs per category, as ``total``."""
-    return pairs.groupBy("category").agg(F.count(F.lit(1)).alias("total"))
-
-
-def intersect_pairs(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Distinct (category, video_id) pairs present in both inputs."""
-    return a.select("category", "video_id").intersect(b.select("category", "video_id"))
-
-
-def join_category_counts(totals: DataFrame, shared: DataFrame) -> DataFrame:
-    """Inner join of per-category totals with per-category shared counts."""
-    return totals.join(shared, "category", "inner")
-
-
 def pair_flags(df: DataFrame, first: str, second: str) -> DataFrame:
     """One row per (category, video_id) seen in either country, with membership flags."""
     return (
@@ -92,6 +63,22 @@ def category_overlap(
     return per_category.select("category", "total", share_percent("shared", "total").alias("percentage"))
 
 
+def category_overlap_trend(raw: DataFrame, first: str = "GB", second: str = "US") -> DataFrame:
+    """Category overlap by the week (from Monday) in which the first country first listed the video.
+
+    ``raw`` holds list dates as text; pairs without a readable first-country date are left
+    out.  A pair is shared if the second country ever lists it.  Returns ``week_start,
+    category, total, shared, percentage``.
+    """
+    in_first = F.col("country") == F.lit(first)
+    pairs = raw.where(F.col("category").isNotNull() & F.col("country").isin(first, second)).groupBy("category", "video_id").agg(
+        F.min(F.when(in_first, parse_list_date("trending_date"))).alias("first_date"), F.bool_or(~in_first).alias("in_second"))
+    week = F.trunc("first_date", "week").alias("week_start")
+    weekly = pairs.where(F.col("first_date").isNotNull()).groupBy(week, "category").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if("in_second").alias("shared"))
+    return weekly.withColumn("percentage", share_percent("shared", "total"))
+
+
 def category_overlap_matrix(df: DataFrame, countries: Sequence[str] = LIST_COUNTRIES) -> DataFrame:
     """Category overlap for every ordered pair of distinct countries.
 

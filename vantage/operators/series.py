@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from vantage.functions.arrays import fold_change
 from vantage.functions.text import count_text, utc_date
-from vantage.operators.ranking import rank_within
+from vantage.operators.ranking import median_within, rank_within
+from vantage.session import reliable_checkpoint
 
 SERIES_KEY = ["country", "video_id"]
 
@@ -106,6 +107,38 @@ def view_jump(obs: DataFrame, min_fold: float = 10.0, tie_break: str = "text", t
     return rank_within_country(filter_fold(firsts, min_fold)).select("country", "video_id", "fold", "rank")
 
 
+def view_impact(obs: DataFrame, min_fold: float = 10.0) -> DataFrame:
+    """Per country, how views change between a video's first two observations.
+
+    Of the series with two observations and a first count above zero, ``series`` is the
+    number, ``grew`` and ``jumped`` count those whose second count is above the first and
+    at least ``min_fold`` times it, and ``median_fold`` is the exact middle of second over first.
+    """
+    first_two = first_two_observations(obs).where(F.col("first_views") > 0)
+    folds = reliable_checkpoint(first_two.select(*SERIES_KEY, fold_change("first_views", "second_views").alias("fold")))
+    counts = folds.groupBy("country").agg(
+        F.count(F.lit(1)).alias("series"), F.count_if(F.col("fold") > 1).alias("grew"), F.count_if(F.col("fold") >= min_fold).alias("jumped"))
+    medians = median_within(folds, "country", "fold", ["video_id"]).withColumnRenamed("median", "median_fold")
+    # Stacked rather than joined: both have one row per country, null included.
+    both = counts.unionByName(medians, allowMissingColumns=True)
+    return both.groupBy("country").agg(*(F.max(c).alias(c) for c in ("series", "grew", "jumped", "median_fold")))
+
+
+def view_jump_by_category(obs: DataFrame, min_fold: float = 10.0) -> DataFrame:
+    """As :func:`view_jump`, ranked within country and category, which is that of the second observation.
+
+    Observations of one day with equal counts are ordered by category, null last.
+    """
+    w = Window.partitionBy(*SERIES_KEY).orderBy("trending_date", count_text("views"), F.asc_nulls_last("category"))
+    top = obs.select(*SERIES_KEY, "views", "category", F.row_number().over(w).alias("_pos")).where(F.col("_pos") <= 2)
+    first, second = F.col("_pos") == 1, F.col("_pos") == 2
+    pairs = top.groupBy(*SERIES_KEY).agg(
+        F.max(F.when(first, F.col("views"))).alias("first_views"), F.max(F.when(second, F.col("views"))).alias("second_views"),
+        F.max(F.when(second, F.col("category"))).alias("category"))
+    jumped = filter_fold(pairs, min_fold).withColumn("_list", F.struct("country", "category"))
+    return rank_within(jumped, "_list", [F.desc("fold"), F.desc("video_id")]).select("country", "category", "video_id", "fold", "rank")
+
+
 def trending_streaks(obs: DataFrame) -> DataFrame:
     """Runs of consecutive calendar days per (country, video_id)."""
     days = obs.select(*SERIES_KEY, "trending_date").distinct()

@@ -102,6 +102,17 @@ JOIN (SELECT DISTINCT country FROM pairs) b ON a.country <> b.country
 LEFT JOIN pairs s ON s.country = b.country AND s.category = a.category AND s.video_id = a.video_id
 GROUP BY 1, 2, 3"""
 
+CATEGORY_OVERLAP_TREND_SQL = f"""
+WITH gb AS (
+  SELECT category, video_id, min(CASE WHEN regexp_full_match(trim(trending_date, {_WS}), '[0-9]{{2}}[.][0-9]{{2}}[.][0-9]{{2}}')
+         THEN CAST(try_strptime('20' || trim(trending_date, {_WS}), '%Y.%d.%m') AS DATE) END) AS first_date
+  FROM trending_videos WHERE category IS NOT NULL AND country = 'GB' GROUP BY ALL
+),
+us AS (SELECT DISTINCT category, video_id, true AS shared FROM trending_videos WHERE category IS NOT NULL AND country = 'US')
+SELECT CAST(date_trunc('week', first_date) AS DATE) AS week_start, category, CAST(count(*) AS BIGINT) AS total,
+       CAST(count(shared) AS BIGINT) AS shared, CAST(count(shared) AS DOUBLE) / count(*) * 100 AS percentage
+FROM gb LEFT JOIN us USING (category, video_id) WHERE first_date IS NOT NULL GROUP BY ALL"""
+
 CATEGORY_CONFLICTS_SQL = f"""
 SELECT trim(video_id, {_WS}) AS video_id, list_sort(list_distinct(list(category))) AS categories,
        CAST(count(DISTINCT country) AS BIGINT) AS countries
@@ -128,6 +139,11 @@ def category_overlap_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overlap.category_overlap_matrix(_videos(spark, tables_dir))
 
 
+def category_overlap_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category overlap of GB against US by the calendar week in which GB first listed the video."""
+    return overlap.category_overlap_trend(_videos(spark, tables_dir), "GB", "US")
+
+
 def shared_trending_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (category, video) pairs trending in both GB and US."""
     return overlap.shared_pairs(_videos(spark, tables_dir), "GB", "US")
@@ -220,6 +236,26 @@ ranked AS (
 )
 SELECT country, video_id, trending_date, views, category, collected_at FROM ranked WHERE r = 1"""
 
+TRENDING_VIEW_IMPACT_SQL = _first_two_sql("CAST(views AS VARCHAR)") + """,
+folds AS (SELECT country, CAST(second_views AS DOUBLE) / first_views AS fold FROM firsts WHERE first_views > 0)
+SELECT country, CAST(count(*) AS BIGINT) AS series, CAST(count(*) FILTER (WHERE fold > 1) AS BIGINT) AS grew,
+       CAST(count(*) FILTER (WHERE fold >= 10) AS BIGINT) AS jumped, median(fold) AS median_fold
+FROM folds GROUP BY country"""
+
+VIEW_JUMP_BY_CATEGORY_SQL = f"""WITH {CLEAN_TRENDING_CTE},
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY country, video_id
+            ORDER BY trending_date, CAST(views AS VARCHAR), category ASC NULLS LAST) AS pos
+  FROM clean
+),
+jumps AS (
+  SELECT b.country, b.category, b.video_id, CAST(b.views AS DOUBLE) / a.views AS fold
+  FROM ordered a JOIN ordered b ON a.country = b.country AND a.video_id = b.video_id AND a.pos = 1 AND b.pos = 2
+  WHERE a.views > 0 AND CAST(b.views AS DOUBLE) / a.views >= 10
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY country, category ORDER BY fold DESC, video_id DESC) AS INTEGER) AS rank
+FROM jumps"""
+
 # What the incrementally kept totals of vantage.streaming.daily_totals hold after all deliveries.
 TRENDING_DAILY_TOTALS_SQL = f"""SELECT trending_date, country, category, CAST(count(*) AS BIGINT) AS videos,
        CAST(sum(views) AS DECIMAL(38, 0)) AS views
@@ -246,6 +282,16 @@ def view_jump_numeric_ties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.view_jump(_clean(spark, tables_dir), tie_break="numeric")
 
 
+def trending_view_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, series whose views grew or jumped after their first listing, and the median change."""
+    return series.view_impact(_clean(spark, tables_dir))
+
+
+def view_jump_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`view_jump`, ranked within country and category."""
+    return series.view_jump_by_category(_clean(spark, tables_dir))
+
+
 def trending_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive trending days per (country, video)."""
     return series.trending_streaks(_clean(spark, tables_dir))
