@@ -33,7 +33,7 @@ screen without changing a single neighbour.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -196,9 +196,9 @@ def row_bytes(df: DataFrame, dim: int, sdim: int | None) -> int:
     return {"byte": 5, "short": 6, "integer": 8}.get(element, 8) * dim + 8 * ((sdim or 0) + 2)
 
 
-def _search_matrices(
+def search_matrices(
     q_ids: np.ndarray, q_labels: np.ndarray, Q: np.ndarray, t_ids: np.ndarray, t_labels: np.ndarray, T: np.ndarray,
-    k: int, Qs: np.ndarray | None, Ts: np.ndarray | None, shortlist: int | None,
+    k: int, Qs: np.ndarray | None = None, Ts: np.ndarray | None = None, shortlist: int | None = None,
 ) -> pa.RecordBatch:
     """The kernel's result; an exact search over integer rows is screened in float32."""
     tol = 1e-7
@@ -227,7 +227,7 @@ def _broadcast_search(train: DataFrame, test: DataFrame, k: int, dim: int, sdim:
                 continue
             ids, labels = b.column(0).to_numpy(zero_copy_only=False).astype(np.int64), _as_f64(b.column(1))
             qs = row_matrix(b.column(b.schema.get_field_index("_s")), sdim) if sdim else None
-            yield _search_matrices(ids, labels, row_matrix(b.column(2), dim), m["ids"], m["labels"], m["X"], k, qs, screen, shortlist)
+            yield search_matrices(ids, labels, row_matrix(b.column(2), dim), m["ids"], m["labels"], m["X"], k, qs, screen, shortlist)
 
     return spread(test).mapInArrow(search, NEIGHBOR_SCHEMA)
 
@@ -236,7 +236,7 @@ def search_tile(queries: pa.Table, block: pa.Table, k: int, dim: int, sdim: int
     """The nearest rows of one block of training rows for each of some queries."""
     if queries.num_rows == 0 or block.num_rows == 0:
         return pa.Table.from_batches([_result_batch(_empty_result())])
-    found = _search_matrices(
+    found = search_matrices(
         queries.column("_id").to_numpy().astype(np.int64), _as_f64(queries.column("_label")), row_matrix(queries.column("_x"), dim),
         block.column("_id").to_numpy().astype(np.int64), _as_f64(block.column("_label")), _native_matrix(block.column("_x"), dim),
         k,
@@ -367,6 +367,20 @@ def neighbor_votes(neighbors: DataFrame, max_rank: int | None = None) -> DataFra
     )
 
 
+def vote_accuracy(neighbors: DataFrame, ks: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
+    """How often the vote of the ``k`` nearest is right, for every k at once: ``by…, k, hits, queries``.
+
+    ``neighbors`` holds the nearest max(ks) of each query, per value of the ``by`` columns.
+    """
+    grouped = neighbors.groupBy(*by, "test_id").agg(
+        F.first("test_label").alias("test_label"), F.array_sort(F.collect_list(F.struct("rank", "label"))).alias("_nb"))
+    each = grouped.select(*by, "test_label", F.transform("_nb", lambda e: e["label"]).alias("_labels"), F.explode(F.array(*map(F.lit, ks))).alias("k"))
+    each = each.withColumn("_labels", F.slice("_labels", F.lit(1), F.col("k")))
+    seen, counts, top = _vote_parts(F.col("_labels"))
+    winner = F.element_at(F.filter(seen, lambda l, i: counts[i] == top), 1)
+    return each.groupBy(*by, "k").agg(F.count_if(winner == F.col("test_label")).alias("hits"), F.count(F.lit(1)).alias("queries"))
+
+
 def knn_predict(
     train: DataFrame, test: DataFrame, k: int = 5, **kwargs
 ) -> DataFrame:

@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -58,69 +58,93 @@ def _flat(col, dim: int) -> np.ndarray:
     return arr.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(len(arr), dim)
 
 
-def _gram_partials(dim: int):
+@dataclass
+class Moments:
+    """What the covariance of some rows is computed from; rows can be taken out again by subtraction."""
+
+    gram: np.ndarray
+    sums: np.ndarray
+    rows: int
+
+    def __sub__(self, other: Moments) -> Moments:
+        return Moments(self.gram - other.gram, self.sums - other.sums, self.rows - other.rows)
+
+    def __add__(self, other: Moments) -> Moments:
+        return Moments(self.gram + other.gram, self.sums + other.sums, self.rows + other.rows)
+
+    def covariance(self) -> np.ndarray:
+        """The sample covariance (divisor n − 1)."""
+        if self.rows < 2:
+            raise EmptyInput("at least two rows are needed for a covariance")
+        cov = (self.gram - np.outer(self.sums, self.sums) / self.rows) / (self.rows - 1)
+        return (cov + cov.T) / 2
+
+
+def _gram_partials(dim: int, folds: int):
     def partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((dim, dim))
-        sums = np.zeros(dim)
-        n = 0
+        held: dict[int, Moments] = {}
         for b in batches:
             if b.num_rows == 0:
                 continue
-            x = _flat(b.column(0), dim)
-            gram += x.T @ x
-            sums += x.sum(axis=0)
-            n += len(x)
-        if n == 0:
-            return
+            x, fold = _flat(b.column(0), dim), b.column(1).to_numpy()
+            for f in range(folds):
+                part = x if folds == 1 else x[fold == f]
+                if len(part):
+                    new = Moments(part.T @ part, part.sum(axis=0), len(part))
+                    held[f] = held[f] + new if f in held else new
         offsets = pa.array(np.arange(0, dim * dim + 1, dim, dtype=np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.arange(dim, dtype=np.int32)),
-                pa.ListArray.from_arrays(offsets, pa.array(gram.ravel())),
-                pa.array(sums),
-                pa.array(np.full(dim, n, dtype=np.int64)),
-            ],
-            names=["i", "g", "s", "n"],
-        )
+        for f, m in held.items():
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(dim, f, dtype=np.int32)),
+                    pa.array(np.arange(dim, dtype=np.int32)),
+                    pa.ListArray.from_arrays(offsets, pa.array(m.gram.ravel())),
+                    pa.array(m.sums),
+                    pa.array(np.full(dim, m.rows, dtype=np.int64)),
+                ],
+                names=["f", "i", "g", "s", "n"],
+            )
     return partials
 
 
-def covariance(df: DataFrame, features_col: str = "features") -> tuple[np.ndarray, int]:
-    """Sample covariance (divisor n − 1) of the feature arrays, and the row count."""
-    feats = df.select(F.col(features_col).alias("x"))
+def moments(df: DataFrame, features_col: str = "features", fold: Column | None = None, folds: int = 1) -> list[Moments]:
+    """The moments of the feature arrays in each of ``folds`` parts (``fold`` is 0, 1, …), from one pass over the rows."""
+    feats = df.select(F.col(features_col).alias("x"), (F.lit(0) if fold is None else fold).cast("int").alias("fold"))
     first = feats.select(F.size("x")).first()
     if first is None:
         raise EmptyInput("no rows to fit components on")
     dim = int(first[0])
     if dim > MAX_FEATURES:
         raise ValueError(f"{dim} features exceed the covariance limit of {MAX_FEATURES}")
-    # One partial Gram matrix (dim × dim) leaves each task.  They are summed in two stages, so that no
-    # task adds up one matrix row of every input split.
-    parts = feats.mapInArrow(_gram_partials(dim), "i int, g array<double>, s double, n long")
+    # One partial Gram matrix (dim × dim) a fold leaves each task.  They are summed in two stages, so
+    # that no task adds up one matrix row of every input split.
+    parts = feats.mapInArrow(_gram_partials(dim, folds), "f int, i int, g array<double>, s double, n long")
     summed = parts.withColumn("task_group", F.spark_partition_id() % GRAM_GROUPS)
-    for keys in (["i", "task_group"], ["i"]):
+    for keys in (["f", "i", "task_group"], ["f", "i"]):
         summed = summed.groupBy(*keys).agg(
             vector_to_array(Summarizer.sum(array_to_vector("g"))).alias("g"), F.sum("s").alias("s"), F.sum("n").alias("n")
         )
-    rows = sorted(summed.collect(), key=lambda r: r["i"])
-    gram = np.array([r["g"] for r in rows])
-    sums = np.array([r["s"] for r in rows])
-    n = int(rows[0]["n"])
-    if n < 2:
-        raise EmptyInput("at least two rows are needed for a covariance")
-    cov = (gram - np.outer(sums, sums) / n) / (n - 1)
-    return (cov + cov.T) / 2, n
+    out = [Moments(np.zeros((dim, dim)), np.zeros(dim), 0) for _ in range(folds)]
+    for r in summed.collect():
+        m = out[r["f"]]
+        m.gram[r["i"]], m.sums[r["i"]], m.rows = r["g"], r["s"], int(r["n"])
+    return out
 
 
-def fit_pca(train: DataFrame, d: int, features_col: str = "features") -> PcaFit:
-    """The ``d`` leading principal components of the training features."""
-    cov, n = covariance(train, features_col)
+def components(m: Moments, d: int) -> PcaFit:
+    """The ``d`` leading principal components of the rows with these moments."""
+    cov = m.covariance()
     if not 0 < d <= cov.shape[0]:
         raise ValueError(f"d must be between 1 and {cov.shape[0]}")
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1]
     values = np.clip(values[order], 0.0, None)
-    return PcaFit(components=np.ascontiguousarray(vectors[:, order[:d]]), eigenvalues=values, rows=n)
+    return PcaFit(components=np.ascontiguousarray(vectors[:, order[:d]]), eigenvalues=values, rows=m.rows)
+
+
+def fit_pca(train: DataFrame, d: int, features_col: str = "features") -> PcaFit:
+    """The ``d`` leading principal components of the training features."""
+    return components(moments(train, features_col)[0], d)
 
 
 def pca_transform(fit: PcaFit, df: DataFrame, features_col: str = "features", out_col: str = "features") -> DataFrame:

@@ -21,7 +21,9 @@ from vantage.functions.arrays import clip_negative
 from vantage.operators import metrics, models, pca
 from vantage.operators.cells import approximate_neighbors
 from vantage.operators.errors import EmptyInput
-from vantage.operators.neighbors import nearest_neighbors, neighbor_votes
+from vantage.operators.neighbors import nearest_neighbors, neighbor_votes, vote_accuracy
+from vantage.operators.ranking import rank_within
+from vantage.operators.tuning import cross_validate
 from vantage.session import read_table, reliable_checkpoint
 from vantage.sources import digits as src
 
@@ -241,18 +243,36 @@ def knn_sweep_accuracy(train: DataFrame, test: DataFrame, ds=SWEEP_DS, ks=SWEEP_
     top_d, top_k = max(ds), max(ks)
     ptrain, ptest = pca_pair(train, test, top_d)
     ptrain, ptest = reliable_checkpoint(ptrain), reliable_checkpoint(ptest)
-    parts = []
-    for d in ds:
-        sliced_train = ptrain.withColumn("features", F.slice("features", 1, d))
-        sliced_test = ptest.withColumn("features", F.slice("features", 1, d))
-        nb = reliable_checkpoint(neighbors(sliced_train, sliced_test, top_k, dims=(d, None)))
-        for k in ks:
-            votes = neighbor_votes(nb, max_rank=k)
-            parts.append(votes.select(
-                F.lit(d).alias("d"), F.lit(k).alias("k"),
-                (F.col("test_label") == F.col("prediction")).cast("double").alias("hit"),
-            ))
-    return reduce(DataFrame.unionByName, parts).groupBy("d", "k").agg(F.avg("hit").alias("accuracy"))
+    found = [
+        neighbors(*(p.withColumn("features", F.slice("features", 1, d)) for p in (ptrain, ptest)), top_k, dims=(d, None)).withColumn("d", F.lit(d))
+        for d in ds
+    ]
+    counts = vote_accuracy(reduce(DataFrame.unionByName, found), ks, ["d"])
+    return counts.select("d", "k", (F.col("hits") / F.col("queries")).alias("accuracy"))
+
+
+def tune_knn(train: DataFrame, test: DataFrame, ds=SWEEP_DS, ks=SWEEP_KS, folds: int = 5) -> DataFrame:
+    """Choose (d, k) by cross-validation on the training images, then measure the choice once on the test images.
+
+    The i-th training image by id is held out in fold ``i mod folds``.  Returns ``d, k,
+    cv_accuracy, chosen, test_accuracy``; the most accurate pair is chosen, ties going to the
+    lower d, then the lower k, and only its row has a test accuracy.  With fewer than two
+    images a fold, or none to test on, there are no rows or no test accuracy.
+    """
+    ordered = rank_within(train.withColumn("_all", F.lit(0)), "_all", [F.asc("image_id")], "_i")
+    images = reliable_checkpoint(ordered.select((F.col("_i") - 1).cast("long").alias("id"), ((F.col("_i") - 1) % folds).alias("fold"), F.col("label").cast("double").alias("label"), "features"))
+    spark = train.sparkSession
+    schema = "d int, k int, cv_accuracy double, chosen boolean, test_accuracy double"
+    if images.limit(2 * folds).count() < 2 * folds:
+        return spark.createDataFrame([], schema)
+    parts = pca.moments(images, fold=F.col("fold"), folds=folds)
+    # One row per setting reaches the driver, which has to pick one.
+    tried = {(r.d, r.k): r.hits / r.queries for r in cross_validate(images, parts, ds, ks).collect()}
+    d, k = min(tried, key=lambda pair: (-tried[pair], pair))
+    fit = pca.components(sum(parts[1:], parts[0]), d)
+    votes = neighbor_votes(nearest_neighbors(pca.pca_transform(fit, images), pca.pca_transform(fit, test), k, test_id="image_id", dims=(d, None)))
+    measured = votes.agg(F.avg((F.col("test_label") == F.col("prediction")).cast("double"))).first()[0]
+    return spark.createDataFrame([(*pair, a, pair == (d, k), measured if pair == (d, k) else None) for pair, a in sorted(tried.items())], schema)
 
 
 # --------------------------------------------------------------------------------------

@@ -233,8 +233,8 @@ def complete_images(rows: DataFrame) -> DataFrame:
     return whole.select(F.col("id").alias("image_id"), F.col("label").cast("int").alias("label"), "features")
 
 
-def read_images(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_images(spark: SparkSession, path: str, file_format: str = "parquet", as_double: bool = True) -> DataFrame:
     """Complete labelled images, ``image_id, label, features``, from a wide Parquet table or a label-first CSV."""
     if file_format == "csv":
         return complete_images(read_labeled_csv(spark, path))
-    return image_features(spark.read.parquet(path))
+    return image_features(spark.read.parquet(path), as_double=as_double)
