@@ -53,3 +53,35 @@ def test_pca_naive_bayes_accuracy_equals_numpy(spark, image_files):
     sums = np.array([a[train[:, 0] == c].sum(0) + 1 for c in (0, 1)])
     scores = b @ np.log(sums / sums.sum(1, keepdims=True)).T + np.log([0.5, 0.5])
     assert row.accuracy == np.mean(scores.argmax(1) == test[:, 0])
+
+
+def test_predictions_reproduce_the_report(spark, tmp_path):
+    """Made-up images of overlapping classes, so that every classifier errs; one class is missing from the test lines."""
+    rng = np.random.default_rng(8)
+    sides = {}
+    for name, classes, n in (("train", 3, 90), ("test", 2, 50)):
+        labels = rng.integers(0, classes, n)
+        pixels = np.clip(rng.normal(60 + 20 * labels[:, None], 30, (n, 60)), 0, 255).astype(int)
+        sides[name] = labels, pixels
+        lines = [",".join(map(str, [l, *p])) for l, p in zip(labels, pixels)]
+        (tmp_path / f"{name}.csv").write_text("\n".join(["5,,1"] * 2 + lines) + "\n")
+    out = str(tmp_path / "out")
+    report = jobs.run_classification(spark, str(tmp_path / "train.csv"), str(tmp_path / "test.csv"), out).collect()
+    assert len(report) == 9
+    labels, pixels = sides["train"]
+    logs = np.array([np.log((pixels[labels == c].sum(0) + 1) / (pixels[labels == c].sum() + 60)) for c in range(3)])
+    priors = np.log((np.bincount(labels) + 1) / (90 + 3))
+    naive = (sides["test"][1] @ logs.T + priors).argmax(1)
+    for name in jobs.CLASSIFIERS:
+        rows = sorted(spark.read.parquet(f"{out}/predictions/{name}").collect(), key=lambda r: r.image_id)
+        truth, guess = (np.array([r[c] for r in rows]) for c in ("label", "prediction"))
+        assert [r.image_id for r in rows] == list(range(2, 52)) and (truth == sides["test"][0]).all()
+        if name == "naive_bayes":
+            assert (guess == naive).all()
+        for r in (r for r in report if r.classifier == name):
+            hit = ((truth == r.label) & (guess == r.label)).sum()
+            precision, recall = (hit / n if n else 0.0 for n in ((guess == r.label).sum(), (truth == r.label).sum()))
+            assert (r.precision, r.recall, r.accuracy) == pytest.approx((precision, recall, (truth == guess).mean()))
+            assert r.f1 == pytest.approx(2 * precision * recall / (precision + recall) if hit else 0.0)
+    (tmp_path / "none.csv").write_text("")
+    assert jobs.run_classification(spark, str(tmp_path / "train.csv"), str(tmp_path / "none.csv"), f"{out}2", ["naive_bayes"]).count() == 0

@@ -20,9 +20,12 @@ def test_read_trending_csv_honours_quotes(spark, tmp_path):
         for vid, date, cat, views, country in [("v1", "17.14.11", "Music", "100", "GB"), ("v2", "17.02.12", "News", "7", "US")]:
             w.writerow([vid, date, 'A "quoted", title', "chan, inc", "10", cat, "t", '"a"|"b"', views,
                         "1", "2", "3", "http://x", "False", "False", "False", "line one, line two", country])
+    with open(path, "a") as f:  # a record of over 18 fields: the country is its last one
+        f.write("v3,17.14.11,t,c,10,Music,t,x,5,1,2,3,l,False,False,False,d,more,CA\nshort,17.14.11\n")
     raw = src.read_trending_csv(spark, str(path))
+    assert {r.video_id: r.country for r in raw.collect()} == {"v1": "GB", "v2": "US", "v3": "CA"}
     got = sorted((r.video_id, r.trending_date, r.category, r.views) for r in src.clean_trending(raw).collect())
-    assert got == [("v1", dt.date(2017, 11, 14), "Music", 100), ("v2", dt.date(2017, 12, 2), "News", 7)]
+    assert got == [("v1", dt.date(2017, 11, 14), "Music", 100), ("v2", dt.date(2017, 12, 2), "News", 7), ("v3", dt.date(2017, 11, 14), "Music", 5)]
 
 
 def test_read_labeled_csv(spark, tmp_path):
@@ -58,8 +61,40 @@ def test_split_csv_rows_align_across_uneven_splits(spark, tmp_path):
 
 def test_split_csv_with_a_missing_label_fails(spark, tmp_path):
     feats, labels = _write_pair(tmp_path, 300, drop_label=True)
-    with pytest.raises(Exception, match="different numbers of rows"):
-        digit_src.read_split_csv(spark, feats, labels).count()
+    with pytest.raises(ValueError, match="row counts differ"):
+        digit_src.read_split_csv(spark, feats, labels)
+
+
+def _write_batches(folder, lengths, width):
+    """Made-up files, one a batch, whose values name the batch and the line."""
+    folder.mkdir()
+    for batch, n in lengths.items():
+        (folder / f"{batch}.csv").write_text("".join(",".join([f"{batch}{i:03d}"] * width) + "\n" for i in range(n)))
+    return str(folder)
+
+
+def test_lines_pair_within_their_batch(spark, tmp_path):
+    feats, labels = (_write_batches(tmp_path / n, {1: 700, 2: 90, 3: 0}, w) for n, w in (("f", 9), ("l", 1)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        rows = digit_src.read_split_csv(spark, feats, f"file://{labels}").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r.id for r in rows) == list(range(790))
+    assert all(r.features == [r.label] * 9 for r in rows)
+
+
+def test_differences_that_cancel_out_still_fail(spark, tmp_path):
+    feats = _write_batches(tmp_path / "f", {1: 20, 2: 30}, 3)
+    labels = _write_batches(tmp_path / "l", {1: 30, 2: 20}, 1)
+    with pytest.raises(ValueError, match="row counts differ"):
+        digit_src.read_split_csv(spark, feats, labels)
+
+
+def test_lines_with_an_empty_field_keep_their_place(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('1,2,3\n\n4,,5\n"",6,7\n8,9,"10"\n')
+    rows = digit_src.complete_images(digit_src.read_labeled_csv(spark, str(tmp_path / "a.csv"))).collect()
+    assert sorted((r.image_id, r.label, r.features) for r in rows) == [(0, 1, [2.0, 3.0]), (4, 8, [9.0, 10.0])]
 
 
 def test_limit_rows_takes_the_first_by_id(spark):

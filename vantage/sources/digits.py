@@ -13,6 +13,8 @@ are split into tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ PIXEL_PREFIX = "px"
 # Rows per positional block: positions are numbered inside blocks of this many stored rows,
 # and blocks are offset by the counts of the blocks before them.
 POSITION_BLOCK_ROWS = 1 << 20
+# File splits whose line counts are sent to every executor (about 10 MB); more are joined by a shuffle.
+MAX_BROADCAST_SPLITS = 50_000
 
 
 def pixel_columns(df: DataFrame, prefix: str = PIXEL_PREFIX) -> list[str]:
@@ -156,10 +160,7 @@ def pair_by_position(pixels: DataFrame, labels: DataFrame, group_col: str = "bat
     label, features``.  Fails at once if a group has more rows in one table than in the
     other: its labels could belong to other images.
     """
-    sizes = [t.groupBy(group_col).agg(F.count(F.lit(1)).alias(n)) for t, n in ((pixels, "_pixels"), (labels, "_labels"))]
-    uneven = sizes[0].join(sizes[1], group_col, "full_outer").where(~F.col("_pixels").eqNullSafe(F.col("_labels"))).first()
-    if uneven:
-        raise ValueError(f"pixel and label row counts differ in {group_col} {uneven[group_col]}: {uneven._pixels} and {uneven._labels}")
+    check_even(pixels, labels, group_col)
     cols = pixel_columns(pixels)
     px = add_position(pixels, group_col).select(group_col, "position", pixel_array(cols).alias("features"))
     lb = add_position(labels, group_col).select(group_col, "position", F.col(label_col).alias("label"))
@@ -167,47 +168,59 @@ def pair_by_position(pixels: DataFrame, labels: DataFrame, group_col: str = "bat
     return paired.select(group_col, "position", "label", F.col("features").cast("array<double>").alias("features"))
 
 
-def add_scan_position(df: DataFrame, position_col: str = "position") -> DataFrame:
-    """Number the rows of a file scan 0, 1, … in stored order (files by path, then by offset).
+def read_numbered_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of headerless numeric CSV files with their place: ``batch, position, id, values``.
 
-    ``df`` must come straight from a file reader (it uses ``_metadata``).  Rows are
-    numbered within each file split in scan order and offset by the row counts of
-    the splits before it; a split is never larger than the reader's partition
-    size, so no task numbers more than one split, and the result does not depend
-    on how the files were split.
+    A batch is the files of one subfolder of ``path``, or one file that lies in ``path``
+    itself and is named like a batch (not ``part-…``, the parts that Spark writes a table
+    in); where ``path`` is one file, or the parts of one table, the batch is ''.
+    ``position`` counts a batch's lines from 0, in order of file names, and ``id`` all
+    lines.  An empty or unreadable field is null in ``values``.
+
+    The lines are read once and kept with the file split they came from.  A split's lines
+    are numbered as they are read, so with the line counts of the splits before it, every
+    line's place is plain arithmetic: no shuffle, whatever the sizes of the splits.
     """
-    tagged = df.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_blk"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    counts = tagged.groupBy("_file", "_blk").agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per file split: the window orders the split list, not the rows.
-    before = Window.orderBy("_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_file", "_blk", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
-    within = Window.partitionBy("_file", "_blk").orderBy("_seq")
-    numbered = tagged.join(offsets, ["_file", "_blk"]).withColumn(
-        position_col, (F.col("_off") + F.row_number().over(within) - 1).cast("bigint")
+    root = re.sub("^[a-z0-9]+:/+(?=[^/])", "/", path.rstrip("/")) if path.startswith("file:") else path.rstrip("/")
+    lines = spark.read.text(path).select(
+        F.split(F.replace("value", F.lit('"'), F.lit("")), ",").alias("fields"),
+        F.regexp_replace(F.col("_metadata.file_path"), "^file:/+", "/").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_seq"),
     )
-    return numbered.drop("_file", "_blk", "_seq", "_off")
+    inside = F.when(F.col("_file").endswith(root), F.lit("")).otherwise(F.substring_index("_file", f"{root}/", -1))
+    folder, name = F.regexp_replace(inside, "/?[^/]*$", ""), F.regexp_extract(inside, r"([^/]*?)(\.[^/.]*)*$", 1)
+    batch = F.when(folder != "", folder).when(name.startswith("part-"), F.lit("")).otherwise(name)
+    kept = reliable_checkpoint(lines.select(
+        batch.alias("batch"), "_file", "_start", "_seq", F.transform("fields", lambda v: v.try_cast("double")).alias("values")))
+    splits = kept.groupBy("batch", "_file", "_start").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    # One row per file split: the windows order the split list, not the lines.
+    order = Window.orderBy("batch", "_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda w: F.coalesce(F.sum("_lines").over(w), F.lit(0))
+    placed = reliable_checkpoint(splits.select("_file", "_start", "_first", before(order).alias("_all"), before(order.partitionBy("batch")).alias("_own")))
+    small = placed.count() <= MAX_BROADCAST_SPLITS
+    at = F.col("_seq") - F.col("_first")
+    return kept.join(F.broadcast(placed) if small else placed, ["_file", "_start"]).select(
+        "batch", (F.col("_own") + at).alias("position"), (F.col("_all") + at).alias("id"), "values")
+
+
+def check_even(left: DataFrame, right: DataFrame, group_col: str) -> None:
+    """Fail if a group has more rows in one table than in the other: its labels could belong to other images."""
+    sizes = [t.groupBy(group_col).agg(F.count(F.lit(1)).alias(n)) for t, n in ((left, "_pixels"), (right, "_labels"))]
+    uneven = sizes[0].join(sizes[1], group_col, "full_outer").where(~F.col("_pixels").eqNullSafe(F.col("_labels"))).first()
+    if uneven:
+        raise ValueError(f"pixel and label row counts differ in {group_col} {uneven[group_col]!r}: {uneven._pixels} and {uneven._labels}")
 
 
 def read_split_csv(spark: SparkSession, features_path: str, labels_path: str) -> DataFrame:
-    """Pair row i of a headerless feature CSV with row i of a headerless label CSV.
+    """Pair line i of every batch's feature file with line i of its label file: ``id, label, features``.
 
-    Returns ``id, label, features`` with ``id`` the row position.  If the two
-    inputs hold different numbers of rows, it fails at once.
+    See :func:`read_numbered_csv` for what a batch is.  Fails at once if the two hold
+    different numbers of lines in any batch.
     """
-    feats = add_scan_position(spark.read.csv(features_path, header=False))
-    cols = [c for c in feats.columns if c.startswith("_c")]
-    feats = feats.select("position", pixel_array(cols).cast("array<double>").alias("features"))
-    labels = add_scan_position(spark.read.csv(labels_path, header=False))
-    rows = feats.count(), labels.count()
-    if rows[0] != rows[1]:
-        raise ValueError(f"feature and label files hold different numbers of rows: {rows[0]} and {rows[1]}")
-    labels = labels.select("position", F.col("_c0").cast("double").alias("label"))
-    return feats.join(labels, "position").select(F.col("position").alias("id"), "label", "features")
+    feats, labels = (read_numbered_csv(spark, p) for p in (features_path, labels_path))
+    check_even(feats, labels, "batch")
+    return feats.join(labels.select("batch", "position", F.get("values", F.lit(0)).alias("label")), ["batch", "position"]).select(
+        "id", "label", F.col("values").alias("features"))
 
 
 def limit_rows(df: DataFrame, n: int, order_by: str = "id") -> DataFrame:
@@ -215,21 +228,15 @@ def limit_rows(df: DataFrame, n: int, order_by: str = "id") -> DataFrame:
     return df.orderBy(order_by).limit(n)
 
 
-def read_labeled_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a headerless numeric CSV whose first column is the label and the rest are features.
-
-    Returns ``id, label, features`` with ``id`` the row position.  Passing ``schema`` saves
-    the inference pass.
-    """
-    reader = spark.read.option("header", False)
-    df = reader.schema(schema).csv(path) if schema else reader.option("inferSchema", True).csv(path)
-    first, *rest = df.columns
-    return add_scan_position(df, "id").select("id", F.col(first).cast("double").alias("label"), pixel_array(rest).cast("array<double>").alias("features"))
+def read_labeled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless numeric CSV files, label first and then the features: ``id, label, features``, ``id`` being the line."""
+    return read_numbered_csv(spark, path).select(
+        "id", F.get("values", F.lit(0)).alias("label"), F.slice("values", F.lit(2), F.size("values")).alias("features"))
 
 
 def complete_images(rows: DataFrame) -> DataFrame:
-    """Rows of :func:`read_labeled_csv` or :func:`read_split_csv` as images, without those that lack a pixel."""
-    whole = rows.where(F.size(F.array_compact("features")) == F.size("features"))
+    """Rows of :func:`read_labeled_csv` or :func:`read_split_csv` as images, without those that lack a pixel or the label."""
+    whole = rows.where((F.size(F.array_compact("features")) == F.size("features")) & F.col("label").isNotNull())
     return whole.select(F.col("id").alias("image_id"), F.col("label").cast("int").alias("label"), "features")
 
 

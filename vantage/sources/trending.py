@@ -222,13 +222,13 @@ def read_export_lines(spark: SparkSession, path: str, fmt: str = "auto") -> Data
 def read_trending_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read export CSV files into the raw ``trending_videos`` text columns the jobs use.
 
-    Quoted fields with commas and doubled quotes are honoured; each file's header
-    line is skipped.  Fields are located by name and kept as text, so the result
-    goes through :func:`clean_trending` like the typed table.
+    Header and empty lines and records of fewer than 18 fields are left out; of longer
+    ones, ``country`` is the last field.  Values stay text, so the result goes through
+    :func:`clean_trending` like the typed table; such files hold no capture time.
     """
-    schema = ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
-    df = spark.read.csv(path, schema=schema, header=True, escape='"', multiLine=False, mode="PERMISSIVE")
-    return df.select(
-        "video_id", "trending_date", "category", "views", "country",
-        F.lit(None).cast("timestamp").alias("collected_at"),
+    split = split_export_lines(read_export_lines(spark, path, "text"))
+    text = lambda name: F.nullif(_field(name), F.lit("")).alias(name)
+    return split.where((F.col("_kind") == "record") & (F.col("_n") >= RECORD_FIELDS)).select(
+        text("video_id"), text("trending_date"), text("category"), text("views"),
+        F.col("_last").alias("country"), F.lit(None).cast("timestamp").alias("collected_at"),
     )
