@@ -93,3 +93,16 @@ def test_clip_negative_zeroes_negatives_and_nan(spark):
     df = spark.createDataFrame([([1.5, -2.0, float("nan"), 0.0, -0.0],)], "v array<double>")
     (row,) = df.select(clip_negative("v").alias("c")).collect()
     assert list(row.c) == [1.5, 0.0, 0.0, 0.0, 0.0]
+
+
+def test_wide_components_equal_the_full_fit(spark, monkeypatch):
+    """Made-up rows with a few strong directions off the origin: both ways find the same components."""
+    rng = np.random.default_rng(12)
+    rows = 50 + rng.normal(size=(200, 40)) * np.concatenate([[30, 20, 12, 7], np.ones(36)]) @ np.linalg.qr(rng.normal(size=(40, 40)))[0]
+    df = spark.createDataFrame([(r.tolist(),) for r in rows], "features array<double>").repartition(3)
+    full = pca.fit_pca(df, 3)
+    monkeypatch.setattr(pca, "MAX_FEATURES", 39)
+    wide = pca.fit_pca(df, 3)
+    assert wide.rows == 200 and np.allclose(wide.eigenvalues, full.eigenvalues[:3])
+    assert np.allclose(wide.explained_ratio, full.explained_ratio)
+    assert np.allclose(np.abs((wide.components * full.components).sum(axis=0)), 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from vantage.operators.cells import approximate_neighbors
+from vantage.operators.cells import approximate_neighbors, pruned_neighbors
 from vantage.operators.neighbors import knn_kernel, nearest_neighbors, neighbor_votes
 from vantage.plans import digits
 
@@ -120,3 +120,18 @@ def test_float32_screen_of_integer_rows_stays_exact():
                      Qs=Q.astype(np.float32), Ts=T.astype(np.float32), screen_tol=2e-4)
     got = [list(zip(res["train_id"][i * 8:(i + 1) * 8].tolist(), res["distance"][i * 8:(i + 1) * 8].tolist())) for i in range(15)]
     assert got == _brute(Q, T.astype(np.float64), ids, 8)
+
+
+@pytest.mark.parametrize("spread", [0.3, 30.0])
+def test_pruned_search_equals_the_full_one(spark, spread):
+    """Made-up points around a few centres: far apart, most cells are skipped; mixed, none may be wrongly."""
+    rng = np.random.default_rng(6)
+    centres = rng.normal(0, 10, (8, 5))
+    points = centres[rng.integers(0, 8, 700)] + rng.normal(0, spread, (700, 5))
+    points[300:320] = points[280:300]  # equal distances go to the lower id
+    frames = [spark.createDataFrame([(i, float(i % 3), points[i].tolist()) for i in ids], "id long, label double, features array<double>") for ids in (range(600), range(600, 700))]
+    got, skipped = pruned_neighbors(*frames, k=4, block_bytes=48 * 30)
+    expected = nearest_neighbors(*frames, k=4)
+    key = lambda df: sorted((r.test_id, r.rank, r.train_id, round(r.distance, 9)) for r in df.collect())
+    assert key(got) == key(expected)
+    assert skipped > 0.4 if spread < 1 else skipped >= 0

@@ -1,9 +1,10 @@
-"""Approximate nearest neighbours: each query is compared with the training rows near it only.
+"""Nearest neighbours by cells: each query is compared with the training rows near it only.
 
 Training rows are assigned to the nearest of some hundred centres, and a query looks into
 the cells of its nearest centres.  With n training rows there are about sqrt(n) / 2 cells, of
 which a query visits about the square root, so the compared share shrinks as the
-table grows.  Cells of any size are searched by several tasks of bounded memory.
+table grows.  Cells of any size are searched by several tasks of bounded memory.  The search
+is approximate, or exact if it goes on to all cells that could hold a nearer row.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, StructType
 
 from vantage.operators.neighbors import NEIGHBOR_COLUMNS, NEIGHBOR_SCHEMA, prepared, row_bytes, row_matrix, search_tile
 from vantage.session import reliable_checkpoint, spread
@@ -37,12 +38,12 @@ def _offsets(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", centres, centres) - 2.0 * (rows @ centres.T)
 
 
-def _with_cells(df: DataFrame, name: str, kind: DataType, dim: int, choose: Callable[[np.ndarray], pa.Array]) -> DataFrame:
-    """Add the column that ``choose`` computes from the feature matrix of a batch."""
+def _with_column(df: DataFrame, name: str, kind: DataType, dim: int, choose: Callable[[np.ndarray, pa.RecordBatch], pa.Array]) -> DataFrame:
+    """Add the column that ``choose`` computes from the feature matrix of a batch, and the batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             x = row_matrix(b.column(b.schema.get_field_index("_x")), dim)
-            yield pa.RecordBatch.from_arrays([*b.columns, choose(x)], names=[*b.schema.names, name])
+            yield pa.RecordBatch.from_arrays([*b.columns, choose(x, b)], names=[*b.schema.names, name])
 
     return reliable_checkpoint(spread(df).mapInArrow(run, StructType(list(df.schema.fields)).add(name, kind)))
 
@@ -55,6 +56,59 @@ def _counts(df: DataFrame, cell: Column, cells: int) -> np.ndarray:
     return out
 
 
+class CellIndex:
+    """Training rows dealt to cells of similar rows, to be searched cell by cell."""
+
+    def __init__(self, train: DataFrame, sample_rows: int, block_bytes: int):
+        """``train`` is prepared and has rows; the centres are fitted on about ``sample_rows`` of them, picked by a hash."""
+        n = train.count()
+        share = math.ceil(n / sample_rows)
+        sample = train.where(F.pmod(F.xxhash64("_id"), F.lit(share)) == 0).select("_x").toArrow()["_x"]
+        if len(sample) == 0:  # equal ids can all miss the sample
+            sample = train.select("_x").limit(1).toArrow()["_x"]
+        self.rows, self.dim = n, len(sample[0])
+        self.cells = min(len(sample), math.ceil(math.sqrt(n) / 2))
+        self.centres = centres = fit_centres(row_matrix(sample, self.dim), self.cells)
+        self.train = _with_column(train, "_cell", IntegerType(), self.dim, lambda x, _: pa.array(_offsets(x, centres).argmin(axis=1), pa.int32()))
+        self.held = _counts(self.train, F.col("_cell"), self.cells)
+        self.part_rows = max(1, block_bytes // row_bytes(train, self.dim, None))
+
+    def nearest_cells(self, test: DataFrame, k: int) -> DataFrame:
+        """Queries with ``_cells``: the nearest cells, about the square root of all and enough to hold ``k`` rows."""
+        centres, held, least, probes = self.centres, self.held, min(k, self.rows), math.ceil(math.sqrt(self.cells))
+
+        def near(x: np.ndarray, _: pa.RecordBatch) -> pa.Array:
+            order = _offsets(x, centres).argsort(axis=1)
+            enough = (np.cumsum(held[order], axis=1) < least).sum(axis=1) + 1
+            return pa.array([o[:m] for o, m in zip(order, np.maximum(enough, probes))], pa.list_(pa.int32()))
+
+        return _with_column(test, "_cells", ArrayType(IntegerType()), self.dim, near)
+
+    def search(self, test: DataFrame, k: int) -> DataFrame:
+        """The ``k`` nearest rows in each of ``_cells``, for every query; cells of any size are cut into parts."""
+        asked, dim = _counts(test, F.explode("_cells"), self.cells), self.dim
+
+        def parts(count: np.ndarray) -> Column:
+            """Into how many parts the rows of ``_cell`` are cut."""
+            return F.element_at(F.lit(np.maximum(1, -(-count // self.part_rows)).tolist()), F.col("_cell") + 1)
+
+        def part_of(count: np.ndarray) -> Column:
+            return F.pmod(F.xxhash64("_id"), parts(count)).cast("int")
+
+        def every_part(count: np.ndarray) -> Column:
+            return F.explode(F.sequence(F.lit(0), (parts(count) - 1).cast("int")))
+
+        tiles = ["_cell", "_b", "_c"]
+        tr = self.train.withColumn("_b", part_of(self.held)).withColumn("_c", every_part(asked))
+        te = test.withColumn("_cell", F.explode("_cells")).drop("_cells").withColumn("_c", part_of(asked)).withColumn("_b", every_part(self.held))
+        return te.groupBy(*tiles).cogroup(tr.groupBy(*tiles)).applyInArrow(lambda q, t: search_tile(q, t, k, dim), NEIGHBOR_SCHEMA)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    w = Window.partitionBy("test_id").orderBy("distance", "train_id")
+    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(*NEIGHBOR_COLUMNS)
+
+
 def approximate_neighbors(
     train: DataFrame, test: DataFrame, k: int = 5, *, id_col: str = "id", label_col: str = "label",
     features_col: str = "features", sample_rows: int = 10_000, block_bytes: int = 64 * 1024 * 1024,
@@ -67,44 +121,55 @@ def approximate_neighbors(
     """
     tr, te = (prepared(df, id_col, label_col, features_col, None) for df in (train, test))
     tr = reliable_checkpoint(tr)
-    n = tr.count()
-    if n == 0:
+    if tr.isEmpty():
         return tr.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA)
-    share = math.ceil(n / sample_rows)
-    sample = tr.where(F.pmod(F.xxhash64("_id"), F.lit(share)) == 0).select("_x").toArrow()["_x"]
-    if len(sample) == 0:  # equal ids can all miss the sample
-        sample = tr.select("_x").limit(1).toArrow()["_x"]
-    dim = len(sample[0])
-    cells = min(len(sample), math.ceil(math.sqrt(n) / 2))
-    centres = fit_centres(row_matrix(sample, dim), cells)
-    tr = _with_cells(tr, "_cell", IntegerType(), dim, lambda x: pa.array(_offsets(x, centres).argmin(axis=1), pa.int32()))
-    held, probes = _counts(tr, F.col("_cell"), cells), math.ceil(math.sqrt(cells))
-
-    def near(x: np.ndarray) -> pa.Array:
-        order = _offsets(x, centres).argsort(axis=1)
-        enough = (np.cumsum(held[order], axis=1) < min(k, n)).sum(axis=1) + 1
-        return pa.array([o[:m] for o, m in zip(order, np.maximum(enough, probes))], pa.list_(pa.int32()))
-
-    te = _with_cells(te, "_cells", ArrayType(IntegerType()), dim, near)
-    asked = _counts(te, F.explode("_cells"), cells)
-    rows = max(1, block_bytes // row_bytes(tr, dim, None))
-
-    def parts(count: np.ndarray) -> Column:
-        """Into how many parts the rows of ``_cell`` are cut."""
-        return F.element_at(F.lit(np.maximum(1, -(-count // rows)).tolist()), F.col("_cell") + 1)
-
-    def part_of(count: np.ndarray) -> Column:
-        return F.pmod(F.xxhash64("_id"), parts(count)).cast("int")
-
-    def every_part(count: np.ndarray) -> Column:
-        return F.explode(F.sequence(F.lit(0), (parts(count) - 1).cast("int")))
-
-    tiles = ["_cell", "_b", "_c"]
-    tr = tr.withColumn("_b", part_of(held)).withColumn("_c", every_part(asked))
-    te = te.withColumn("_cell", F.explode("_cells")).drop("_cells").withColumn("_c", part_of(asked)).withColumn("_b", every_part(held))
-    found = te.groupBy(*tiles).cogroup(tr.groupBy(*tiles)).applyInArrow(lambda q, t: search_tile(q, t, k, dim), NEIGHBOR_SCHEMA)
-    w = Window.partitionBy("test_id").orderBy("distance", "train_id")
-    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(*NEIGHBOR_COLUMNS)
+    index = CellIndex(tr, sample_rows, block_bytes)
+    return _best(index.search(index.nearest_cells(te, k), k), k)
+
+
+def pruned_neighbors(
+    train: DataFrame, test: DataFrame, k: int = 5, *, id_col: str = "id", label_col: str = "label",
+    features_col: str = "features", sample_rows: int = 10_000, block_bytes: int = 64 * 1024 * 1024,
+) -> tuple[DataFrame, float]:
+    """Exactly the ``k`` nearest training rows of every test row (ids unique), without comparing them with all.
+
+    The nearest cells are searched first.  By the triangle inequality, a row of another cell
+    is at least as far as that cell's centre less its radius; cells that cannot beat the
+    k-th distance found so far are skipped, and only the others are searched, too.
+
+    Returns the rows of ``nearest_neighbors``, and which share of all pairs of a query and a
+    cell was skipped.  Rows that form no clusters leave little to skip.
+    """
+    tr, te = (reliable_checkpoint(prepared(df, id_col, label_col, features_col, None)) for df in (train, test))
+    if tr.isEmpty() or te.isEmpty():
+        return tr.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA), 0.0
+    index = CellIndex(tr, sample_rows, block_bytes)
+    centres, dim = index.centres, index.dim
+
+    def spans(x: np.ndarray, _: pa.RecordBatch | None = None) -> np.ndarray:
+        """Distances of rows to all centres."""
+        return np.sqrt(np.maximum(np.einsum("ij,ij->i", x, x)[:, None] + _offsets(x, centres), 0.0))
+
+    far = _with_column(index.train, "_far", DoubleType(), dim, lambda x, b: pa.array(spans(x)[np.arange(len(x)), b["_cell"].to_numpy()]))
+    radius = np.full(index.cells, -np.inf)  # empty cells have nothing to search
+    for r in far.groupBy("_cell").agg(F.max("_far").alias("far")).collect():
+        radius[r["_cell"]] = r["far"]
+    near = index.nearest_cells(te, k)
+    first = reliable_checkpoint(_best(index.search(near, k), k))
+    reach = first.groupBy(F.col("test_id").alias("_id")).agg(F.max("distance").alias("_reach"))
+
+    def left(x: np.ndarray, b: pa.RecordBatch) -> pa.Array:
+        # Distances of rows far from the origin lose some digits: the bound gives way by as much.
+        slack = 1e-6 * (1.0 + np.sqrt(np.einsum("ij,ij->i", x, x)) + np.abs(centres).max() * math.sqrt(dim))
+        open_ = spans(x) - radius <= (b["_reach"].to_numpy() + slack)[:, None]
+        for row, seen in enumerate(b["_cells"].to_pylist()):
+            open_[row, seen] = False
+        return pa.array([np.flatnonzero(o) for o in open_], pa.list_(pa.int32()))
+
+    more = _with_column(near.join(reach, "_id"), "_more", ArrayType(IntegerType()), dim, left)
+    searched = more.agg(F.sum(F.size("_cells") + F.size("_more")), F.count(F.lit(1))).first()
+    rest = index.search(more.drop("_cells", "_reach").withColumnRenamed("_more", "_cells"), k)
+    return _best(first.unionByName(rest), k), 1.0 - searched[0] / (searched[1] * index.cells)
 
 
 ship_by_value(__name__)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from vantage.operators.errors import EmptyInput
+from vantage.operators.wide_pca import leading_components
 from vantage.shipping import ship_by_value
 
 # Largest feature count whose d × d covariance is assembled on the driver (about 800 MB at the limit).
@@ -40,15 +41,17 @@ GRAM_GROUPS = 16
 
 @dataclass
 class PcaFit:
-    """Fitted components: ``components`` is features × d, ``eigenvalues`` holds all of them, descending."""
+    """Fitted components: ``components`` is features × d, ``eigenvalues`` holds those known, descending; they sum to
+    ``variance`` over all."""
 
     components: np.ndarray
     eigenvalues: np.ndarray
     rows: int
+    variance: float
 
     @property
     def explained_ratio(self) -> np.ndarray:
-        return self.eigenvalues[: self.components.shape[1]] / self.eigenvalues.sum()
+        return self.eigenvalues[: self.components.shape[1]] / self.variance
 
 
 def _flat(col, dim: int) -> np.ndarray:
@@ -139,11 +142,18 @@ def components(m: Moments, d: int) -> PcaFit:
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1]
     values = np.clip(values[order], 0.0, None)
-    return PcaFit(components=np.ascontiguousarray(vectors[:, order[:d]]), eigenvalues=values, rows=m.rows)
+    return PcaFit(components=np.ascontiguousarray(vectors[:, order[:d]]), eigenvalues=values, rows=m.rows, variance=float(values.sum()))
 
 
 def fit_pca(train: DataFrame, d: int, features_col: str = "features") -> PcaFit:
-    """The ``d`` leading principal components of the training features."""
+    """The ``d`` leading principal components of the training features.
+
+    Above ``MAX_FEATURES`` features they are found by repeated passes, without the whole covariance.
+    """
+    first = train.select(F.size(features_col)).first()
+    if first and first[0] > MAX_FEATURES:
+        vectors, values, variance, rows = leading_components(train, d, features_col)
+        return PcaFit(vectors, values, rows, variance)
     return components(moments(train, features_col)[0], d)
 
 
@@ -171,8 +181,7 @@ def pca_transform(fit: PcaFit, df: DataFrame, features_col: str = "features", ou
 def explained_variance(fit: PcaFit, spark) -> DataFrame:
     """Per component: eigenvalue (``variance``) and share of the total variance (``ratio``)."""
     d = fit.components.shape[1]
-    total = float(fit.eigenvalues.sum())
-    rows = [(i + 1, float(v), float(v) / total) for i, v in enumerate(fit.eigenvalues[:d])]
+    rows = [(i + 1, float(v), float(v) / fit.variance) for i, v in enumerate(fit.eigenvalues[:d])]
     return spark.createDataFrame(rows, "component int, variance double, ratio double")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vantage.functions.arrays import clip_negative
 from vantage.operators import metrics, models, pca
-from vantage.operators.cells import approximate_neighbors
+from vantage.operators.cells import approximate_neighbors, pruned_neighbors
 from vantage.operators.errors import EmptyInput
 from vantage.operators.neighbors import nearest_neighbors, neighbor_votes, vote_accuracy
 from vantage.operators.ranking import rank_within
@@ -383,7 +383,13 @@ def knn_weighted_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_knn_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About the 5 nearest training images, searched among the images of similar cells only."""
-    nb = approximate_neighbors(_train(spark, tables_dir), _test(spark, tables_dir), KNN_K, id_col="image_id")
+    nb = approximate_neighbors(_pixels(spark, tables_dir, "digit_train"), _pixels(spark, tables_dir, "digit_test"), KNN_K, id_col="image_id")
+    return nb.select("test_id", "rank", "train_id", F.col("label").cast("int").alias("label"), "distance")
+
+
+def pruned_knn_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of :func:`knn_neighbors`, skipping groups of training images that cannot hold a neighbour."""
+    nb, _ = pruned_neighbors(_pixels(spark, tables_dir, "digit_train"), _pixels(spark, tables_dir, "digit_test"), KNN_K, id_col="image_id")
     return nb.select("test_id", "rank", "train_id", F.col("label").cast("int").alias("label"), "distance")
 
 
@@ -399,12 +405,9 @@ def split_knn_predict(pairs: DataFrame, k: int = KNN_K, d: int | None = None) ->
     (batch, position) is mapped to one order-preserving long id per side, so
     equal distances still go to the lower (batch, position).
     """
-    # Images with a missing pixel have no distance; they are set aside like incomplete wide rows.
-    complete = pairs.where(F.size(F.array_compact("features")) == F.size("features"))
-    # The paired rows feed the training side, the test side and the final join: write them once.
-    ranked = reliable_checkpoint(_ordered_ids(complete))
-    train = ranked.where(F.col("batch").startswith("train-")).select(F.col("_oid").alias("image_id"), "label", "features")
-    test = ranked.where(F.col("batch").startswith("test-")).select(F.col("_oid").alias("image_id"), "label", "features", "batch", "position")
+    ranked = _complete_split_images(pairs)
+    train = ranked.where(F.col("batch").startswith("train-")).select("image_id", "label", "features")
+    test = ranked.where(F.col("batch").startswith("test-"))
     if d is not None:
         train, test = pca_pair(train, test, d)
     pred = knn_predict(train, test.select("image_id", "label", "features"), k)
@@ -413,6 +416,13 @@ def split_knn_predict(pairs: DataFrame, k: int = KNN_K, d: int | None = None) ->
     )
 
 
+def _complete_split_images(pairs: DataFrame) -> DataFrame:
+    """Paired split rows without a missing pixel, and an ``image_id`` in order of batch and position."""
+    complete = pairs.where(F.size(F.array_compact("features")) == F.size("features"))
+    # The paired rows feed the training side, the test side and later joins: write them once.
+    return reliable_checkpoint(_ordered_ids(complete).withColumnRenamed("_oid", "image_id").select("image_id", "label", "features", "batch", "position"))
+
+
 def _ordered_ids(pairs: DataFrame) -> DataFrame:
     """Add ``_oid``: a long that orders rows by (batch, position), from per-batch offsets."""
     sizes = pairs.groupBy("batch").agg(F.max("position").alias("_last"))
@@ -452,6 +462,12 @@ def knn_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return knn_sweep_accuracy(_train(spark, tables_dir), _test(spark, tables_dir))
 
 
+def knn_sweep_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As :func:`knn_sweep`, on the split delivery paired by stored position."""
+    rows = _complete_split_images(_split_pairs(spark, tables_dir))
+    return knn_sweep_accuracy(*(rows.where(F.col("batch").startswith(f"{side}-")) for side in ("train", "test")))
+
+
 def knn_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-pixel KNN test accuracy for k in {1, 3, 5, 10}, from one search at the largest k."""
     nb = reliable_checkpoint(neighbors(
@@ -510,23 +526,31 @@ def pca_logreg_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logreg_predict(ptrain, ptest)
 
 
-def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test accuracy of KNN, logistic regression and naive Bayes on the same raw-pixel split."""
-    train, test = _train(spark, tables_dir), _test(spark, tables_dir)
+def model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``model, image_id, label, prediction`` of KNN, logistic regression and naive Bayes on the same raw-pixel split."""
+    train, test = (reliable_checkpoint(_pixels(spark, tables_dir, t)) for t in ("digit_train", "digit_test"))
+    wide = [df.withColumn("features", F.col("features").cast("array<double>")) for df in (train, test)]
     runs = {
-        "knn": knn_predict(
-            _pixels(spark, tables_dir, "digit_train"), _pixels(spark, tables_dir, "digit_test")
-        ).select("label", "prediction"),
-        "logistic_regression": logreg_predict(train, test).select("label", "prediction"),
-        "naive_bayes": naive_bayes_predict(train, test).select("label", "prediction"),
+        "knn": knn_predict(train, test).withColumnRenamed("test_id", "image_id"),
+        "logistic_regression": logreg_predict(*wide),
+        "naive_bayes": naive_bayes_predict(*wide),
     }
-    scored = reduce(DataFrame.unionByName, [p.withColumn("model", F.lit(name)) for name, p in runs.items()])
-    return scored.groupBy("model").agg(
+    return reduce(DataFrame.unionByName, [p.withColumn("model", F.lit(name)) for name, p in runs.items()])
+
+
+def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test accuracy of KNN, logistic regression and naive Bayes on the same raw-pixel split."""
+    return model_predictions(spark, tables_dir).groupBy("model").agg(
         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
         F.count(F.lit(1)).alias("test_rows"),
     )
 
 
+def classifier_accuracy_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each pair of the three classifiers, the difference of their accuracies and how far chance may move it."""
+    return metrics.accuracy_gaps(model_predictions(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------------------
 # Reports
 # --------------------------------------------------------------------------------------
