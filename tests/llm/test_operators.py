@@ -173,6 +173,19 @@ def test_warc_revisits_the_largest_page(spark, tmp_path):
         assert got[i] == (*kind, len(h or ""), hashlib.sha1((h or "").encode()).hexdigest())
 
 
+def test_warc_shards_are_even_and_files_roll(spark, tmp_path):
+    """Made-up pages of random letters, which compress little; one id lies far from the others."""
+    html = {i: "".join(RNG.choices("abcdefghijklmnop", k=3000)) for i in [*range(200), 10**15]}
+    pages = spark.createDataFrame([(i, None, h) for i, h in html.items()], "page_id long, url string, html string").repartition(4)
+    manifest = warc.write_warc(pages, str(tmp_path), "2024-01-01T00:00:00Z", shard_bytes=70_000, file_bytes=20_000)
+    files = manifest.collect()
+    shards = Counter({s: sum(f.records for f in files if f.shard == s) for s in {f.shard for f in files}})
+    assert len(shards) >= 10 and max(shards.values()) <= 2 * np.median(list(shards.values()))
+    assert max(f.number for f in files) >= 1
+    assert all(os.path.getsize(tmp_path / f.name) < 25_000 for f in files)
+    assert {r.page_id: r.payload.decode() for r in warc.read_warc(manifest, str(tmp_path)).collect()} == html
+
+
 def test_pieces_equal_the_library(docs):
     from sentencepiece import SentencePieceProcessor
 

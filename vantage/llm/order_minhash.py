@@ -66,15 +66,17 @@ def as_text(fingerprint: str) -> Column:
     return F.array_join(F.transform(fingerprint, F.hex), "")
 
 
-def with_next_text(docs: DataFrame, ranges: int = 256) -> tuple[DataFrame, Window]:
+def with_next_text(docs: DataFrame, ranges: int | None = None) -> tuple[DataFrame, Window]:
     """``docs`` (doc_id, text) with ``next_text`` of the next smaller doc_id; after the smallest comes the largest.
 
     Returns the window that yields further columns of the next document, too; rows where
     ``copy`` is true only serve as someone's next and are to be dropped after use.  Ids are
     dealt to ranges that end at existing ids, so the next document of each range's smallest
     is known beforehand and is copied there.  Null ids count as the smallest; equal ids
-    follow each other by text.
+    follow each other by text.  By default a range holds about 8,000 documents, and more where
+    that would take over 4,096 ranges, as every id is held against all limits.
     """
+    ranges = ranges or min(max(64, docs.count() // 8000), 4096)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)).alias("order"))
     ends = rows.select(F.percentile_approx("order", [i / ranges for i in range(1, ranges + 1)], 100 * ranges), F.max("order")).first()
     limits = sorted({*(ends[0] or []), *([] if ends[1] is None else [ends[1]])})

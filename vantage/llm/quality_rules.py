@@ -2,7 +2,7 @@
 
 The forest is grown on labelled good documents: random splits of their statistics.
 A document that few splits isolate looks like them; one isolated early is an anomaly.
-How early is too early comes from all labelled documents.
+How early is too early comes from all labelled good documents.
 """
 
 from __future__ import annotations
@@ -128,8 +128,8 @@ def judge(
     ``base_failed``: fewer than 50 words, or over half of the words in repeated three-word
     windows; such documents are never kept.  Others are kept up to the anomaly that at
     most ``good_loss`` of the labelled good documents (``labels``: doc_id, quality 0/1)
-    exceed.  ``fit_rows`` bounds the good documents, picked by a hash of their id, that
-    the forest grows on.  Without labelled good documents, only the base rules decide.
+    exceed.  The forest grows on about ``fit_rows`` good documents at most, picked by a hash
+    of their id.  Without labelled good documents, only the base rules decide.
     A null text has no words.  Columns of ``docs`` with the same names are replaced.
     """
     added = [*STATISTICS, "anomaly", "base_failed", "kept"]
@@ -138,10 +138,13 @@ def judge(
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias(quality))
     passed = ~((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     labelled = table.where(passed).select("doc_id", *STATISTICS).join(known, "doc_id")
-    good = labelled.where(F.col(quality) == 1).orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select(*STATISTICS).toPandas()
-    if len(good) < 2:
+    good = labelled.where(F.col(quality) == 1)
+    # Chosen by a hash before anything moves, so that no task sends more than its share.
+    share = max(1, -(-good.count() // fit_rows))
+    sample = good.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0).select("doc_id", *STATISTICS).toPandas().sort_values(["doc_id", *STATISTICS])[list(STATISTICS)]
+    if len(sample) < 2:
         return table.withColumn("anomaly", F.lit(0.0)).withColumn("base_failed", ~passed).withColumn("kept", passed)
-    forest = IsolationForest.grow(features(good.to_numpy()))
+    forest = IsolationForest.grow(features(sample.to_numpy()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,5 +154,5 @@ def judge(
     def scored(df: DataFrame) -> DataFrame:
         return df.mapInArrow(run, schema_with(df, anomaly="double"))
 
-    limit = scored(labelled.where(F.col(quality) == 1)).select(F.percentile_approx("anomaly", 1 - good_loss, 100_000)).first()[0]
+    limit = scored(good).select(F.percentile_approx("anomaly", 1 - good_loss, 100_000)).first()[0]
     return scored(table).withColumn("base_failed", ~passed).withColumn("kept", passed & (F.col("anomaly") <= limit))

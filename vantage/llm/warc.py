@@ -16,14 +16,15 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vantage.llm.staging import open_store
 
-RANGES = 4096
-"""Equal id ranges whose sizes are counted to draw the shards' limits."""
 PAGE_URN = "urn:x-page:"
 CRLF = b"\r\n"
 
@@ -63,28 +64,47 @@ def parse_record(record: bytes) -> tuple[int | None, str | None, str, int | None
     return page("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"], page("WARC-Refers-To"), length, stated, payload if fields["WARC-Type"] == "response" else None
 
 
-def shard_limits(pages: DataFrame, shard_bytes: int) -> list[int]:
-    """First page ids of the shards after the first, so that each holds about ``shard_bytes`` of html."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
+def shard_limits(pages: DataFrame, shard_bytes: int | None = None) -> list[int]:
+    """First page ids of the shards after the first, so that each holds about ``shard_bytes`` of html.
+
+    By default that is a 64th of all, but 32 MB at least and 1 GB at most.  The ids are cut at
+    percentiles, four a shard, whose sizes are then counted: ids far from the others change
+    nothing.  A few numbers per shard reach the driver.
+    """
+    sized = pages.where("page_id is not null").select("page_id", (F.coalesce(F.octet_length("html"), F.lit(0)) + 500).alias("size"))
+    total = sized.agg(F.sum("size")).first()[0] or 0
+    shard_bytes = shard_bytes or min(max(total // 64, 32 << 20), 1 << 30)
+    ranges = 4 * -(-total // shard_bytes)
+    if ranges <= 4:
         return []
-    width = (high - low) // RANGES + 1
-    sizes = pages.where("page_id is not null").groupBy(((F.col("page_id") - low) / width).cast("long").alias("r")).agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 500).alias("n")).collect()
+    cuts = sorted(set(sized.agg(F.percentile_approx("page_id", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0]))
     limits, held = [], 0
-    for r, n in sorted(sizes):
+    for r, n in sorted(sized.groupBy(place_among(cuts, "page_id").alias("r")).agg(F.sum("size")).collect()):
         if held and held + n > shard_bytes:
-            limits.append(low + r * width)
+            limits.append(cuts[r - 1])
             held = 0
         held += n
     return limits
 
 
-def write_warc(pages: DataFrame, folder: str, date: str, min_revisit_bytes: int = 1000, shard_bytes: int = 32 << 20, file_bytes: int = 256 << 20) -> DataFrame:
+def place_among(limits: list[int], column: str) -> Column:
+    """How many of the ascending limits a value reaches; null reaches none."""
+    held = np.array(limits, np.int64)
+
+    @F.pandas_udf("long")
+    def place(values: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(held, values.to_numpy(), side="right"))
+
+    return place(F.coalesce(column, F.lit(-(1 << 63))))
+
+
+def write_warc(pages: DataFrame, folder: str, date: str, min_revisit_bytes: int = 1000, shard_bytes: int | None = None, file_bytes: int = 256 << 20) -> DataFrame:
     """Write a record per row of ``pages`` (page_id, url, html) and return the manifest.
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest page_id is
     stored and the others refer to it.  Null html is an empty payload; rows with a null or
-    repeated page_id each get a record.  ``date`` stands in every record.
+    repeated page_id each get a record.  ``date`` stands in every record.  A shard is written by
+    one task, in files of about ``file_bytes`` each, compressed (see :func:`shard_limits`).
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).alias("html"))
     digests = pages.where(F.octet_length("html") >= min_revisit_bytes).select("page_id", F.sha1("html").alias("digest"))
@@ -93,8 +113,8 @@ def write_warc(pages: DataFrame, folder: str, date: str, min_revisit_bytes: int
     none = F.lit(None)
     rows = pages.select("page_id", F.lit(1).alias("is_page"), "url", "html", none.cast("string").alias("digest"), none.cast("long").alias("original")).union(revisits.select("page_id", F.lit(0), none, none, "digest", "original"))
     limits = shard_limits(pages, shard_bytes)
-    shard = F.size(F.filter(F.array(*map(F.lit, limits)).cast("array<long>"), lambda x: x <= F.coalesce("page_id", F.lit(-(1 << 63)))))
-    dealt = rows.withColumn("shard", shard).repartition(len(limits) + 1, "shard").sortWithinPartitions("shard", "page_id", "is_page", "url", "html")
+    # One shard a task: hashed, several would meet in one task and leave others idle.
+    dealt = rows.withColumn("shard", place_among(limits, "page_id")).repartitionById(len(limits) + 1, F.col("shard").cast("int")).sortWithinPartitions("shard", "page_id", "is_page", "url", "html")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
@@ -126,9 +146,17 @@ def write_warc(pages: DataFrame, folder: str, date: str, min_revisit_bytes: int
 
     dealt.mapInArrow(run, "shard long, number long, temporary string, name string, records long").write.parquet(f"{folder}/manifest")
     manifest = dealt.sparkSession.read.parquet(f"{folder}/manifest")
-    store, path = open_store(folder)
-    for row in manifest.select("temporary", "name").toLocalIterator():
-        store.move(f"{path}/{row.temporary}", f"{path}/{row.name}")
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = open_store(folder)
+        for batch in batches:
+            for temporary, name in zip(batch["temporary"].to_pylist(), batch["name"].to_pylist()):
+                # A repeated task finds some files renamed already.
+                if store.get_file_info(f"{path}/{temporary}").type != fs.FileType.NotFound:
+                    store.move(f"{path}/{temporary}", f"{path}/{name}")
+            yield batch
+
+    manifest.select("temporary", "name").mapInArrow(rename, "temporary string, name string").write.format("noop").mode("overwrite").save()
     return manifest
 
 
