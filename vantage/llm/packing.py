@@ -138,3 +138,19 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = GROUP_ROWS) -> Data
     for more in done[1:]:
         result = result.unionByName(more)
     return result
+
+
+def packed_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
+    """One row per training sequence: sequence_id, length, ``ids`` and the ``pieces`` in it.
+
+    ``pieces`` has the columns of :func:`tokenized_pieces`.  ``ids`` are the sequence's ids
+    (little-endian unsigned 32-bit); each entry of the new ``pieces`` holds offset, doc_id,
+    piece, start and length, in the order of the offsets.  Only lengths go through the rounds
+    of packing; the ids join their places afterwards.
+    """
+    kept = staged(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    placed = pack(kept.select("row", "length"), capacity).drop("length")
+    place = F.struct("offset", "doc_id", "piece", "start", "length", "ids")
+    sequences = kept.join(placed, "row").groupBy("sequence_id").agg(F.sum("length").alias("length"), F.array_sort(F.collect_list(place)).alias("pieces"))
+    ids = F.unhex(F.array_join(F.transform("pieces", lambda p: F.hex(p.ids)), ""))
+    return sequences.select("sequence_id", "length", ids.alias("ids"), F.transform("pieces", lambda p: p.dropFields("ids")).alias("pieces"))

@@ -156,3 +156,9 @@ def judge(
 
     limit = scored(good).select(F.percentile_approx("anomaly", 1 - good_loss, 100_000)).first()[0]
     return scored(table).withColumn("base_failed", ~passed).withColumn("kept", passed & (F.col("anomaly") <= limit))
+
+
+def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, all columns unchanged, whatever their names."""
+    names = [c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)]
+    return judge(docs.toDF(*names), labels).where("kept").select(*names).toDF(*docs.columns)

@@ -35,15 +35,14 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where every piece of every document lies in training sequences of 2048 tokens."""
-    return place_pieces(read_table(spark, tables_dir, "documents"))
+    """Where every piece of every document lies in training sequences of 2048 tokens, with its ids' checksum."""
+    digests = sequence_pieces(read_table(spark, tables_dir, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(digests, SEQUENCE_TOKENS)
 
 
-def place_pieces(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 2048 tokens; the ids themselves are not dealt out, only their checksums."""
-    pieces = packing.tokenized_pieces(docs, read_tokenizer(tokenizer_path("byte_bpe_50k.json")), SEQUENCE_TOKENS, end_id=0)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(digests, SEQUENCE_TOKENS)
+def sequence_pieces(docs: DataFrame) -> DataFrame:
+    """The ids of all documents, cut to fit sequences of 2048 tokens."""
+    return packing.tokenized_pieces(docs, read_tokenizer(tokenizer_path("byte_bpe_50k.json")), SEQUENCE_TOKENS, end_id=0)
 
 
 def token_archive_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

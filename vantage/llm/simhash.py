@@ -123,12 +123,12 @@ def _grouped(docs: DataFrame, words_each: int, max_bits: int, drop_text: bool =
     Returns the names of the last two columns as well; the fingerprint's is ``_print`` if that is free.
     """
     row, print_, first = (free_name(docs, n) for n in ("_row", "_print", "_first"))
-    table = with_fingerprints(docs, words_each, print_)
-    table = staged(table.drop("text") if drop_text else table, "fingerprints").withColumn(row, F.monotonically_increasing_id())
+    table = with_fingerprints(docs, words_each, print_).withColumn(row, F.monotonically_increasing_id())
+    table = staged(table.drop("text") if drop_text else table, "fingerprints")  # row numbers are written: splits may change when executors do
     order = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
     firsts = staged(table.groupBy(F.col(print_).alias("p")).agg(F.min(order).alias("first")), "prints")
     members = staged(connected_components(near_links(firsts.select("p"), max_bits)), "components")
     rooted = firsts.join(members.withColumnRenamed("node", "p"), "p", "left").withColumn("root", F.coalesce("root", "p"))
-    best = rooted.groupBy("root").agg(F.min("first").alias(first))
+    best = staged(rooted.groupBy("root").agg(F.min("first").alias(first)), "firsts")  # a written table lets Spark split the join of a large component
     firsts = rooted.select("root", F.col("p").alias(print_)).join(best, "root").drop("root")
     return table.join(firsts, print_), row, first
