@@ -1,22 +1,22 @@
 """Turn the documents table into packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, tables folder) and returns the documents it keeps, with
-their columns; the last returns the packed sequences' pieces.
+their columns; the last returns the training sequences with their token ids.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vantage.llm import quality_rules, simhash, substring_dedup
-from vantage.llm.queries import place_pieces
+from vantage.llm import packing, quality_rules, simhash, substring_dedup
+from vantage.llm.queries import SEQUENCE_TOKENS, sequence_pieces
 from vantage.llm.staging import staged
 from vantage.session import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    return quality_rules.judge(docs, read_table(spark, tables_dir, "labels")).where("kept").select(*docs.columns)
+    return quality_rules.accepted(docs, read_table(spark, tables_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where every piece of every document lies in sequences of 2048 tokens, with its ids' checksum."""
-    return place_pieces(docs)
+    """Sequences of at most 2048 tokens: their ids, and which piece of which document lies where."""
+    return packing.packed_sequences(sequence_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
