@@ -71,9 +71,9 @@ def test_sequences_hold_the_ids_of_what_the_stages_keep(spark, tmp_path):
         for p in s.pieces:
             assert p.offset == at
             at += p.length
-            ids = [int.from_bytes(s.ids[4 * i : 4 * i + 4], "little") for i in range(p.offset, at)]
+            ids = [int.from_bytes(s.ids[2 * i : 2 * i + 2], "little") for i in range(p.offset, at)]
             pieces[p.doc_id, p.piece] = p.start, ids
-        assert at == s.length == len(s.ids) // 4 <= 2048
+        assert at == s.length == len(s.ids) // 2 <= 2048
     found = {}
     for (doc, _), (start, ids) in sorted(pieces.items()):
         assert start == len(found.setdefault(doc, []))
@@ -85,6 +85,13 @@ def test_sequences_hold_the_ids_of_what_the_stages_keep(spark, tmp_path):
     assert 25 < len(found) < len(texts) - 5 and len(sequences) <= sum(map(len, found.values())) // 2048 + 2
 
 
+def test_ids_too_wide_are_refused():
+    ids = (65_535).to_bytes(4, "little")
+    assert corpus_pipeline.packing.narrowed(ids, 2) == b"\xff\xff" and corpus_pipeline.packing.narrowed(b"", 2) == b""
+    with pytest.raises(ValueError, match="65536"):
+        corpus_pipeline.packing.narrowed(ids + (65_536).to_bytes(4, "little"), 2)
+
+
 def test_columns_named_like_statistics_stay(spark):
     text = " ".join(f"w{i}" for i in range(60))
     docs = spark.createDataFrame([(1, text, "mine"), (2, "short", "gone"), (None, text, None)], SCHEMA)

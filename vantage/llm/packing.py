@@ -28,9 +28,20 @@ def cut_lengths(total: int, capacity: int) -> list[int]:
     return [rest] * (rest > 0) + [capacity] * (total // capacity)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int) -> DataFrame:
-    """One row per piece: doc_id, piece, start, length, ids (little-endian unsigned 32-bit).
+def narrowed(ids: bytes, id_bytes: int) -> bytes:
+    """32-bit ids in ``id_bytes`` bytes each."""
+    if id_bytes == 4:
+        return ids
+    values = np.frombuffer(ids, "<u4")
+    if values.max(initial=0) >> (8 * id_bytes):
+        raise ValueError(f"id {values.max()} does not fit into {id_bytes} bytes")
+    return values.astype(f"<u{id_bytes}").tobytes()
 
+
+def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int, id_bytes: int = 4) -> DataFrame:
+    """One row per piece: doc_id, piece, start, length, ids (little-endian, unsigned, ``id_bytes`` each).
+
+    Two bytes do for vocabularies of up to 65,536 pieces; an id that does not fit is an error.
     ``docs`` has ``doc_id`` and ``text``; a null or empty text gives just the end id.
     Repeated rows and ids are packed as separate documents, a null id stays null.
     """
@@ -42,10 +53,10 @@ def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id
                 part = batch.slice(at, 500)
                 rows: list[tuple] = []
                 for doc, ids in zip(part["doc_id"].to_pylist(), encoder.encode([t or "" for t in part["text"].to_pylist()])):
-                    ids += end
+                    ids = narrowed(ids + end, id_bytes)
                     start = 0
-                    for piece, length in enumerate(cut_lengths(len(ids) // 4, capacity)):
-                        rows.append((doc, piece, start, length, ids[4 * start : 4 * (start + length)]))
+                    for piece, length in enumerate(cut_lengths(len(ids) // id_bytes, capacity)):
+                        rows.append((doc, piece, start, length, ids[id_bytes * start : id_bytes * (start + length)]))
                         start += length
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
@@ -143,9 +154,9 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = GROUP_ROWS) -> Data
 def packed_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     """One row per training sequence: sequence_id, length, ``ids`` and the ``pieces`` in it.
 
-    ``pieces`` has the columns of :func:`tokenized_pieces`.  ``ids`` are the sequence's ids
-    (little-endian unsigned 32-bit); each entry of the new ``pieces`` holds offset, doc_id,
-    piece, start and length, in the order of the offsets.  Only lengths go through the rounds
+    ``pieces`` has the columns of :func:`tokenized_pieces`.  ``ids`` are the sequence's ids,
+    as wide as those given; each entry of the new ``pieces`` holds offset, doc_id, piece,
+    start and length, in the order of the offsets.  Only lengths go through the rounds
     of packing; the ids join their places afterwards.
     """
     kept = staged(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")

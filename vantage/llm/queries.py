@@ -40,9 +40,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(digests, SEQUENCE_TOKENS)
 
 
-def sequence_pieces(docs: DataFrame) -> DataFrame:
+def sequence_pieces(docs: DataFrame, id_bytes: int = 4) -> DataFrame:
     """The ids of all documents, cut to fit sequences of 2048 tokens."""
-    return packing.tokenized_pieces(docs, read_tokenizer(tokenizer_path("byte_bpe_50k.json")), SEQUENCE_TOKENS, end_id=0)
+    return packing.tokenized_pieces(docs, read_tokenizer(tokenizer_path("byte_bpe_50k.json")), SEQUENCE_TOKENS, end_id=0, id_bytes=id_bytes)
 
 
 def token_archive_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
