@@ -30,8 +30,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sequences of at most 2048 tokens: their ids, and which piece of which document lies where."""
-    return packing.packed_sequences(sequence_pieces(docs), SEQUENCE_TOKENS)
+    """Sequences of at most 2048 tokens: their 16-bit ids, and which piece of which document lies where."""
+    return packing.packed_sequences(sequence_pieces(docs, id_bytes=2), SEQUENCE_TOKENS)
 
 
 STAGES = [
