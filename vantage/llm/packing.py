@@ -156,12 +156,18 @@ def packed_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` has the columns of :func:`tokenized_pieces`.  ``ids`` are the sequence's ids,
     as wide as those given; each entry of the new ``pieces`` holds offset, doc_id, piece,
-    start and length, in the order of the offsets.  Only lengths go through the rounds
-    of packing; the ids join their places afterwards.
+    start and length, in the order of the offsets.  Pieces that fill a sequence stay where
+    they are.  Of the others, only lengths go through the rounds of packing; the ids join
+    their places afterwards.
     """
     kept = staged(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
-    placed = pack(kept.select("row", "length"), capacity).drop("length")
-    place = F.struct("offset", "doc_id", "piece", "start", "length", "ids")
-    sequences = kept.join(placed, "row").groupBy("sequence_id").agg(F.sum("length").alias("length"), F.array_sort(F.collect_list(place)).alias("pieces"))
-    ids = F.unhex(F.array_join(F.transform("pieces", lambda p: F.hex(p.ids)), ""))
-    return sequences.select("sequence_id", "length", ids.alias("ids"), F.transform("pieces", lambda p: p.dropFields("ids")).alias("pieces"))
+    place = F.struct("offset", "doc_id", "piece", "start", "length")
+    full = kept.where(F.col("length") == capacity).withColumn("offset", F.lit(0).cast("long"))
+    full = full.select((-1 - F.col("row")).alias("sequence_id"), "length", "ids", F.array(place).alias("pieces"))
+
+    parts = kept.where(F.col("length") < capacity)
+    placed = pack(parts.select("row", "length"), capacity).drop("length")
+    members = F.array_sort(F.collect_list(F.struct(place.alias("place"), "ids")))
+    mixed = parts.join(placed, "row").groupBy("sequence_id").agg(F.sum("length").alias("length"), members.alias("members"))
+    ids = F.unhex(F.array_join(F.transform("members.ids", F.hex), ""))
+    return mixed.select("sequence_id", "length", ids.alias("ids"), F.col("members.place").alias("pieces")).unionByName(full)
