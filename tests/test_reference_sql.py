@@ -12,6 +12,7 @@ TRENDING = [
     "category_overlap_matrix", "shared_trending_pairs", "category_conflicts", "distinct_videos_by_category",
     "view_series", "first_two_views", "view_jump", "view_jump_numeric_ties", "trending_streaks", "daily_view_deltas",
     "trend_spread_lag", "capture_delay_histogram", "category_overlap_trend", "view_jump_by_category", "trending_view_impact",
+    "trending_duration_curve",
 ]
 DIGITS = [
     "image_classes", "labeled_images", "image_rejects", "duplicate_images", "knn_neighbors", "knn_predictions",

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vantage.functions.text import strip_ws
-from vantage.operators import overlap, series
+from vantage.operators import list_map, overlap, series
+from vantage.operators.durations import duration_curve
 from vantage.session import read_table
 from vantage.sources import trending as src
 
@@ -256,6 +257,18 @@ jumps AS (
 SELECT *, CAST(row_number() OVER (PARTITION BY country, category ORDER BY fold DESC, video_id DESC) AS INTEGER) AS rank
 FROM jumps"""
 
+TRENDING_DURATION_CURVE_SQL = f"""WITH {CLEAN_TRENDING_CTE},
+series AS (SELECT country, video_id, min(trending_date) AS s, max(trending_date) AS e FROM clean GROUP BY ALL),
+bounds AS (SELECT country, min(trending_date) AS first, max(trending_date) AS last FROM clean GROUP BY ALL),
+known AS (
+  SELECT country, CAST(e - s + 1 AS INTEGER) AS days, e < last AS has_ended FROM series JOIN bounds USING (country) WHERE s > first
+),
+steps AS (
+  SELECT a.country, a.days, (SELECT count(*) FROM known b WHERE b.country = a.country AND b.days >= a.days) AS at_risk, count(*) AS ended
+  FROM known a WHERE has_ended GROUP BY a.country, a.days
+)
+SELECT country, days, at_risk, ended, product(1 - ended / at_risk) OVER (PARTITION BY country ORDER BY days) AS longer FROM steps"""
+
 # What the incrementally kept totals of vantage.streaming.daily_totals hold after all deliveries.
 TRENDING_DAILY_TOTALS_SQL = f"""SELECT trending_date, country, category, CAST(count(*) AS BIGINT) AS videos,
        CAST(sum(views) AS DECIMAL(38, 0)) AS views
@@ -312,6 +325,16 @@ def capture_delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.capture_delay_histogram(_clean(spark, tables_dir))
 
 
+def trending_duration_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, the share of videos that stay listed for more than so many days."""
+    return duration_curve(_clean(spark, tables_dir))
+
+
+def country_week_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every country's weekly list placed on the ten leading components of the videos listed."""
+    return list_map.country_week_map(_clean(spark, tables_dir), overlap.LIST_COUNTRIES)
+
+
 def approx_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of views per country."""
     return series.approx_view_quantiles(_clean(spark, tables_dir))

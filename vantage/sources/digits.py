@@ -71,6 +71,12 @@ def image_features(df: DataFrame, id_col: str = "image_id", label_col: str = "la
     return px.where(_complete()).select(F.col(id_col).alias("image_id"), F.col(label_col).alias("label"), feats.alias("features"))
 
 
+def complete_rows(df: DataFrame) -> DataFrame:
+    """The rows without a missing pixel, with all their columns."""
+    cols = pixel_columns(df)
+    return df.where(F.size(F.array_compact(pixel_array(cols))) == len(cols))
+
+
 def image_rejects(df: DataFrame, source: str, id_col: str = "image_id") -> DataFrame:
     """Rows with a null pixel: ``source, image_id, first_null, nulls``."""
     px = _with_pixels(df, [id_col])
