@@ -8,6 +8,7 @@ order.  Pieces repeat, so each is encoded once and then looked up.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import sys
@@ -17,6 +18,13 @@ from array import array
 from collections.abc import Callable, Sequence
 from typing import Any
 
+import numpy as np
+
+# A word of Latin letters and up to three punctuation marks behind it.  Tokenizers part the two, and split neither further.
+# U+0130 is left out: in lower case it is more than a letter.
+WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u02AF]+)([.,;:!?]{0,3})")
+BYTE_SPACE = "\u0120"  # a space in the vocabularies of byte-level tokenizers
+JOINED = 5000  # words encoded in one call
 CUT = re.compile(r"(?<=\S) (?=\S)")
 LOOSE_SPACE = re.compile(r"\s\s")
 
@@ -43,8 +51,7 @@ class PieceMemory:
     def ids(self, texts: Sequence[list[str]]) -> list[bytes]:
         """The joined ids of each list of pieces."""
         recent = self.recent
-        found = [list(map(recent.get, pieces)) for pieces in texts]
-        missing = {w for pieces, f in zip(texts, found) if None in f for w, x in zip(pieces, f) if x is None}
+        missing = set().union(*texts).difference(recent)
         if missing:
             unknown = []
             for w in missing:
@@ -53,10 +60,10 @@ class PieceMemory:
                 else:
                     recent[w] = known
             recent.update(zip(unknown, self.encode(unknown)))
-            found = [list(map(recent.__getitem__, pieces)) if None in f else f for pieces, f in zip(texts, found)]
+        found = [b"".join(map(recent.__getitem__, pieces)) for pieces in texts]
         if len(recent) > self.memory:
             self.older, self.recent = recent, {}
-        return [b"".join(f) for f in found]
+        return found
 
 
 class PieceEncoder:
@@ -68,7 +75,13 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.inner = PieceMemory(lambda pieces: self._ids([w if w[0] == "\n" else f" {w}" for w in pieces]), memory)
+        # Where a word ends among the ids: at tokens with the model's word end, else before tokens with a space.
+        self.word_end = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.limits = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.limits[[i for t, i in vocabulary.items() if (t.endswith(self.word_end) if self.word_end else t[0] == BYTE_SPACE)]] = True
+        self.inner = PieceMemory(self._piece_ids, memory)
+        self.tails: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
@@ -76,6 +89,34 @@ class PieceEncoder:
         heads = self._ids([p[0] for p in split])
         return [head + rest for head, rest in zip(heads, self.inner.ids([p[1:] for p in split]))]
 
+    def _piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces from within texts.
+
+        Words are encoded without the punctuation behind them, many a call, as a call costs
+        more than a word; they are remembered too.
+        """
+        known = self.inner.recent
+        words = {w: m.groups() for w in pieces if (m := WORD.fullmatch(w))}
+        new = list({stem for stem, _ in words.values()}.difference(known))
+        for at in range(0, len(new), JOINED):
+            part = new[at : at + JOINED]
+            known.update(zip(part, self._word_ids(part)))
+        others = [w for w in pieces if w not in words]
+        rest = dict(zip(others, self._ids([w if w[0] == "\n" else f" {w}" for w in others])))
+        for tail in {tail for _, tail in words.values()}.difference(self.tails):
+            self.tails[tail] = self._ids([tail])[0]
+        return [known[words[w][0]] + self.tails[words[w][1]] if w in words else rest[w] for w in pieces]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of words of letters, each after a space, from one text."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        limits = np.flatnonzero(self.limits[ids])
+        if len(limits) != len(words):  # the tokenizer sees other words than these
+            return self._ids([f" {w}" for w in words])
+        ends = (4 * (limits + 1)).tolist() if self.word_end else [*(4 * limits[1:]).tolist(), 4 * len(ids)]
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+
     def _ids(self, pieces: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
