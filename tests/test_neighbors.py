@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from vantage.operators import screening
 from vantage.operators.cells import approximate_neighbors, pruned_neighbors
 from vantage.operators.neighbors import knn_kernel, nearest_neighbors, neighbor_votes
 from vantage.plans import digits
@@ -135,3 +136,24 @@ def test_pruned_search_equals_the_full_one(spark, spread):
     key = lambda df: sorted((r.test_id, r.rank, r.train_id, round(r.distance, 9)) for r in df.collect())
     assert key(got) == key(expected)
     assert skipped > 0.4 if spread < 1 else skipped >= 0
+
+
+@pytest.mark.parametrize("width", [20, 300])
+def test_most_pairs_are_ruled_out_without_losing_a_neighbour(monkeypatch, width):
+    """Made-up integer rows around some centres, every third row given twice; few pairs are compared in full."""
+    rng = np.random.default_rng(5)
+    centres = rng.integers(0, 200, (40, width))
+    rows = (centres[rng.integers(0, 40, 6200)] + rng.integers(-9, 10, (6200, width))).astype(np.int16)
+    T, Q = rows[:6000], rows[6000:]
+    T[2::3] = T[::3]
+    ids = rng.permutation(10**6)[:6000].astype(np.int64)
+    compared, squares = [], screening._squares
+
+    def counted(A, *rest):
+        compared.append(len(rest[1]) if A.dtype == np.float64 else 0)
+        return squares(A, *rest)
+
+    monkeypatch.setattr(screening, "_squares", counted)
+    found, distances = screening.nearest_rows(Q, T, ids, 6)
+    assert [list(zip(ids[f].tolist(), d.tolist())) for f, d in zip(found, distances)] == _brute(Q.astype(float), T.astype(float), ids, 6)
+    assert sum(compared) < 0.03 * len(Q) * len(T)
