@@ -96,3 +96,11 @@ def test_stored_table_matches_the_statement(spark, tmp_path, sf001):
     for i, part in enumerate((raw.where(f"not ({late})"), raw.where(late))):
         daily_totals.merge_batch(spark, src.clean_trending(part), str(tmp_path / "t"), i)
     assert_same_rows(daily_totals.daily_totals(spark, str(tmp_path / "t")), duck(sf001).sql(TRENDING_DAILY_TOTALS_SQL).df())
+
+
+def test_neither_side_of_corrected_captures_is_collected(spark, clean, tmp_path):
+    for name in ("stored", "new"):
+        daily_totals.latest_capture_per_day(clean).write.parquet(f"{tmp_path}/{name}")
+    replaced = daily_totals._replaced(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("stored", "new")))
+    assert "Broadcast" not in replaced._jdf.queryExecution().executedPlan().toString()
+    assert replaced.count() == daily_totals.latest_capture_per_day(clean).count()

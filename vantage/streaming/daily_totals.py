@@ -39,6 +39,22 @@ def _counted(captures: DataFrame, sign: int) -> DataFrame:
     return captures.select(*GROUP, F.lit(sign).cast("bigint").alias("videos"), (sign * F.col("views")).cast(VIEWS).alias("views"))
 
 
+def _replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Of every capture that is in both tables, the one that no longer counts."""
+    # One value per list date reaches the driver; Parquet then skips the files of other dates.
+    dates = [r[0] for r in new.select("trending_date").distinct().collect()]
+    fields = ("views", "category", "collected_at")
+    side = lambda df, name: df.select(*CAPTURE_KEY, F.struct(*fields, capture_order().alias("order")).alias(name))
+    same: Column = F.lit(True)
+    old, late = side(stored.where(F.col("trending_date").isin(dates)), "old").alias("o"), side(new, "new").alias("n")
+    for c in CAPTURE_KEY:
+        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
+    loser = F.when(F.col("new.order") < F.col("old.order"), F.col("old")).otherwise(F.col("new"))
+    # Both sides grow with the deliveries.  By their small files, Spark would collect one of them on the driver each time.
+    pairs = old.join(late.hint("merge"), same).select(*(F.col(f"o.{c}").alias(c) for c in CAPTURE_KEY), loser.alias("loser"))
+    return pairs.select(*CAPTURE_KEY, "loser.*")
+
+
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, delivery: int) -> None:
     """Bring the totals at ``target`` up to date with one delivery of clean observations, unless it has been merged."""
     store = _store(spark, target)
@@ -48,17 +64,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, delivery: in
     new = store.add("captures", latest_capture_per_day(batch))
     changes = _counted(new, 1)
     if stored is not None:
-        # One value per list date reaches the driver; Parquet then skips the files of other dates.
-        dates = [r[0] for r in new.select("trending_date").distinct().collect()]
-        fields = ("views", "category", "collected_at")
-        side = lambda df, name: df.select(*CAPTURE_KEY, F.struct(*fields, capture_order().alias("order")).alias(name))
-        same: Column = F.lit(True)
-        old, late = side(stored.where(F.col("trending_date").isin(dates)), "old").alias("o"), side(new, "new").alias("n")
-        for c in CAPTURE_KEY:
-            same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
-        loser = F.when(F.col("new.order") < F.col("old.order"), F.col("old")).otherwise(F.col("new"))
-        pairs = old.join(late, same).select(*(F.col(f"o.{c}").alias(c) for c in CAPTURE_KEY), loser.alias("loser"))
-        changes = changes.unionByName(_counted(pairs.select(*CAPTURE_KEY, "loser.*"), -1))
+        changes = changes.unionByName(_counted(_replaced(stored, new), -1))
     store.add("totals", _summed(changes).where("videos != 0 or views != 0"))
     store.commit(delivery)
 
