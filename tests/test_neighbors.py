@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from vantage.operators import screening
-from vantage.operators.cells import approximate_neighbors, pruned_neighbors
+from vantage.operators import neighbors, screening
+from vantage.operators.cells import approximate_neighbors, pruned_neighbors, search_near_cells
 from vantage.operators.neighbors import knn_kernel, nearest_neighbors, neighbor_votes
 from vantage.plans import digits
 
@@ -157,3 +157,20 @@ def test_most_pairs_are_ruled_out_without_losing_a_neighbour(monkeypatch, width)
     found, distances = screening.nearest_rows(Q, T, ids, 6)
     assert [list(zip(ids[f].tolist(), d.tolist())) for f, d in zip(found, distances)] == _brute(Q.astype(float), T.astype(float), ids, 6)
     assert sum(compared) < 0.03 * len(Q) * len(T)
+
+
+def test_cells_beyond_reach_are_skipped_where_rows_form_no_clusters(spark, monkeypatch):
+    """Made-up points spread evenly over a square within five dimensions, some of them twice."""
+    rng = np.random.default_rng(8)
+    points = np.pad(rng.integers(0, 2000, (2600, 2)), ((0, 0), (0, 3))) + rng.integers(0, 60, (2600, 5))
+    points[100:200] = points[:100]
+    frames = [spark.createDataFrame([(i, i % 3, points[i].tolist()) for i in ids], "id long, label int, features array<int>") for ids in (range(2400), range(2400, 2600))]
+    expected = sorted(map(tuple, nearest_neighbors(*frames, k=6, strategy="blocked").collect()))
+    found, skipped = pruned_neighbors(*frames, k=6)
+    assert sorted(map(tuple, found.collect())) == expected
+    assert skipped > 0.84
+    # Large tables are searched so without being asked to.
+    monkeypatch.setattr(neighbors, "CELLS_FROM_PAIRS", 1000)
+    searched = []
+    monkeypatch.setattr(neighbors, "search_near_cells", lambda *a, **kw: searched.append(1) or search_near_cells(*a, **kw))
+    assert sorted(map(tuple, nearest_neighbors(*frames, k=6).collect())) == expected and searched
