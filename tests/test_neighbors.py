@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from vantage.operators import neighbors, screening
+from vantage.operators import neighbors, screening, tiles
 from vantage.operators.cells import approximate_neighbors, pruned_neighbors, search_near_cells
 from vantage.operators.neighbors import knn_kernel, nearest_neighbors, neighbor_votes
 from vantage.plans import digits
@@ -159,6 +160,21 @@ def test_most_pairs_are_ruled_out_without_losing_a_neighbour(monkeypatch, width)
     assert sum(compared) < 0.03 * len(Q) * len(T)
 
 
+def test_rows_like_the_queries_are_told_apart_by_one_product(monkeypatch):
+    """Made-up rows of one cell that differ in all directions alike: hardly a pair is compared in full but the neighbours."""
+    rng = np.random.default_rng(12)
+    rows = (100 + rng.normal(0, 20, (2100, 400))).astype(np.int16)
+    rows[50:60] = rows[40:50]  # equal distances go to the lower id
+    ids = rng.permutation(10**6)[:2000].astype(np.int64)
+    as_table = lambda x, i: pa.table({"_id": i, "_label": np.zeros(len(x)), "_x": pa.FixedSizeListArray.from_arrays(x.ravel(), 400).cast(pa.list_(pa.int16()))})
+    compared, squares = [], screening._squares
+    monkeypatch.setattr(screening, "_squares", lambda A, B, a, b: compared.append(len(a) if A.dtype == np.float64 else 0) or squares(A, B, a, b))
+    found = tiles.search_near_tile(as_table(rows[2000:], np.arange(100)), as_table(rows[:2000], ids), 5, 400)
+    got = list(zip(found["train_id"].to_pylist(), found["distance"].to_pylist()))
+    assert [got[i:i + 5] for i in range(0, 500, 5)] == _brute(rows[2000:].astype(float), rows[:2000].astype(float), ids, 5)
+    assert sum(compared) < 0.01 * 100 * 2000
+
+
 def test_cells_beyond_reach_are_skipped_where_rows_form_no_clusters(spark, monkeypatch):
     """Made-up points spread evenly over a square within five dimensions, some of them twice."""
     rng = np.random.default_rng(8)
