@@ -175,6 +175,28 @@ def test_rows_like_the_queries_are_told_apart_by_one_product(monkeypatch):
     assert sum(compared) < 0.01 * 100 * 2000
 
 
+@pytest.mark.parametrize("far_off", [0.0, 1e25])
+def test_rows_keep_their_outlines_from_cell_to_cell(monkeypatch, far_off):
+    """Made-up rows around some centres, one perhaps too far off for float32: nothing within reach is lost, and no tile fits directions again."""
+    rng = np.random.default_rng(4)
+    rows = rng.integers(0, 200, (30, 300))[rng.integers(0, 30, 2100)] + rng.normal(0, 9, (2100, 300))
+    outline = screening.Outline(rows[:500])
+    rows[700] += far_off
+    T, Q, ids = rows[:2000], rows[2000:], rng.permutation(10**6)[:2000].astype(np.int64)
+    expected = _brute(Q, T, ids, 5)
+    reach = np.array([found[2][1] for found in expected])  # the third nearest is the last within reach
+    as_list = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1])
+    as_table = lambda x, i: pa.table({"_id": i, "_label": np.zeros(len(x)), "_x": as_list(x), "_short": as_list(outline.of(x))})
+    compared, squares = [], screening._squares
+    monkeypatch.setattr(screening, "_squares", lambda A, B, a, b: compared.append(len(a) if A.dtype == np.float64 else 0) or squares(A, B, a, b))
+    monkeypatch.setattr(screening, "_directions", None)
+    found = tiles.search_near_tile(as_table(Q, np.arange(100)).append_column("_reach", pa.array(reach)), as_table(T, ids), 5, 300, outline.scale).to_pylist()
+    for q, nearest in enumerate(expected):
+        own = [(r["train_id"], r["distance"]) for r in found if r["test_id"] == q]
+        assert own[:3] == [(i, pytest.approx(d)) for i, d in nearest[:3]]
+    assert far_off or sum(compared) < 0.05 * 100 * 2000
+
+
 def test_cells_beyond_reach_are_skipped_where_rows_form_no_clusters(spark, monkeypatch):
     """Made-up points spread evenly over a square within five dimensions, some of them twice."""
     rng = np.random.default_rng(8)
