@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql.types import LongType
 
-from vantage.operators import neighbors, screening, tiles
+from vantage.operators import cells, neighbors, screening, tiles
 from vantage.operators.cells import approximate_neighbors, pruned_neighbors, search_near_cells
 from vantage.operators.neighbors import knn_kernel, nearest_neighbors, neighbor_votes
 from vantage.plans import digits
@@ -197,6 +198,18 @@ def test_rows_keep_their_outlines_from_cell_to_cell(monkeypatch, far_off):
     assert far_off or sum(compared) < 0.05 * 100 * 2000
 
 
+def test_features_are_packed_and_computed_with_in_bounded_pieces(spark):
+    """Made-up rows: the numbers survive, and no step holds more than a thousand rows as float64."""
+    df = spark.range(0, 5000, 1, 1).selectExpr("id _id", "array(cast(id as short), cast(-id as short)) _x")
+    kind = cells._kept_as(df)
+    count = lambda x, _: pa.array(np.full(len(x), len(x)))
+    once = cells._with_column(df, "_held", LongType(), 2, kind, count)
+    rows = cells._with_column(once, "_again", LongType(), 2, kind, count).toArrow()
+    assert max(rows["_held"].to_pylist() + rows["_again"].to_pylist()) <= 1000
+    part = rows.slice(1200, 2000)
+    assert cells._unpacked(part["_x"], kind).to_pylist() == [[i, -i] for i in part["_id"].to_pylist()]
+
+
 def test_cells_beyond_reach_are_skipped_where_rows_form_no_clusters(spark, monkeypatch):
     """Made-up points spread evenly over a square within five dimensions, some of them twice."""
     rng = np.random.default_rng(8)
